@@ -1,46 +1,40 @@
-"""Links: all variables of one campaign in one cell, taken as one.
+"""Links: the variables that an allocator needs to look at, with only the columns it needs.
 
-Such variables count against the same two caps, so an allocator that only cares about volume can work on
-the smaller and much narrower link table and hand each link's amount to its variables afterwards.
+All variables of one campaign in one cell count against the same two caps. Usually each of them could take
+everything that these caps allow, and then one can stand for all.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slotwright.allocation.model import CapGroups, can_buy
+from slotwright.allocation.model import CAP_COLUMNS, can_buy
 from slotwright.functions.numbers import or_zero
-from slotwright.scale.groups import Groups
-from slotwright.scale.joins import attach
 
-LINK = ("cell_node", "campaign_node")
 
+def select_links(variables: DataFrame, *keep: str, merit: str | None = None) -> DataFrame:
+    """The variables that can buy and that no other stands for, each with the most it can buy as ``link_cap``.
 
-def merge_into_links(variables: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """One row per link that can buy anything, with the most it can buy as ``link_cap``."""
-    shared = ("cell_cap", "cell_size", "campaign_cap", "campaign_size")
+    Args:
+        keep: Further columns to return; they must be the same within a campaign and cell.
+        merit: A column in which higher is better. Variables without a value are not compared by it.
+    """
+    limited = F.expr("if(upper_bound < least(cell_cap, campaign_cap), variable_no, NULL)")
+    apart: list[Column] = [limited.alias("_limited")]
+    chosen = [F.min_by("variable_no", "draw").alias("variable_no")]
+    if merit:
+        apart.append(F.col(merit).isNull().alias("_unrated"))
+        chosen = [F.max_by("variable_no", F.struct(merit, "draw")).alias("variable_no"), F.max(merit).alias(merit)]
     return (
         variables.where(can_buy())
-        .groupBy(*scope, *LINK, *shared)
-        .agg(
-            F.least(F.sum(F.least("upper_bound", "cell_cap")), "cell_cap").alias("link_cap"),
-            F.min("draw").alias("draw"),
-        )
+        .groupBy(*CAP_COLUMNS, *keep, *apart)
+        .agg(*chosen, F.expr("least(max(upper_bound), cell_cap) AS link_cap"), F.min("draw").alias("draw"))
+        .drop("_limited", "_unrated")
     )
 
 
-def hand_to_variables(variables: DataFrame, links: DataFrame, groups: CapGroups) -> DataFrame:
-    """Add ``buy_at_most``: each link's ``held`` amount, spread over its variables up to their bounds."""
-    held = links.where(F.col("held") > 0).select(*LINK, "held")
-    # A link can only be crowded where both a cell and a campaign are.
-    members = Groups(LINK, None if groups.campaigns.part is None else groups.cells.part)
-    return members.trim(
-        attach(variables, held, LINK, "left"),
-        F.least("upper_bound", or_zero("held")),
-        or_zero("held"),
-        ["draw", "variable_no"],
-        "buy_at_most",
-    ).drop("held")
+def with_holdings(variables: DataFrame, links: DataFrame) -> DataFrame:
+    """Give every variable what its link ``held`` as ``buy_at_most``, or 0."""
+    bought = links.where("held > 0").selectExpr("variable_no", "held AS buy_at_most")
+    return variables.join(bought, "variable_no", "left").withColumn("buy_at_most", or_zero("buy_at_most"))

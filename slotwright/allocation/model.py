@@ -40,19 +40,30 @@ class ModelKeys:
 HOURLY_MODEL = ModelKeys(HOURLY_CELL)
 WINDOW_MODEL = ModelKeys(WINDOW_CELL)
 
+CAP_COLUMNS = ("cell_node", "cell_cap", "cell_size", "campaign_node", "campaign_cap", "campaign_size")
+# All that an allocator needs to know of a variable.
+MODEL_COLUMNS = ("variable_no", "draw", "upper_bound", *CAP_COLUMNS)
 
-def build_variables(slices: DataFrame, keys: ModelKeys, *extra: Column) -> DataFrame:
-    """Merge prepared slices into variables with their caps and any ``extra`` aggregates of their rows.
 
-    Where slices disagree on a bound or a forecast, the largest counts. For the allocators, each cell and
-    campaign also gets its size and a compact node number, and each variable a ``draw``: a hash of its
-    key that breaks ties the same way on every run.
-    """
-    variables = materialize(
-        slices.groupBy(*keys.variable)
-        .agg(F.max("remaining").alias("upper_bound"), F.max("forecast").alias("forecast"), *extra)
-        .withColumn("variable_no", F.monotonically_increasing_id())
+def merge_slices(slices: DataFrame, keys: ModelKeys, *figures: Column) -> DataFrame:
+    """One row per variable with the given aggregates of its slices; of several bounds, the largest counts."""
+    return slices.groupBy(*keys.variable).agg(
+        F.max("remaining").alias("upper_bound"), F.max("forecast").alias("forecast"), *figures
     )
+
+
+def build_variables(slices: DataFrame, keys: ModelKeys, *figures: Column) -> DataFrame:
+    """The model of prepared slices, with the given aggregates of each variable's slices."""
+    return with_caps(merge_slices(slices, keys, *figures), keys)
+
+
+def with_caps(merged: DataFrame, keys: ModelKeys) -> DataFrame:
+    """Store the variables, and give them the caps they count against.
+
+    For the allocators, each cell and campaign also gets its size and a compact node number, and each
+    variable a ``draw``: a hash of its key that breaks ties the same way on every run.
+    """
+    variables = materialize(merged.withColumn("variable_no", F.monotonically_increasing_id()))
     families = {
         "cell": ([*keys.scope, *keys.cell], at_least_zero(F.max("forecast"))),
         "campaign": ([*keys.scope, "campaign_id"], F.max("upper_bound")),

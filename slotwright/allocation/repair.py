@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from slotwright.allocation.links import with_holdings
 from slotwright.allocation.market import clear_market
-from slotwright.allocation.model import CapGroups
+from slotwright.allocation.model import MODEL_COLUMNS, CapGroups
 from slotwright.storage.scratch import materialize
 
 
@@ -16,23 +17,14 @@ def repair(drafted: DataFrame, min_share: float) -> DataFrame:
     Amounts that touch no broken cap stay as they are. The others compete in a market, where none may
     rise above its proposal.
     """
-    drafted = materialize(drafted.withColumnRenamed("buy_at_most", "draft_amount"))
-    groups = CapGroups.of(drafted)
-    clipped = F.least("draft_amount", "upper_bound")
-    proposed = groups.cells.with_aggregates(drafted.where(clipped > 0), cell_asked=F.sum(clipped))
-    proposed = groups.campaigns.with_aggregates(proposed, campaign_asked=F.sum(clipped))
-    contested = (F.col("cell_asked") > F.col("cell_cap")) | (F.col("campaign_asked") > F.col("campaign_cap"))
-    bidders = proposed.withColumns(
-        {
-            "full_bound": F.col("upper_bound"),
-            "upper_bound": F.when(contested, clipped).otherwise(0),
-            "kept": F.when(contested, 0).otherwise(clipped),
-        }
-    )
-    repaired = (
-        clear_market(bidders, min_share)
-        .allocation()
-        .withColumns({"upper_bound": F.col("full_bound"), "buy_at_most": F.col("buy_at_most") + F.col("kept")})
-    )
-    unproposed = drafted.where(clipped <= 0).withColumn("buy_at_most", F.lit(0).cast("long"))
-    return repaired.select(*unproposed.columns).union(unproposed)
+    drafted = drafted.withColumnRenamed("buy_at_most", "draft_amount")
+    clipped = drafted.withColumn("upper_bound", F.least("draft_amount", "upper_bound"))
+    proposed = materialize(clipped.where("upper_bound > 0").select(*MODEL_COLUMNS))
+    groups = CapGroups.of(proposed)
+    proposed = groups.cells.with_aggregates(proposed, cell_asked=F.sum("upper_bound"))
+    proposed = groups.campaigns.with_aggregates(proposed, campaign_asked=F.sum("upper_bound"))
+
+    contested = F.expr("cell_asked > cell_cap OR campaign_asked > campaign_cap")
+    won = clear_market(proposed.where(contested), min_share).holdings()
+    kept = proposed.where(~contested).select("variable_no", "upper_bound")
+    return with_holdings(drafted, won.union(kept))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from slotwright.allocation.model import can_buy
 from slotwright.functions.keys import CAMPAIGN, HOURLY_CELL
 from slotwright.functions.numbers import sum_or_zero
 from slotwright.operators.supply import real_inventory
+from slotwright.operators.variables import campaign_seats
 from slotwright.scale.components import connected_components
 from slotwright.scale.groups import Groups, crowded, max_group_rows, ranked_part
 from slotwright.scale.joins import attach
@@ -22,13 +25,13 @@ SKETCH_BITS = 12
 SKETCH_MARGIN = 0.04
 
 
-def supply_outlook(variables: DataFrame) -> DataFrame:
+def supply_outlook(prepared: DataFrame) -> DataFrame:
     """Call each campaign ``safe`` (its own cells suffice), ``short`` (all its cells don't) or ``contested``."""
-    seats = variables.where(F.col("upper_bound") > 0).select("cell_node", "cell_cap", "campaign_id", "campaign_cap")
+    seats = campaign_seats(prepared).where(F.col("upper_bound") > 0)
     supply, cap = F.col("cell_cap"), F.col("campaign_cap")
     reachable, exclusive = F.sum(supply), sum_or_zero(F.when(F.col("crowd") == 1, supply))
     return (
-        _with_crowds(seats.distinct())
+        _with_crowds(seats, HOURLY_CELL)
         .groupBy("campaign_id", "campaign_cap")
         .agg(
             F.count("*").alias("cells"),
@@ -40,15 +43,21 @@ def supply_outlook(variables: DataFrame) -> DataFrame:
     )
 
 
-def subproblems(variables: DataFrame) -> DataFrame:
+def subproblems(prepared: DataFrame) -> DataFrame:
     """Group the campaigns that are linked by chains of shared cells; groups can be planned separately."""
-    live = materialize(variables.where(can_buy()).groupBy("cell_node", "campaign_id").count())
+    banners = F.count_distinct(F.when(F.col("remaining") > 0, F.col("banner_id")))
+    live = campaign_seats(prepared, banners.alias("count")).where(can_buy())
     # Linking a cell's campaigns to its first one connects them as well as linking every pair would.
-    seats = attach(live, live.groupBy("cell_node").agg(F.min("campaign_id").alias("neighbour")), ["cell_node"])
-    labels = connected_components(seats.select(F.col("campaign_id").alias("node"), "neighbour"))
-    campaigns = materialize(
-        seats.groupBy("campaign_id")
+    firsts = live.groupBy(*HOURLY_CELL).agg(F.min("campaign_id").alias("neighbour"))
+    edges = materialize(
+        attach(live, firsts, HOURLY_CELL)
+        .groupBy("campaign_id", "neighbour")
         .agg(F.count_if(F.col("campaign_id") == F.col("neighbour")).alias("cells"), F.sum("count").alias("variables"))
+    )
+    labels = connected_components(edges.select(F.col("campaign_id").alias("node"), "neighbour"))
+    campaigns = materialize(
+        edges.groupBy("campaign_id")
+        .agg(F.sum("cells").alias("cells"), F.sum("variables").alias("variables"))
         .join(labels.withColumnRenamed("node", "campaign_id"), "campaign_id", "left")
         .withColumn("component", F.coalesce("component", "campaign_id"))
     )
@@ -61,7 +70,7 @@ def subproblems(variables: DataFrame) -> DataFrame:
     return attach(campaigns, groups, ["component"]).drop("component", "cells", "variables")
 
 
-def strongest_rivals(variables: DataFrame, top: int = 5, quiet_cell: int = QUIET_CELL) -> DataFrame:
+def strongest_rivals(prepared: DataFrame, top: int = 5, quiet_cell: int = QUIET_CELL) -> DataFrame:
     """Each campaign's ``top`` rivals by shared supply, exactly, without pairing up crowded cells.
 
     Order every campaign's crowded cells from the most crowded on. Campaigns that arrive at a cell along
@@ -69,8 +78,8 @@ def strongest_rivals(variables: DataFrame, top: int = 5, quiet_cell: int = QUIET
     by id can rank on the strength of these cells alone. The others are hidden there. If a hidden
     campaign turns up as a rival through another cell, its hidden cells are looked up and added.
     """
-    seats = materialize(variables.where(can_buy()).select("cell_node", "cell_cap", "campaign_id").distinct())
-    seats = materialize(_with_crowds(seats))
+    seats = _with_crowds(campaign_seats(prepared).where(F.col("upper_bound") > 0), HOURLY_CELL)
+    seats = materialize(seats.where(can_buy()).select("cell_node", "cell_cap", "campaign_id", "crowd"))
     is_crowded = F.col("crowd") > quiet_cell
     if seats.where(is_crowded).isEmpty():
         pairs = _shared(seats.join(_as_rivals(seats), "cell_node"))
@@ -110,7 +119,7 @@ def similar_inventories(slices: DataFrame, threshold: float = 0.3) -> DataFrame:
             F.count("*").alias("size"), F.theta_sketch_agg("cell_node", SKETCH_BITS).alias("sketch")
         )
     )
-    shared = _along_crowds(_with_crowds(inventory).where(F.col("crowd") > 1), before=F.lit(1))
+    shared = _along_crowds(_with_crowds(inventory, ["cell_node"]).where(F.col("crowd") > 1), before=F.lit(1))
     seats = attach(shared, sketches.drop("sketch"), CAMPAIGN).select(
         "cell_node", F.struct("size", "campaign_id").alias("side"), (F.col("before") + 1).alias("reach")
     )
@@ -138,9 +147,9 @@ def similar_inventories(slices: DataFrame, threshold: float = 0.3) -> DataFrame:
     )
 
 
-def _with_crowds(seats: DataFrame) -> DataFrame:
+def _with_crowds(seats: DataFrame, cell: Sequence[str]) -> DataFrame:
     """Add to distinct (cell, campaign) rows the number of campaigns in the cell."""
-    return attach(seats, seats.groupBy("cell_node").agg(F.count("*").alias("crowd")), ["cell_node"])
+    return attach(seats, seats.groupBy(*cell).agg(F.count("*").alias("crowd")), cell)
 
 
 def _along_crowds(seats: DataFrame, **values: Column) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slotwright.allocation.model import HOURLY_MODEL, WINDOW_MODEL, build_variables
+from slotwright.allocation.model import HOURLY_MODEL, WINDOW_MODEL, ModelKeys, build_variables
 from slotwright.functions.keys import CAMPAIGN, CAMPAIGN_HOUR, HOURLY_CELL, HOURLY_VARIABLE, ZONE_HOUR
 from slotwright.functions.numbers import at_least_zero, or_zero, sum_or_zero
 from slotwright.operators.hourly import REGULAR
@@ -32,18 +32,28 @@ def kpi_figures(scored: Column) -> list[Column]:
     ]
 
 
-def hourly_variables(prepared: DataFrame, *extra: Column) -> DataFrame:
-    """The variables of the regular slices, with everything that hourly caps and targets are made from."""
-    return build_variables(
-        regular_slices(prepared),
-        HOURLY_MODEL,
+def target_figures() -> list[Column]:
+    """Aggregates for what the hourly soft targets are made from."""
+    return [
         *kpi_figures(is_scored()),
         F.max("needed_daily_quota").alias("quota"),
         F.max("today_impressions").alias("today_impressions"),
-        F.sum("remaining").alias("remaining_sum"),
-        F.count("*").alias("slice_rows"),
-        *extra,
-    )
+    ]
+
+
+def hour_cap_figure() -> Column:
+    """The aggregate that campaign-hour caps are made from: ``remaining``, added up over all slices."""
+    return F.sum("remaining").alias("remaining_sum")
+
+
+def hourly_variables(prepared: DataFrame, *figures: Column) -> DataFrame:
+    """The variables of the regular slices, with the given aggregates of their slices."""
+    return build_variables(regular_slices(prepared), HOURLY_MODEL, *figures)
+
+
+def campaign_seats(prepared: DataFrame, *figures: Column) -> DataFrame:
+    """Like ``hourly_variables`` without telling banners apart: one seat per campaign and cell."""
+    return build_variables(regular_slices(prepared), ModelKeys(HOURLY_CELL, member=()), *figures)
 
 
 def window_variables(prepared: DataFrame) -> DataFrame:
@@ -79,11 +89,10 @@ def cell_competition(prepared: DataFrame) -> DataFrame:
     return supply.join(demand, list(HOURLY_CELL))
 
 
-def campaign_hour_limits(variables: DataFrame) -> DataFrame:
+def campaign_hour_limits(prepared: DataFrame) -> DataFrame:
     """Each campaign's cap per hour, next to the supply it can reach then and the tightest of its limits."""
     return (
-        variables.groupBy(*CAMPAIGN_HOUR, "campaign_cap", "cell_node", "cell_cap")
-        .agg(F.sum("remaining_sum").alias("remaining_sum"), F.count("*").alias("banners"))
+        campaign_seats(prepared, hour_cap_figure(), F.count_distinct("banner_id").alias("banners"))
         .groupBy(*CAMPAIGN_HOUR, "campaign_cap")
         .agg(
             F.sum("remaining_sum").alias("hour_cap"),

@@ -7,15 +7,13 @@ from functools import cache
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slotwright.allocation.model import WINDOW_MODEL
-from slotwright.allocation.targets import shortfall_summary
 from slotwright.functions.keys import RULES, WINDOW_VARIABLE, key_text
 from slotwright.functions.targeting import predicates
 from slotwright.operators import windows
 from slotwright.operators.assembly import is_bought, with_slice_ids
 from slotwright.operators.targets import window_families
 from slotwright.operators.variables import window_variables
-from slotwright.plans.common import Plan, allocate, write_plan
+from slotwright.plans.common import Plan, allocate, outcome, write_plan
 from slotwright.plans.loading import load_slices
 from slotwright.scale.together import run_together
 from slotwright.settings import PlanOutput, PlanRun
@@ -51,8 +49,8 @@ def plan_windows(slices: DataFrame, run: PlanRun) -> Plan:
     variables = window_variables(windows.prepare(slices, run.current_hour))
     families = cache(lambda: window_families(variables))
     malformed = windows.malformed_windows(slices)
-    (allocation, totals), malformed_rows, _ = run_together(
-        spark, lambda: allocate(variables, WINDOW_MODEL, run, families), malformed.count, families
+    (allocation, proof), malformed_rows, _ = run_together(
+        spark, lambda: allocate(variables, run, families), malformed.count, families
     )
     bought = allocation.where(is_bought()).select(
         *WINDOW_VARIABLE,
@@ -61,13 +59,10 @@ def plan_windows(slices: DataFrame, run: PlanRun) -> Plan:
         F.col("upper_bound").alias("remaining"),
         *("start_time", "end_time", "weight", "buy_at_most"),
     )
-    numbered, unbought, targets = run_together(
-        spark,
-        lambda: with_slice_ids(bought, WINDOW_VARIABLE, run.run_time),
-        allocation.where(~is_bought()).count,
-        lambda: shortfall_summary(allocation, families()),
+    numbered, result = run_together(
+        spark, lambda: with_slice_ids(bought, WINDOW_VARIABLE, run.run_time), lambda: outcome(allocation, families())
     )
-    report = {"malformed_windows": malformed_rows, **totals, "unbought_slices": unbought, "targets": targets}
+    report = {"malformed_windows": malformed_rows, **proof, **result}
     return Plan(numbered.withColumn("predicates", predicates()), report, {"malformed_windows": malformed})
 
 

@@ -17,11 +17,10 @@ from slotwright.allocation.targets import TargetFamily, plan_value
 from slotwright.allocation.tradeoff import allocate_with_targets
 from slotwright.functions.keys import HOURLY_CELL, HOURLY_VARIABLE
 from slotwright.operators.targets import hourly_families, hourly_penalties, window_families
-from slotwright.operators.variables import hourly_variables, window_variables
+from slotwright.operators.variables import hourly_variables, is_scored, kpi_figures, target_figures, window_variables
 from slotwright.queries.inputs import DEFAULT_RUN, drafted_variables, prepared_hours, prepared_windows, variables
 from slotwright.scale.together import run_together
 from slotwright.settings import PlanRun
-from slotwright.storage.scratch import materialize
 
 REFILLS = 2
 WITH_CAPS = (*HOURLY_VARIABLE, "upper_bound", "cell_cap", "campaign_cap", "buy_at_most")
@@ -29,13 +28,13 @@ WITH_CAPS = (*HOURLY_VARIABLE, "upper_bound", "cell_cap", "campaign_cap", "buy_a
 
 def allocate_priority_trim(spark: SparkSession, data_dir: str, run: PlanRun = DEFAULT_RUN) -> DataFrame:
     """A quick, repeatable plan that serves the best-scoring variables first."""
-    plan = allocate_by_priority(variables(spark, data_dir, run), HOURLY_VARIABLE)
+    plan = allocate_by_priority(_scored(spark, data_dir, run), HOURLY_VARIABLE)
     return plan.select(*HOURLY_VARIABLE, "after_cells", "buy_at_most")
 
 
 def allocate_refill_rounds(spark: SparkSession, data_dir: str, run: PlanRun = DEFAULT_RUN) -> DataFrame:
     """The quick plan after leftover supply has twice been offered to the campaigns with room."""
-    plan = allocate_by_priority(variables(spark, data_dir, run), HOURLY_VARIABLE, REFILLS)
+    plan = allocate_by_priority(_scored(spark, data_dir, run), HOURLY_VARIABLE, REFILLS)
     return plan.select(*HOURLY_VARIABLE, "first_amount", "buy_at_most")
 
 
@@ -59,7 +58,7 @@ def allocate_max_total(spark: SparkSession, data_dir: str, run: PlanRun = DEFAUL
 def allocate_with_soft_targets(spark: SparkSession, data_dir: str, run: PlanRun = DEFAULT_RUN) -> DataFrame:
     """An hourly plan that trades volume against the penalties for missed fill, pacing and KPI targets."""
     prepared = prepared_hours(spark, data_dir, run)
-    model, penalties = run_together(spark, lambda: hourly_variables(prepared), lambda: hourly_penalties(prepared))
+    model, penalties = run_together(spark, lambda: hourly_variables(prepared, *target_figures()), lambda: hourly_penalties(prepared))
     return _traded_off(model, HOURLY_MODEL, hourly_families(penalties), run)
 
 
@@ -82,7 +81,7 @@ def cap_shadow_prices(spark: SparkSession, data_dir: str, run: PlanRun = DEFAULT
 
 def plan_optimality_gap(spark: SparkSession, data_dir: str, run: PlanRun = DEFAULT_RUN) -> DataFrame:
     """How far the quick, twice refilled plan is from the best possible one."""
-    return bottlenecks.optimality_gap(variables(spark, data_dir, run), HOURLY_VARIABLE, REFILLS)
+    return bottlenecks.optimality_gap(_scored(spark, data_dir, run), HOURLY_VARIABLE, REFILLS)
 
 
 def oversold_campaigns(spark: SparkSession, data_dir: str, run: PlanRun = DEFAULT_RUN) -> DataFrame:
@@ -90,7 +89,11 @@ def oversold_campaigns(spark: SparkSession, data_dir: str, run: PlanRun = DEFAUL
     return bottlenecks.oversold(variables(spark, data_dir, run))
 
 
+def _scored(spark: SparkSession, data_dir: str, run: PlanRun) -> DataFrame:
+    return variables(spark, data_dir, run, *kpi_figures(is_scored())).drop("forecast", "kpi_goal")
+
+
 def _traded_off(model: DataFrame, keys: ModelKeys, families: Sequence[TargetFamily], run: PlanRun) -> DataFrame:
-    plan = materialize(allocate_with_targets(model, keys, families, run.min_share).allocation)
+    plan = allocate_with_targets(model, families, run.min_share).allocation
     value = F.lit(plan_value(plan, families))
     return plan.select(*keys.variable, "upper_bound", "buy_at_most", value.alias("objective"))

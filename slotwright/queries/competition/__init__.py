@@ -6,24 +6,24 @@ from pyspark.sql import DataFrame, SparkSession
 
 from slotwright.operators import competition
 from slotwright.operators.overlaps import overlapping_cells
-from slotwright.queries.inputs import DEFAULT_RUN, prepared_windows, variables
+from slotwright.queries.inputs import DEFAULT_RUN, prepared_hours, prepared_windows
 from slotwright.settings import PlanRun
 from slotwright.sources.tables import load_table
 
 
 def campaign_supply_outlook(spark: SparkSession, data_dir: str, run: PlanRun = DEFAULT_RUN) -> DataFrame:
     """Which campaigns are safe, contested or sure to fall short of supply, before any planning."""
-    return competition.supply_outlook(variables(spark, data_dir, run))
+    return competition.supply_outlook(prepared_hours(spark, data_dir, run))
 
 
 def campaign_competitors(spark: SparkSession, data_dir: str, run: PlanRun = DEFAULT_RUN) -> DataFrame:
     """Each campaign's five strongest rivals for the same supply."""
-    return competition.strongest_rivals(variables(spark, data_dir, run))
+    return competition.strongest_rivals(prepared_hours(spark, data_dir, run))
 
 
 def independent_subproblems(spark: SparkSession, data_dir: str, run: PlanRun = DEFAULT_RUN) -> DataFrame:
     """The groups of campaigns that share no supply with each other and can be planned separately."""
-    return competition.subproblems(variables(spark, data_dir, run))
+    return competition.subproblems(prepared_hours(spark, data_dir, run))
 
 
 def approx_campaign_overlap(spark: SparkSession, data_dir: str) -> DataFrame:

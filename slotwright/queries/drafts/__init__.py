@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from slotwright.allocation.targets import shortfalls
 from slotwright.operators import assembly, drafts
 from slotwright.operators.targets import Penalties, hourly_penalties, hourly_volume_families
-from slotwright.operators.variables import regular_slices
-from slotwright.queries.inputs import DEFAULT_RUN, drafted_variables, prepared_hours
+from slotwright.operators.variables import hour_cap_figure, regular_slices, target_figures
+from slotwright.queries.inputs import DEFAULT_RUN, drafted, drafted_variables, prepared_hours
 from slotwright.scale.together import run_together
 from slotwright.settings import PlanRun
 from slotwright.sources.tables import load_table
@@ -21,7 +21,7 @@ logger = logging.getLogger(__name__)
 
 def cap_violation_audit(spark: SparkSession, data_dir: str, run: PlanRun = DEFAULT_RUN) -> DataFrame:
     """Every hard cap that the proposal breaks, and everything it buys that is not for sale."""
-    allocation = materialize(drafted_variables(spark, data_dir, run))
+    allocation = drafted_variables(spark, data_dir, run, hour_cap_figure())
     unknown = drafts.unknown_purchases(allocation, load_table(spark, data_dir, "draft_allocations"))
     return drafts.broken_caps(allocation).union(unknown)
 
@@ -35,7 +35,8 @@ def target_shortfalls(spark: SparkSession, data_dir: str, run: PlanRun = DEFAULT
 
 def kpi_tier_gaps(spark: SparkSession, data_dir: str, run: PlanRun = DEFAULT_RUN) -> DataFrame:
     """Whether what each KPI campaign would buy reaches each of its tiers on average."""
-    return drafts.tier_gaps(*_with_penalties(spark, data_dir, run))
+    penalties = hourly_penalties(prepared_hours(spark, data_dir, run))
+    return drafts.tier_gaps(drafted(spark, data_dir, run, *target_figures()), penalties)
 
 
 def plan_objective(spark: SparkSession, data_dir: str, run: PlanRun = DEFAULT_RUN) -> DataFrame:
@@ -45,7 +46,7 @@ def plan_objective(spark: SparkSession, data_dir: str, run: PlanRun = DEFAULT_RU
 
 def unsold_supply_rollup(spark: SparkSession, data_dir: str, run: PlanRun = DEFAULT_RUN) -> DataFrame:
     """The supply that the proposal leaves unsold in each hour, by region, by country and overall."""
-    return drafts.unsold_supply(drafted_variables(spark, data_dir, run))
+    return drafts.unsold_supply(drafted(spark, data_dir, run))
 
 
 def assemble_hourly_plan(spark: SparkSession, data_dir: str, run: PlanRun = DEFAULT_RUN) -> DataFrame:
@@ -60,7 +61,7 @@ def assemble_hourly_plan(spark: SparkSession, data_dir: str, run: PlanRun = DEFA
 def _with_penalties(spark: SparkSession, data_dir: str, run: PlanRun) -> tuple[DataFrame, Penalties]:
     allocation, penalties = run_together(
         spark,
-        lambda: materialize(drafted_variables(spark, data_dir, run)),
+        lambda: drafted_variables(spark, data_dir, run, *target_figures()),
         lambda: hourly_penalties(prepared_hours(spark, data_dir, run)),
     )
     return allocation, penalties

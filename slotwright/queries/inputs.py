@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
+from slotwright.allocation.model import HOURLY_MODEL, merge_slices, with_caps
 from slotwright.operators import hourly, windows
 from slotwright.operators.drafts import with_draft
-from slotwright.operators.variables import hourly_variables
+from slotwright.operators.variables import hourly_variables, regular_slices
 from slotwright.settings import PlanRun
 from slotwright.sources.tables import load_table
 
@@ -22,9 +23,15 @@ def prepared_windows(spark: SparkSession, data_dir: str, run: PlanRun) -> DataFr
     return windows.prepare(load_table(spark, data_dir, "window_slices"), run.current_hour)
 
 
-def variables(spark: SparkSession, data_dir: str, run: PlanRun) -> DataFrame:
-    return hourly_variables(prepared_hours(spark, data_dir, run))
+def variables(spark: SparkSession, data_dir: str, run: PlanRun, *figures: Column) -> DataFrame:
+    return hourly_variables(prepared_hours(spark, data_dir, run), *figures)
 
 
-def drafted_variables(spark: SparkSession, data_dir: str, run: PlanRun) -> DataFrame:
-    return with_draft(variables(spark, data_dir, run), load_table(spark, data_dir, "draft_allocations"))
+def drafted(spark: SparkSession, data_dir: str, run: PlanRun, *figures: Column) -> DataFrame:
+    """The hourly variables with their proposed amounts, without caps."""
+    merged = merge_slices(regular_slices(prepared_hours(spark, data_dir, run)), HOURLY_MODEL, *figures)
+    return with_draft(merged, load_table(spark, data_dir, "draft_allocations"))
+
+
+def drafted_variables(spark: SparkSession, data_dir: str, run: PlanRun, *figures: Column) -> DataFrame:
+    return with_caps(drafted(spark, data_dir, run, *figures), HOURLY_MODEL)

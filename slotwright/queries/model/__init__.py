@@ -12,6 +12,8 @@ from slotwright.operators.families import build_constraints
 from slotwright.operators.variables import (
     campaign_hour_limits,
     cell_competition,
+    is_scored,
+    kpi_figures,
     model_size,
     regular_slices,
     window_variables,
@@ -23,7 +25,8 @@ from slotwright.sources.tables import load_table
 
 def decision_variables(spark: SparkSession, data_dir: str, run: PlanRun = DEFAULT_RUN) -> DataFrame:
     """What can be bought: one row per slice key, with its bound, caps and KPI score."""
-    return variables(spark, data_dir, run).select(
+    figures = [*kpi_figures(is_scored()), F.count("*").alias("slice_rows")]
+    return variables(spark, data_dir, run, *figures).select(
         *HOURLY_VARIABLE, "upper_bound", "kpi_score", "cell_cap", "campaign_cap", "slice_rows"
     )
 
@@ -52,7 +55,7 @@ def campaign_caps_and_targets(spark: SparkSession, data_dir: str, run: PlanRun =
 
 def campaign_hour_caps(spark: SparkSession, data_dir: str, run: PlanRun = DEFAULT_RUN) -> DataFrame:
     """Each campaign's hourly cap, next to the supply it can reach in that hour."""
-    return campaign_hour_limits(variables(spark, data_dir, run))
+    return campaign_hour_limits(prepared_hours(spark, data_dir, run))
 
 
 def penalty_weights(spark: SparkSession, data_dir: str, run: PlanRun = DEFAULT_RUN) -> DataFrame:

@@ -26,7 +26,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     for merge in reversed(merges):
         later = labels.withColumnRenamed("node", "target")
-        labels = attach(merge, later, ["target"], "left").select(
+        labels = attach(merge, later, ["target"]).select(
             "node", F.coalesce("component", "target").alias("component")
         )
     return labels

@@ -8,13 +8,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def attach(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Add the columns of ``per_key`` to the ``rows`` with the same keys; null keys match each other.
+def attach(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """Add the columns of ``per_key`` to the ``rows`` with the same keys.
 
-    Spark broadcasts ``per_key`` if it measures it to be small. Otherwise adaptive execution splits hot
-    keys over many tasks, which it can only do when both sides arrive straight from a shuffle. An
-    aggregate joined on its own grouping keys does not; the null-safe comparison gives it that shuffle.
+    Spark drops the join if those columns go unused, and broadcasts ``per_key`` if it measures it to be
+    small. Otherwise adaptive execution splits hot keys over many tasks, but only when both sides arrive
+    straight from a shuffle, which an aggregate joined on its own grouping keys does not. Comparing one
+    key a second time makes the join keys differ from the grouping keys, and so gives it that shuffle.
     """
     renamed = {key: f"_attached_{key}" for key in keys}
-    condition = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
+    comparisons = [f"{key} = {other}" for key, other in renamed.items()]
+    condition = F.expr(" AND ".join([*comparisons, comparisons[0].replace("=", "<=>")]))
     return rows.join(per_key.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())

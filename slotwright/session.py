@@ -9,6 +9,9 @@ from pyspark.sql import SparkSession
 DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The allocators repeat the same stages; keeping their generated code saves compiling it again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",

@@ -56,7 +56,7 @@ def read_slice_lines(spark: SparkSession, path: str, layout: str) -> DataFrame:
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Give lines of any layout their ``outcome`` and the typed ``SLICE_COLUMNS``."""
-    described = attach(lines, _file_headers(lines), ["file_name"], "left")
+    described = attach(lines, _file_headers(lines), ["file_name"])
     width, positions = _layout_shape()
     return _parse(
         described,

@@ -31,7 +31,7 @@ class CampaignRemaining(TableKeeper):
     def absorb(self, batch: DataFrame) -> None:
         facts = self.facts.read().union(sellable(batch).select(*self.FACTS.names)).distinct()
         latest = facts.groupBy("campaign_id").agg(F.max("run_ts").alias("run_ts"))
-        self.facts.replace(attach(facts, latest, _CAMPAIGN_RUN))
+        self.facts.replace(attach(facts, latest, _CAMPAIGN_RUN, "left_semi"))
         self.campaigns.replace(campaign_metrics(self.facts.read(), RUN))
 
     def result(self) -> DataFrame:
