@@ -9,9 +9,9 @@ from statistics import fmean
 import pytest
 
 from slotwright.functions.keys import HOURLY_CELL, HOURLY_VARIABLE, WINDOW_CELL, WINDOW_VARIABLE, ZONE_HOUR, ZONE_WINDOW
-from slotwright.queries.statements import statement
+from slotwright.queries.statements import has_statement, statement
 from tests.brute_force import assert_feasible, assert_saturated, best_flow, components, sums
-from tests.helpers import assert_same_rows, fetch, keyed, pick, stated
+from tests.helpers import assert_same_rows, connect, fetch, keyed, pick, stated
 
 # Accuracy is only meaningful over at least this many rows.
 ENOUGH_ROWS = 300
@@ -28,6 +28,15 @@ ZONE_SUPPLY = f"""
 COUNTS = "SELECT zone_id, hour_start, max(requests) AS actual FROM zone_requests WHERE requests >= 0 GROUP BY ALL"
 
 
+def check(name: str, rows: list[dict], data_dir: str) -> None:
+    """Hold a query's rows against its SQL statement, or against its function in this module."""
+    database = connect(data_dir)
+    if has_statement(name):
+        assert_same_rows(rows, stated(database, name))
+    else:
+        globals()[name](rows, database)
+
+
 def hourly_plan_job(rows, database):
     _check_hourly_plan(rows, database)
     _check_ids(rows)

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import itertools
 import math
 import os
 from contextlib import contextmanager
 from datetime import datetime
+from unittest import mock
 
 import duckdb
 
 from slotwright.queries.statements import statement
 from slotwright.sources.schemas import TABLES
+from slotwright.storage import files
 
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
@@ -77,6 +80,24 @@ def changed_settings(spark, settings: dict[str, str]):
             spark.conf.unset(name) if value is None else spark.conf.set(name, value)
 
 
+class Stopped(Exception):
+    """Stands in for a job being killed."""
+
+
+@contextmanager
+def stopping_at_rename(number: int):
+    """Stop whatever runs inside just before its n-th rename, which is how all writes become visible."""
+    rename, calls = files.rename, itertools.count(1)
+
+    def rename_or_stop(*arguments):
+        if next(calls) >= number:
+            raise Stopped
+        rename(*arguments)
+
+    with mock.patch.object(files, "rename", rename_or_stop):
+        yield
+
+
 def _plain(value):
     return round(value.timestamp() * 1e6) if isinstance(value, datetime) else value
 

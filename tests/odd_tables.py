@@ -15,6 +15,14 @@ from slotwright.sources.schemas import HOURLY_COLUMNS, POSITIONAL_LAYOUTS, TABLE
 MIDNIGHT = datetime(2025, 3, 12, tzinfo=timezone.utc)
 DAY_START = int(MIDNIGHT.timestamp())
 HUGE_ID = 2**59 + 1
+NINE = DAY_START + 9 * 3600
+PLAIN_SLICE = {
+    "hour": 9, "hour_window": "9,11", "zone_id": 2, "country": "XA", "region": "!north,south", "dma": "007",
+    "start_time": NINE, "end_time": NINE + 3 * 3600 - 1, "forecast": 30, "kpi_forecast": 0.02, "banner_id": 10,
+    "campaign_id": 1, "lifetime_impressions": 0, "today_impressions": 0, "needed_daily_quota": 1000,
+    "skip_daily_goal": False, "weight": 1, "units": 5000, "kpi_type": "CTR", "kpi_goal": 0.01,
+    "is_programmatic": False,
+}
 
 RULES = [None, "-1", "-1", "-1", "!-1", "", "!", "a", "b", "!a", "a,b", "b,a,a", "!a,b!", "a!b", "a,,c", " a", "007",
          "7, +8", "7,x", '"q"\\', "é\t\n", "1" * 19, "-0"]
