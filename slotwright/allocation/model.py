@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from slotwright.functions.keys import HOURLY_CELL, WINDOW_CELL
 from slotwright.functions.numbers import at_least_zero
-from slotwright.scale.groups import Groups, crowded, hashed_part, max_group_rows, ranked_part
+from slotwright.scale.groups import Groups
 from slotwright.scale.joins import attach
 from slotwright.storage.scratch import materialize
 
@@ -97,11 +97,5 @@ class CapGroups:
     @classmethod
     def of(cls, variables: DataFrame, rank: str | None = None) -> CapGroups:
         """Check the group sizes of stored variables. With ``rank``, parts keep that column's order."""
-        limit = max_group_rows(variables.sparkSession)
-        names = ("cell", "campaign")
-        sizes = [F.col(f"{name}_size") for name in names]
-        groups = []
-        for name, size, is_crowded in zip(names, sizes, crowded(variables, *sizes)):
-            part = ranked_part(size, F.col(rank), limit) if rank else hashed_part(size, F.col("draw"), limit)
-            groups.append(Groups([f"{name}_node"], part if is_crowded else None))
-        return cls(*groups)
+        groupings = [([f"{name}_node"], f"{name}_size") for name in ("cell", "campaign")]
+        return cls(*(Groups.ranked(variables, rank, *groupings) if rank else Groups.hashed(variables, *groupings)))

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slotwright.allocation.model import CapGroups
+from slotwright.allocation.model import CAP_COLUMNS, CapGroups
 from slotwright.scale.ordering import with_rank
 
 ORDER = ["priority_rank"]
@@ -22,12 +22,13 @@ def allocate_by_priority(variables: DataFrame, key: Sequence[str], refills: int
     """
     ranked = with_rank(variables, [F.col("kpi_score").desc_nulls_last(), *key], "priority_rank")
     groups = CapGroups.of(ranked, rank="priority_rank")
-    plan = groups.cells.trim(ranked, F.col("upper_bound"), F.col("cell_cap"), ORDER, "after_cells")
+    plan = ranked.select(*ORDER, "upper_bound", *CAP_COLUMNS)
+    plan = groups.cells.trim(plan, F.col("upper_bound"), F.col("cell_cap"), ORDER, "after_cells")
     plan = groups.campaigns.trim(plan, F.col("after_cells"), F.col("campaign_cap"), ORDER, "first_amount")
     plan = plan.withColumn("buy_at_most", F.col("first_amount"))
     for _ in range(refills):
         plan = _refill(plan, groups)
-    return plan
+    return ranked.join(plan.drop("upper_bound", *CAP_COLUMNS), ORDER)
 
 
 def _refill(plan: DataFrame, groups: CapGroups) -> DataFrame:

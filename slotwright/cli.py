@@ -119,9 +119,9 @@ def backfill(spark, args):
 
 
 @command()
-def merge_slices(spark, args):
+def upsert_slices(spark, args):
     """Upsert archived runs into the table of current slices."""
-    runs.merge_slices(read_table(spark, args.input, "slice_runs"), args.output)
+    runs.upsert_slices(read_table(spark, args.input, "slice_runs"), args.output)
 
 
 @command()

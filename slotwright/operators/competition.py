@@ -13,7 +13,7 @@ from slotwright.functions.numbers import sum_or_zero
 from slotwright.operators.supply import real_inventory
 from slotwright.operators.variables import campaign_seats
 from slotwright.scale.components import connected_components
-from slotwright.scale.groups import Groups, crowded, max_group_rows, ranked_part
+from slotwright.scale.groups import Groups
 from slotwright.scale.joins import attach
 from slotwright.scale.ordering import with_rank
 from slotwright.storage.scratch import materialize
@@ -156,11 +156,10 @@ def _along_crowds(seats: DataFrame, **values: Column) -> DataFrame:
     """Sum each value over the campaign's more crowded cells."""
     sizes = seats.groupBy("campaign_id").agg(F.count("*").alias("seats"))
     order = [F.desc("crowd"), "cell_node"]
-    if not any(crowded(sizes, F.col("seats"))):
-        return Groups(CAMPAIGN, None).with_sums_before(seats, order, **values)
-    ranked = with_rank(attach(seats, sizes, CAMPAIGN), ["campaign_id", *order], "rank")
-    part = ranked_part(F.col("seats"), F.col("rank"), max_group_rows(seats.sparkSession))
-    return Groups(CAMPAIGN, part).with_sums_before(ranked, ["rank"], **values)
+    [campaigns] = Groups.ranked(sizes, "rank", (CAMPAIGN, "seats"))
+    if campaigns.is_split:
+        seats = with_rank(attach(seats, sizes, CAMPAIGN), ["campaign_id", *order], "rank")
+    return campaigns.with_sums_before(seats, order, **values)
 
 
 def _as_rivals(seats: DataFrame) -> DataFrame:

@@ -68,23 +68,16 @@ def daily_pattern(feed: DataFrame, before: int) -> DataFrame:
     The median over the days ignores bursts and outages; smoothing over neighbouring hours evens out noise
     and fills the hours that were never reported.
     """
-
-    def weight(seen: Column) -> Column:
-        apart = F.abs(seen["hour"] - F.col("hour"))
-        distance = F.least(apart, DAY_HOURS - apart) / PATTERN_WIDTH
-        return seen["days"] * F.exp(-distance * distance / 2)
-
-    def total(value) -> Column:
-        return F.aggregate("history", F.lit(0.0), lambda so_far, seen: so_far + weight(seen) * value(seen))
-
+    apart = F.abs(F.col("seen_hour") - F.col("hour"))
+    weight = F.col("days") * F.exp(-((F.least(apart, DAY_HOURS - apart) / PATTERN_WIDTH) ** 2) / 2)
     return (
         _valid_counts(feed.where(F.col("hour_start") < F.timestamp_seconds(F.lit(before))))
-        .groupBy("zone_id", "hour")
+        .groupBy("zone_id", F.col("hour").alias("seen_hour"))
         .agg(F.median(F.log1p("requests")).alias("level"), F.count("*").alias("days"))
-        .groupBy("zone_id")
-        .agg(F.sort_array(F.collect_list(F.struct("hour", "level", "days"))).alias("history"))
+        .repartition("zone_id")
         .withColumn("hour", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(DAY_HOURS - 1))))
-        .select(*ZONE_HOUR, (total(lambda seen: seen["level"]) / total(lambda _: 1)).alias("usual"))
+        .groupBy(*ZONE_HOUR)
+        .agg((F.sum(weight * F.col("level")) / F.sum(weight)).alias("usual"))
     )
 
 
@@ -114,7 +107,7 @@ def correct_forecasts(slices: DataFrame, feed: DataFrame, day_start: int, known_
         .groupBy("zone_id")
         .agg(F.median(F.log1p("actual") - F.log1p("forecast")).alias("bias"))
     )
-    typical_bias = biases.agg(or_zero(F.round(F.avg("bias"), 9))).first()[0]
+    typical_bias = biases.agg(or_zero(F.avg("bias"))).first()[0]
     rescaled = F.log1p("forecast") + F.coalesce("bias", F.lit(typical_bias))
     blend = rescaled + PATTERN_WEIGHT * or_zero(F.col("usual") - rescaled)
     return (

@@ -83,7 +83,7 @@ def merge_in_force(archive: DataFrame, folder: str) -> DataFrame:
                 taken[partition] = time
     if taken:
         claims = F.broadcast(literal_rows(spark, taken.items(), "claimed string, time bigint"))
-        partition = F.concat_ws("_", "plan_date", "hour")
+        partition = F.concat_ws("_", "plan_date", F.least("hour", F.lit(DAY_HOURS - 1)))
         is_owned = (partition == F.col("claimed")) & (F.unix_micros("published_at") == F.col("time"))
         owned = at_times(dated, "published_at", set(taken.values())).join(claims, is_owned, "left_semi")
         table.replace_partitions(owned.distinct(), partition, taken, taken)

@@ -51,7 +51,7 @@ def backfill(runs: DataFrame, folder: str, runs_per_commit: int = 24, **shares:
     return plans.read()
 
 
-def merge_slices(runs: DataFrame, folder: str, runs_per_commit: int = 8) -> DataFrame:
+def upsert_slices(runs: DataFrame, folder: str, runs_per_commit: int = 8) -> DataFrame:
     """Upsert runs into a stored table with one row per slice ever seen, and return that table.
 
     A slice shows the values of its latest run, and ``is_live`` if that is the latest run of all. It

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from slotwright.operators import history
 from slotwright.plans.publishing import merge_in_force
-from slotwright.plans.runs import extend_terms_history, merge_slices
+from slotwright.plans.runs import extend_terms_history, upsert_slices
 from slotwright.sources.tables import load_table
 from slotwright.storage.scratch import scratch_path
 
@@ -28,7 +28,7 @@ def plan_in_force_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def current_slices_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """One up-to-date row for every slice that some run held, marking those that have vanished."""
-    return merge_slices(load_table(spark, data_dir, "slice_runs"), scratch_path(spark, "slices"))
+    return upsert_slices(load_table(spark, data_dir, "slice_runs"), scratch_path(spark, "slices"))
 
 
 def campaign_terms_history(spark: SparkSession, data_dir: str) -> DataFrame:

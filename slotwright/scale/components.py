@@ -42,11 +42,13 @@ def _merge_targets(graph: DataFrame, seed: int) -> DataFrame:
         F.struct(F.xxhash64(F.lit(str(seed)), end).alias("draw"), F.col(end).alias("target"))
         for end in ("node", "neighbour")
     ]
-    return (
+    choices = (
         graph.select(F.explode(F.array("node", "neighbour")).alias("node"), F.least(*lots).alias("lot"))
         .groupBy("node")
-        .agg(F.min_by("lot.target", "lot.draw").alias("target"))
+        .agg(F.min_by("lot.target", "lot.draw").alias("choice"))
     )
+    # Following each choice one step further merges more per pass.
+    return attach(choices, choices.toDF("choice", "target"), ["choice"]).drop("choice")
 
 
 def _contracted(graph: DataFrame, merge: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ are checked first, and where one exceeds ``spark.slotwright.maxGroupRows`` the w
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -40,12 +40,6 @@ def ranked_part(size: Column, rank: Column, limit: int) -> Column:
     return F.when(size > limit, int_div(rank, limit)).otherwise(0)
 
 
-def crowded(rows: DataFrame, *sizes: Column) -> list[bool]:
-    """For each column of group sizes, whether some group is too large for one task."""
-    limit = max_group_rows(rows.sparkSession)
-    return [(largest or 0) > limit for largest in rows.agg(*map(F.max, sizes)).first()]
-
-
 @dataclass(frozen=True)
 class Groups:
     """A grouping by ``keys``. ``part`` splits its crowded groups, and is None if there are none."""
@@ -53,9 +47,32 @@ class Groups:
     keys: Sequence[str]
     part: Column | None
 
+    @classmethod
+    def hashed(cls, rows: DataFrame, *groupings: tuple[Sequence[str], str]) -> list[Groups]:
+        """Check each (keys, size column) of stored rows. Crowded groups are split by the ``draw`` column."""
+        return cls._checked(rows, groupings, hashed_part, "draw")
+
+    @classmethod
+    def ranked(cls, rows: DataFrame, rank: str, *groupings: tuple[Sequence[str], str]) -> list[Groups]:
+        """Like ``hashed``, but the parts follow each other in the order of the ``rank`` column."""
+        return cls._checked(rows, groupings, ranked_part, rank)
+
+    @classmethod
+    def _checked(cls, rows: DataFrame, groupings, split: Callable, by: str) -> list[Groups]:
+        limit = max_group_rows(rows.sparkSession)
+        largest = rows.agg(*[F.max(size) for _, size in groupings]).first()
+        return [
+            cls(keys, split(F.col(size), F.col(by), limit) if (most or 0) > limit else None)
+            for (keys, size), most in zip(groupings, largest)
+        ]
+
+    @property
+    def is_split(self) -> bool:
+        return self.part is not None
+
     def with_aggregates(self, rows: DataFrame, **aggregates: Column) -> DataFrame:
         """Give every row the named aggregates of its group."""
-        if self.part is None:
+        if not self.is_split:
             group = Window.partitionBy(*self.keys)
             return rows.withColumns({name: value.over(group) for name, value in aggregates.items()})
         rows = materialize(rows)
@@ -67,7 +84,7 @@ class Groups:
 
         ``order`` must tell all rows of a group apart. Split groups are ordered by part first.
         """
-        if self.part is None:
+        if not self.is_split:
             return rows.withColumns(_sums_before(self.keys, order, values))
         rows = materialize(rows.withColumn("_part", self.part))
         parts = [*self.keys, "_part"]

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Sequence
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slotwright.storage.scratch import materialize
@@ -22,17 +24,13 @@ def with_rank(rows: DataFrame, order: Sequence[Column | str], name: str) -> Data
 
 def with_position(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
     """Number the rows 0, 1, 2 and so on along ``order``."""
-    ranked = with_rank(rows, order, name).withColumn("_range", F.shiftright(name, ROW_NUMBER_BITS))
-    # One row per shuffle partition, whatever the size of the table: safe to sort alone and to broadcast.
-    so_far = Window.partitionBy(F.col("_range") >= 0).orderBy("_range")
-    shifts = (
-        ranked.groupBy("_range")
-        .agg(F.count("*").alias("size"), F.min(name).alias("start"))
-        .select("_range", (F.sum("size").over(so_far) - F.col("size") - F.col("start")).alias("_shift"))
-    )
-    return ranked.join(F.broadcast(shifts), "_range").select(
-        *rows.columns, (F.col(name) + F.col("_shift")).alias(name)
-    )
+    ranked = with_rank(rows, order, name)
+    partition = F.shiftright(name, ROW_NUMBER_BITS).cast("int")
+    # One count per shuffle partition, whatever the size of the table.
+    counts = dict(ranked.groupBy(partition).count().collect())
+    starts = accumulate((counts.get(index, 0) for index in range(max(counts, default=0))), initial=0)
+    start = F.get(F.from_json(F.lit(json.dumps(list(starts))), "array<bigint>"), partition)
+    return ranked.withColumn(name, start + F.col(name) % 2**ROW_NUMBER_BITS)
 
 
 def exact_quantile(rows: DataFrame, column: str, fraction: float) -> float | None:

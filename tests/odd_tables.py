@@ -144,7 +144,7 @@ def _draft(rng: random.Random, hourly: list[dict]) -> list[dict]:
 def _archive(rng: random.Random) -> list[dict]:
     return [
         {"slice_id": f"{number}_{int(at(hour).timestamp())}", "published_at": at(hour),
-         "hour": rng.choice([-1, 0, 3, 6, 7, 9, 23]), "zone_id": rng.choice([-2, 0, 1, 1, 2]),
+         "hour": rng.choice([-2, -1, 0, 3, 6, 7, 9, 23, 24]), "zone_id": rng.choice([-2, 0, 1, 1, 2]),
          "banner_id": rng.choice([10, 11, 20, HUGE_ID]), "weight": 1, "country": rng.choice(["XA", "XA", ""]),
          "region": rng.choice(["é", "é", '"\\\n\U0001f600']), "buy_at_most": rng.choice([None, -1, 0, 7, 300]),
          "kpi_type": "CTR", "kpi_score": rng.choice([0.0, 1e-7, 0.1 + 0.2]), "is_programmatic": rng.random() < 0.2}
