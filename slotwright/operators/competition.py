@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slotwright.allocation.model import can_buy
@@ -14,12 +14,10 @@ from slotwright.operators.supply import real_inventory
 from slotwright.operators.variables import campaign_seats
 from slotwright.scale.components import connected_components
 from slotwright.scale.groups import Groups
-from slotwright.scale.joins import attach
+from slotwright.scale.joins import attach, join_in_blocks
 from slotwright.scale.ordering import with_rank
 from slotwright.storage.scratch import materialize
 
-# Up to this many campaigns, a cell is quiet: each of them is compared with all the others there.
-QUIET_CELL = 32
 # Inventories of up to 2**12 cells are compared exactly, larger ones to about a hundredth.
 SKETCH_BITS = 12
 SKETCH_MARGIN = 0.04
@@ -31,7 +29,7 @@ def supply_outlook(prepared: DataFrame) -> DataFrame:
     supply, cap = F.col("cell_cap"), F.col("campaign_cap")
     reachable, exclusive = F.sum(supply), sum_or_zero(F.when(F.col("crowd") == 1, supply))
     return (
-        _with_crowds(seats, HOURLY_CELL)
+        with_crowds(seats, HOURLY_CELL)
         .groupBy("campaign_id", "campaign_cap")
         .agg(
             F.count("*").alias("cells"),
@@ -70,40 +68,6 @@ def subproblems(prepared: DataFrame) -> DataFrame:
     return attach(campaigns, groups, ["component"]).drop("component", "cells", "variables")
 
 
-def strongest_rivals(prepared: DataFrame, top: int = 5, quiet_cell: int = QUIET_CELL) -> DataFrame:
-    """Each campaign's ``top`` rivals by shared supply, exactly, without pairing up crowded cells.
-
-    Order every campaign's crowded cells from the most crowded on. Campaigns that arrive at a cell along
-    the same cells share the same supply up to there with anybody, so only the first ``top + 1`` of them
-    by id can rank on the strength of these cells alone. The others are hidden there. If a hidden
-    campaign turns up as a rival through another cell, its hidden cells are looked up and added.
-    """
-    seats = _with_crowds(campaign_seats(prepared).where(F.col("upper_bound") > 0), HOURLY_CELL)
-    seats = materialize(seats.where(can_buy()).select("cell_node", "cell_cap", "campaign_id", "crowd"))
-    is_crowded = F.col("crowd") > quiet_cell
-    if seats.where(is_crowded).isEmpty():
-        pairs = _shared(seats.join(_as_rivals(seats), "cell_node"))
-    else:
-        routes = _along_crowds(seats.where(is_crowded), route=F.xxhash64("cell_node").cast("decimal(20,0)"))
-        place = F.row_number().over(Window.partitionBy("cell_node", "route").orderBy("campaign_id"))
-        shown = materialize(_as_rivals(routes.withColumn("place", place).where(F.col("place") <= top + 1)))
-        hidden = _as_rivals(seats.where(is_crowded)).join(shown, ["cell_node", "rival_id"], "left_anti")
-        met = materialize(_shared(seats.join(_as_rivals(seats.where(~is_crowded)).union(shown), "cell_node")))
-        looked_up = _shared(met.join(hidden, "rival_id").join(seats, ["cell_node", "campaign_id"]))
-        pairs = (
-            met.union(looked_up)
-            .groupBy("campaign_id", "rival_id")
-            .agg(*[F.sum(name).alias(name) for name in ("shared_cells", "shared_supply")])
-        )
-    # Spark keeps only the top rows of each campaign before it shuffles for this window.
-    rank = F.row_number().over(Window.partitionBy("campaign_id").orderBy(F.desc("shared_supply"), "rival_id"))
-    return (
-        pairs.withColumn("rival_rank", rank)
-        .where(F.col("rival_rank") <= top)
-        .select("campaign_id", F.col("rival_rank").cast("long"), "rival_id", "shared_cells", "shared_supply")
-    )
-
-
 def similar_inventories(slices: DataFrame, threshold: float = 0.3) -> DataFrame:
     """The pairs of campaigns whose sets of cells have a Jaccard overlap of about ``threshold`` or more.
 
@@ -119,25 +83,8 @@ def similar_inventories(slices: DataFrame, threshold: float = 0.3) -> DataFrame:
             F.count("*").alias("size"), F.theta_sketch_agg("cell_node", SKETCH_BITS).alias("sketch")
         )
     )
-    shared = _along_crowds(_with_crowds(inventory, ["cell_node"]).where(F.col("crowd") > 1), before=F.lit(1))
-    seats = attach(shared, sketches.drop("sketch"), CAMPAIGN).select(
-        "cell_node", F.struct("size", "campaign_id").alias("side"), (F.col("before") + 1).alias("reach")
-    )
-
-    share = threshold / (1 + threshold) * (1 - 1e-9)
-    size = F.col("side.size")
-    smaller = seats.where(F.col("reach") >= share * 2 * size).toDF("cell_node", "small", "small_reach")
-    larger = seats.where(F.col("reach") >= share * (1 + threshold) * size).toDF("cell_node", "large", "large_reach")
-    ids = F.col("small.campaign_id"), F.col("large.campaign_id")
-    candidates = (
-        smaller.join(larger, "cell_node")
-        .where(F.col("small") < F.col("large"))
-        .where(F.least("small_reach", "large_reach") >= share * (F.col("small.size") + F.col("large.size")))
-        .select(F.least(*ids).alias("campaign_id"), F.greatest(*ids).alias("rival_id"))
-        .distinct()
-    )
-
-    pairs = attach(attach(candidates, sketches, CAMPAIGN), sketches.toDF("rival_id", "rival_size", "rival"), ["rival_id"])
+    candidates = attach(_candidates(inventory, sketches.drop("sketch"), threshold), sketches, CAMPAIGN)
+    pairs = attach(candidates, sketches.toDF("rival_id", "rival_size", "rival"), ["rival_id"])
     common = F.least(F.theta_sketch_estimate(F.theta_intersection("sketch", "rival")), "size", "rival_size")
     is_estimate = F.greatest("size", "rival_size") > 2**SKETCH_BITS
     return (
@@ -147,12 +94,33 @@ def similar_inventories(slices: DataFrame, threshold: float = 0.3) -> DataFrame:
     )
 
 
-def _with_crowds(seats: DataFrame, cell: Sequence[str]) -> DataFrame:
+def _candidates(inventory: DataFrame, sizes: DataFrame, threshold: float) -> DataFrame:
+    """The pairs that meet in a cell from which both still ``reach`` enough cells to overlap that much."""
+    shared = with_crowds(inventory, ["cell_node"]).where(F.col("crowd") > 1)
+    seats = attach(along_crowds(shared, before=F.lit(1)), sizes, CAMPAIGN).select(
+        "cell_node", "crowd", F.struct("size", "campaign_id", (F.col("before") + 1).alias("reach")).alias("side")
+    )
+    # An overlap of t takes this share of the two sizes added up, and a partner at least t times as large.
+    needed = threshold / (1 + threshold) * (1 - 1e-9)
+    size, reach = F.col("side.size"), F.col("side.reach")
+    smaller = seats.where(reach >= needed * 2 * size).withColumnRenamed("side", "small")
+    larger = seats.where(reach >= needed * (1 + threshold) * size).withColumnRenamed("side", "large")
+    ids = F.col("small.campaign_id"), F.col("large.campaign_id")
+    return (
+        join_in_blocks(larger, smaller, ["cell_node"], "crowd", by="large.campaign_id")
+        .where(F.col("small") < F.col("large"))
+        .where(F.least("small.reach", "large.reach") >= needed * (F.col("small.size") + F.col("large.size")))
+        .select(F.least(*ids).alias("campaign_id"), F.greatest(*ids).alias("rival_id"))
+        .distinct()
+    )
+
+
+def with_crowds(seats: DataFrame, cell: Sequence[str]) -> DataFrame:
     """Add to distinct (cell, campaign) rows the number of campaigns in the cell."""
     return attach(seats, seats.groupBy(*cell).agg(F.count("*").alias("crowd")), cell)
 
 
-def _along_crowds(seats: DataFrame, **values: Column) -> DataFrame:
+def along_crowds(seats: DataFrame, **values: Column) -> DataFrame:
     """Sum each value over the campaign's more crowded cells."""
     sizes = seats.groupBy("campaign_id").agg(F.count("*").alias("seats"))
     order = [F.desc("crowd"), "cell_node"]
@@ -160,15 +128,3 @@ def _along_crowds(seats: DataFrame, **values: Column) -> DataFrame:
     if campaigns.is_split:
         seats = with_rank(attach(seats, sizes, CAMPAIGN), ["campaign_id", *order], "rank")
     return campaigns.with_sums_before(seats, order, **values)
-
-
-def _as_rivals(seats: DataFrame) -> DataFrame:
-    return seats.select("cell_node", F.col("campaign_id").alias("rival_id"))
-
-
-def _shared(meetings: DataFrame) -> DataFrame:
-    return (
-        meetings.where(F.col("campaign_id") != F.col("rival_id"))
-        .groupBy("campaign_id", "rival_id")
-        .agg(F.count("*").alias("shared_cells"), F.sum("cell_cap").alias("shared_supply"))
-    )

@@ -15,6 +15,7 @@ from slotwright.functions.keys import ANY_HOUR, key_text
 from slotwright.functions.numbers import at_least_zero, sum_or_zero
 from slotwright.scale.joins import attach
 from slotwright.sources.schemas import COUNTERS
+from slotwright.storage.scratch import materialize
 
 DEFAULT, REGULAR = "default", "regular"
 UNSET_KPI_TYPES = ("-1", "0")
@@ -61,12 +62,9 @@ def with_campaign_totals(slices: DataFrame, scope: Sequence[str] = ()) -> DataFr
     A banner's counters stand on every one of its slices, so each distinct set of them is added once.
     """
     campaign = [*scope, "campaign_id"]
-    totals = (
-        slices.select(*campaign, "banner_id", *COUNTERS)
-        .distinct()
-        .groupBy(*campaign)
-        .agg(*[sum_or_zero(name).alias(name) for name in COUNTERS])
-    )
+    # Stored, so that Spark knows how few they are before it decides whether to shuffle all the slices.
+    counter_sets = materialize(slices.select(*campaign, "banner_id", *COUNTERS).distinct())
+    totals = counter_sets.groupBy(*campaign).agg(*[sum_or_zero(name).alias(name) for name in COUNTERS])
     return attach(slices.drop(*COUNTERS), totals, campaign).withColumn("remaining", remaining_impressions())
 
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from slotwright.functions.keys import ANY_VALUE, WINDOW_CELL, ZONE_WINDOW
 from slotwright.functions.numbers import int_div, sum_or_zero
 from slotwright.functions.targeting import is_negated, rule_items
+from slotwright.scale.joins import attach, join_in_blocks
 from slotwright.storage.scratch import materialize
 
 # Countries are few, so their lists share items most often; they are matched last, when least is left.
@@ -91,10 +92,13 @@ def _signed_labels(cells: DataFrame) -> DataFrame:
     by_kind = rules.select(*place, "id", F.explode(met_kinds).alias("label"), F.lit(1).alias("factor"))
 
     listings = rules.select(*place, F.explode("items").alias("item"), "id", "kind", F.size("items").alias("size"))
+    item = [*place, "item"]
+    listings = attach(listings, listings.groupBy(*item).agg(F.count("*").alias("lists")), item)
+    others = listings.withColumnsRenamed({"id": "label", "kind": "other_kind", "size": "other_size"})
     closed_size = F.when(is_closed, F.col("size")).otherwise(F.col("other_size"))
     factor = F.when(is_closed & other_is_closed, 1).when(F.col("count") == closed_size, -1)
     exceptions = (
-        listings.join(listings.toDF(*place, "item", "label", "other_kind", "other_size"), [*place, "item"])
+        join_in_blocks(listings, others, item, "lists", by="id")
         .where(is_closed | other_is_closed)
         .groupBy(*place, "id", "kind", "size", "label", "other_kind", "other_size")
         .count()

@@ -98,7 +98,7 @@ def hourly_volume_families(penalties: Penalties) -> list[TargetFamily]:
 def hourly_families(penalties: Penalties) -> list[TargetFamily]:
     """All targets of hourly variables."""
     goal = F.max("kpi_goal")
-    tiers = [_charged(f"kpi_{tier}", CAMPAIGN, tier_goal(goal, tier), penalties.kpi, True) for tier in TIERS]
+    tiers = [_charged(f"kpi_{tier}", CAMPAIGN, tier_goal(goal, tier), penalties.kpi, is_rate=True) for tier in TIERS]
     return [*hourly_volume_families(penalties), *tiers]
 
 
@@ -110,7 +110,7 @@ def window_families(variables: DataFrame) -> list[TargetFamily]:
     return [
         TargetFamily("fill", ZONE_WINDOW, int_div(_supply() + 1, 2), 1),
         TargetFamily("pacing", CAMPAIGN, F.max("quota"), top_quota or 0),
-        *[TargetFamily(f"ctr_{tier}", CAMPAIGN, tier_goal(goal, tier), ctr_penalty, True) for tier in TIERS],
+        *[TargetFamily(f"ctr_{tier}", CAMPAIGN, tier_goal(goal, tier), ctr_penalty, is_rate=True) for tier in TIERS],
     ]
 
 
@@ -204,5 +204,7 @@ def _is_charged(penalty: float | None) -> Column:
     return F.lit((penalty or 0) > 0)
 
 
-def _charged(name: str, key: tuple[str, ...], target: Column, penalty: float | None, is_rate: bool = False):
+def _charged(
+    name: str, key: tuple[str, ...], target: Column, penalty: float | None, is_rate: bool = False
+) -> TargetFamily:
     return TargetFamily(name, key, F.when(_is_charged(penalty), target), penalty or 0, is_rate)

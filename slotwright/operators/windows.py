@@ -32,6 +32,12 @@ def malformed_windows(slices: DataFrame) -> DataFrame:
     return slices.where(~_is_well_formed())
 
 
+def malformed_window_counts(slices: DataFrame) -> DataFrame:
+    """Each malformed spelling of a window, with the slices and campaigns that it keeps out of the plan."""
+    counts = F.count("*").alias("slice_rows"), F.count_distinct("campaign_id").alias("campaigns")
+    return malformed_windows(slices).groupBy("hour_window").agg(*counts)
+
+
 def open_windows(slices: DataFrame, current_hour: int) -> DataFrame:
     """The slices whose window is well formed and not over, with ``first_hour`` and ``last_hour``."""
     return (

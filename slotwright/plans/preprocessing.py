@@ -10,15 +10,14 @@ from slotwright.operators import hourly
 from slotwright.operators.defaults import with_budgets
 from slotwright.operators.supply import without_removed_zones, zone_activity
 from slotwright.plans.common import Plan, write_accounts
-from slotwright.plans.loading import load_slices
+from slotwright.plans.loading import LoadedSlices, load_folder
 from slotwright.settings import PlanRun
 from slotwright.sources.active_zones import read_active_zones
 from slotwright.sources.schemas import COUNTERS
-from slotwright.sources.slice_files import read_slice_lines
 from slotwright.sources.tables import read_table
 from slotwright.storage.folders import replacing
 
-LAYOUT = "h23"
+HOURLY_LAYOUT = "h23"
 PREPROCESSED_COLUMNS = (
     *"file_name line_no slice_class hour zone_id country region campaign_id banner_id forecast".split(),
     *COUNTERS,
@@ -28,22 +27,23 @@ PREPROCESSED_COLUMNS = (
 
 def run_preprocess_job(spark: SparkSession, input_path: str, folder: str, run: PlanRun) -> Plan:
     """Preprocess a folder of 23-column slice files into Parquet under ``<folder>/preprocessed``."""
-    result = preprocess(read_slice_lines(spark, input_path, LAYOUT), run)
+    result = preprocess(load_folder(spark, input_path, HOURLY_LAYOUT), run)
     with replacing(spark, f"{folder}/preprocessed") as path:
         result.slices.write.parquet(f"{path}/slices")
         write_accounts(result, path)
     return result
 
 
-def preprocess(lines: DataFrame, run: PlanRun) -> Plan:
+def preprocess(loaded: LoadedSlices, run: PlanRun) -> Plan:
     """Regular slices and budgeted default slices under the strict goal rule, one row per surviving line."""
-    loaded = load_slices(lines, LAYOUT, require_layout=False)
     prepared = hourly.prepare_strictly(loaded.slices, run.current_hour)
     slices = with_budgets(prepared, run.default_share).select(*PREPROCESSED_COLUMNS)
     return Plan(slices, _stage_counts(loaded.slices, run.current_hour)).loaded_from(loaded)
 
 
-def run_inactive_zone_job(spark: SparkSession, slices_path: str, active_path: str, folder: str, run: PlanRun):
+def run_inactive_zone_job(
+    spark: SparkSession, slices_path: str, active_path: str, folder: str, run: PlanRun
+) -> DataFrame:
     """Filter Parquet window slices by a comma-separated list of active zones."""
     slices = read_table(spark, slices_path, "window_slices")
     return remove_inactive_zones(slices, read_active_zones(spark, active_path), folder, run.current_hour)

@@ -11,7 +11,7 @@ from slotwright.functions.clock import utc_date
 from slotwright.functions.keys import ANY_HOUR
 from slotwright.operators.assembly import is_bought, with_written_rules
 from slotwright.operators.timeline import MICROS, at_times, time_name, timeline
-from slotwright.plans.hourly import CURRENT
+from slotwright.plans.common import CURRENT
 from slotwright.scale.joins import attach
 from slotwright.scale.ordering import with_position
 from slotwright.settings import DAY_HOURS, utc_time

@@ -5,22 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from slotwright.operators.validation import CHECKED_PLAN_COLUMNS
-from slotwright.plans.common import TABLE, Plan, write_plan
-from slotwright.plans.hourly import CURRENT
-from slotwright.plans.loading import load_slices
+from slotwright.plans.common import CURRENT, TABLE, Plan, write_plan
+from slotwright.plans.loading import load_folder
 from slotwright.plans.validation import Verdict, validate
-from slotwright.plans.windows import KPI_LAYOUT, plan_windows
+from slotwright.plans.windows import KPI_LAYOUT, plan_loaded
 from slotwright.settings import PlanRun
 from slotwright.sources.bundles import WINDOW_FIELDS
 from slotwright.sources.plan_files import read_plan
-from slotwright.sources.slice_files import read_slice_lines
 from slotwright.storage.folders import promote, staging_path
 
 
 def run_release_job(spark: SparkSession, input_path: str, folder: str, run: PlanRun) -> Plan:
     """Plan a folder of 24-column slice files and release the result; raises if a check blocks it."""
-    loaded = load_slices(read_slice_lines(spark, input_path, KPI_LAYOUT), KPI_LAYOUT, require_layout=True)
-    plan = plan_windows(loaded.slices, run).loaded_from(loaded)
+    loaded = load_folder(spark, input_path, KPI_LAYOUT, require_layout=True)
+    plan = plan_loaded(loaded, run)
     release(plan, loaded.slices, folder, run).enforce()
     return plan
 

@@ -18,7 +18,7 @@ from slotwright.operators.timeline import at_times, time_name, timeline
 from slotwright.operators.variables import regular_slices
 from slotwright.settings import PlanRun
 from slotwright.sources.schemas import schema_of
-from slotwright.storage.scratch import materialize
+from slotwright.storage.scratch import scratch_scope
 from slotwright.storage.table import StoredTable
 
 RUN = ("run_ts",)
@@ -34,8 +34,7 @@ def plan_runs(
     runs: DataFrame, default_share: float = PlanRun.default_share, min_share: float = PlanRun.min_share
 ) -> DataFrame:
     """Plan every run at its own hour. The runs share one set of Spark jobs, but no counter or cap."""
-    needed = (*RUN, *DEFAULT_SLICE, "slice_class", "forecast", "remaining")
-    prepared = materialize(hourly.prepare(runs, utc_hour("run_ts"), scope=RUN).select(*needed))
+    prepared = hourly.prepare(runs, utc_hour("run_ts"), scope=RUN)
     market = clear_market(build_variables(regular_slices(prepared), RUN_MODEL), min_share, RUN)
     regular = market.allocation().withColumn("is_programmatic", F.lit(False))
     budgeted = default_slices(prepared, default_share, scope=RUN)
@@ -47,7 +46,8 @@ def backfill(runs: DataFrame, folder: str, runs_per_commit: int = 24, **shares:
     plans = StoredTable(runs.sparkSession, folder, RUN_PLAN)
     for batch, times, marks in _unfinished(runs, plans, runs_per_commit):
         names = F.map_from_arrays(F.lit(times), F.lit(list(marks)))
-        plans.replace_partitions(plan_runs(batch, **shares), names[F.unix_micros("run_ts")], marks, marks)
+        with scratch_scope(runs.sparkSession):
+            plans.replace_partitions(plan_runs(batch, **shares), names[F.unix_micros("run_ts")], marks, marks)
     return plans.read()
 
 

@@ -11,11 +11,10 @@ from pyspark.sql import functions as F
 from slotwright.errors import CheckFailedError
 from slotwright.operators.validation import CHECKED_PLAN_COLUMNS, FAILED, check_report
 from slotwright.operators.windows import open_windows
-from slotwright.plans.loading import load_slices
+from slotwright.plans.loading import load_folder
 from slotwright.settings import PlanRun
 from slotwright.sources.literals import literal_rows
 from slotwright.sources.plan_files import read_plan
-from slotwright.sources.slice_files import read_slice_lines
 from slotwright.storage import files
 from slotwright.storage.folders import replacing
 
@@ -67,7 +66,7 @@ def run_validation_job(
         CheckFailedError: A check failed. The report has been written by then.
     """
     layout = "w25" if regular_zones else "w19"
-    slices = load_slices(read_slice_lines(spark, input_path, layout), layout, require_layout=True).slices
+    slices = load_folder(spark, input_path, layout, require_layout=True).slices
     verdict = validate(slices, read_plan(spark, plan_path, CHECKED_PLAN_COLUMNS), run, regular_zones)
     verdict.write(spark, folder, report_name)
     verdict.enforce()

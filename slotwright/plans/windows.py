@@ -14,11 +14,10 @@ from slotwright.operators.assembly import is_bought, with_slice_ids
 from slotwright.operators.targets import window_families
 from slotwright.operators.variables import window_variables
 from slotwright.plans.common import Plan, allocate, outcome, write_plan
-from slotwright.plans.loading import load_slices
+from slotwright.plans.loading import LoadedSlices, load_folder
 from slotwright.scale.together import run_together
 from slotwright.settings import PlanOutput, PlanRun
 from slotwright.sources.bundles import WINDOW_FIELDS
-from slotwright.sources.slice_files import read_slice_lines
 from slotwright.storage.folders import replacing
 
 KPI_LAYOUT, BASIC_LAYOUT = "w24", "w19"
@@ -26,20 +25,19 @@ KPI_LAYOUT, BASIC_LAYOUT = "w24", "w19"
 
 def run_window_job(spark: SparkSession, input_path: str, output: PlanOutput, run: PlanRun) -> Plan:
     """Plan a folder of 24-column slice files. A file in another layout stops the job."""
-    plan = plan_lines(read_slice_lines(spark, input_path, KPI_LAYOUT), KPI_LAYOUT, run, require_layout=True)
+    plan = plan_loaded(load_folder(spark, input_path, KPI_LAYOUT, require_layout=True), run)
     publish_window_plan(plan, output, run)
     return plan
 
 
 def run_basic_job(spark: SparkSession, input_path: str, output: PlanOutput, run: PlanRun) -> Plan:
     """Plan a folder of 19-column slice files, which state no KPI goals. Bad lines are set aside."""
-    plan = plan_lines(read_slice_lines(spark, input_path, BASIC_LAYOUT), BASIC_LAYOUT, run, require_layout=False)
+    plan = plan_loaded(load_folder(spark, input_path, BASIC_LAYOUT), run)
     publish_window_plan(plan, output, run)
     return plan
 
 
-def plan_lines(lines: DataFrame, layout: str, run: PlanRun, require_layout: bool) -> Plan:
-    loaded = load_slices(lines, layout, require_layout)
+def plan_loaded(loaded: LoadedSlices, run: PlanRun) -> Plan:
     return plan_windows(loaded.slices, run).loaded_from(loaded)
 
 

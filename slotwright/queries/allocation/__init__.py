@@ -58,7 +58,9 @@ def allocate_max_total(spark: SparkSession, data_dir: str, run: PlanRun = DEFAUL
 def allocate_with_soft_targets(spark: SparkSession, data_dir: str, run: PlanRun = DEFAULT_RUN) -> DataFrame:
     """An hourly plan that trades volume against the penalties for missed fill, pacing and KPI targets."""
     prepared = prepared_hours(spark, data_dir, run)
-    model, penalties = run_together(spark, lambda: hourly_variables(prepared, *target_figures()), lambda: hourly_penalties(prepared))
+    model, penalties = run_together(
+        spark, lambda: hourly_variables(prepared, *target_figures()), lambda: hourly_penalties(prepared)
+    )
     return _traded_off(model, HOURLY_MODEL, hourly_families(penalties), run)
 
 

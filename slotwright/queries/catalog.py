@@ -20,7 +20,20 @@ from slotwright.queries import (
     streams,
 )
 
-TOPICS = (jobs, files, preparation, model, allocation, drafts, packaging, checks, competition, history, streams, estimates)
+TOPICS = (
+    jobs,
+    files,
+    preparation,
+    model,
+    allocation,
+    drafts,
+    packaging,
+    checks,
+    competition,
+    history,
+    streams,
+    estimates,
+)
 
 QUERIES: dict[str, Callable] = {
     name: member

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from slotwright.operators import competition
 from slotwright.operators.overlaps import overlapping_cells
+from slotwright.operators.rivals import strongest_rivals
 from slotwright.queries.inputs import DEFAULT_RUN, prepared_hours, prepared_windows
 from slotwright.settings import PlanRun
 from slotwright.sources.tables import load_table
@@ -18,7 +19,7 @@ def campaign_supply_outlook(spark: SparkSession, data_dir: str, run: PlanRun = D
 
 def campaign_competitors(spark: SparkSession, data_dir: str, run: PlanRun = DEFAULT_RUN) -> DataFrame:
     """Each campaign's five strongest rivals for the same supply."""
-    return competition.strongest_rivals(prepared_hours(spark, data_dir, run))
+    return strongest_rivals(prepared_hours(spark, data_dir, run))
 
 
 def independent_subproblems(spark: SparkSession, data_dir: str, run: PlanRun = DEFAULT_RUN) -> DataFrame:

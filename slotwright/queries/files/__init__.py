@@ -46,6 +46,11 @@ def read_plan_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
     return bundles.unpack(lines).drop("bundle_size")
 
 
+def unreadable_bundle_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines of published plans that the ad server can't load, and whose slices so never run."""
+    return bundles.unreadable_lines(load_table(spark, data_dir, "bundle_lines"))
+
+
 def decode_bundle_predicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predicate trees of published plans as one searchable row per term."""
     return bundles.predicate_terms(load_table(spark, data_dir, "bundle_lines"))

@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from slotwright.functions.keys import WINDOW_VARIABLE
 from slotwright.plans.hourly import plan_hours, publish_hourly_plan
-from slotwright.plans.preprocessing import preprocess
+from slotwright.plans.loading import load_slices
+from slotwright.plans.preprocessing import HOURLY_LAYOUT, preprocess
 from slotwright.plans.publishing import publish_plans, read_published
 from slotwright.plans.release import release
 from slotwright.plans.runs import backfill
 from slotwright.plans.validation import validate
-from slotwright.plans.windows import BASIC_LAYOUT, plan_lines, plan_windows, publish_window_plan
+from slotwright.plans.windows import BASIC_LAYOUT, plan_loaded, plan_windows, publish_window_plan
 from slotwright.plans.zone_hours import plan_zone_hours, publish_zone_hour_plan
 from slotwright.queries.inputs import DEFAULT_RUN
 from slotwright.settings import PlanOutput, PlanRun
@@ -42,7 +43,7 @@ def window_plan_job(spark: SparkSession, data_dir: str, run: PlanRun = DEFAULT_R
 
 def basic_plan_from_files_job(spark: SparkSession, data_dir: str, run: PlanRun = DEFAULT_RUN) -> DataFrame:
     """Plan and publish raw 19-column lines, which state no KPI goals."""
-    plan = plan_lines(load_table(spark, data_dir, "slice_lines"), BASIC_LAYOUT, run, require_layout=False)
+    plan = plan_loaded(load_slices(load_table(spark, data_dir, "slice_lines"), BASIC_LAYOUT), run)
     publish_window_plan(plan, _scratch_output(spark), run)
     return plan.slices.drop("slice_no", "slice_id", "predicates")
 
@@ -56,7 +57,7 @@ def zone_hour_plan_job(spark: SparkSession, data_dir: str, run: PlanRun = DEFAUL
 
 def strict_preprocess_job(spark: SparkSession, data_dir: str, run: PlanRun = DEFAULT_RUN) -> DataFrame:
     """Turn raw 23-column lines into regular and budgeted default slices under the strict goal rule."""
-    result = preprocess(load_table(spark, data_dir, "slice_lines"), run)
+    result = preprocess(load_slices(load_table(spark, data_dir, "slice_lines"), HOURLY_LAYOUT), run)
     logger.info("report: %s", result.report)
     return result.slices
 

@@ -58,6 +58,11 @@ def prepare_window_slices(spark: SparkSession, data_dir: str, run: PlanRun = DEF
     )
 
 
+def malformed_window_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hour windows that no planner can read, and how much each of them costs."""
+    return windows.malformed_window_counts(load_table(spark, data_dir, "window_slices"))
+
+
 def campaign_metrics_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each campaign's delivered totals and remaining impressions, and its banners that count twice."""
     return hourly.campaign_metrics(hourly.sellable(load_table(spark, data_dir, "hourly_slices")))

@@ -1,12 +1,15 @@
-"""Joining per-key figures back onto the rows they describe."""
+"""Joins that stay parallel when one key is far more frequent than the others."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# How many rows of one key a task matches against the other side.
+BLOCK_ROWS = 512
+
 
 def attach(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Add the columns of ``per_key`` to the ``rows`` with the same keys.
@@ -20,3 +23,18 @@ def attach(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str =
     comparisons = [f"{key} = {other}" for key, other in renamed.items()]
     condition = F.expr(" AND ".join([*comparisons, comparisons[0].replace("=", "<=>")]))
     return rows.join(per_key.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
+
+
+def join_in_blocks(left: DataFrame, right: DataFrame, keys: Sequence[str], size: str, by: Column | str) -> DataFrame:
+    """A many-to-many join whose output is spread evenly over the tasks.
+
+    Spark sizes and splits tasks by what they read, and so would leave a key with few rows but many
+    matches to one task. Both sides carry the key's ``size``. Its left rows are dealt into blocks by the
+    hash of ``by``, and its right rows are repeated for each block.
+    """
+    blocks = F.ceil(F.col(size) / BLOCK_ROWS)
+    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    place = [*keys, "_block"]
+    dealt = left.withColumn("_block", F.pmod(F.xxhash64(by), blocks))
+    repeated = right.withColumn("_block", F.explode(F.sequence(F.lit(0), blocks - 1))).drop(size)
+    return dealt.repartition(tasks, *place).join(repeated.repartition(tasks, *place), place).drop("_block")

@@ -35,7 +35,8 @@ def with_position(rows: DataFrame, order: Sequence[Column | str], name: str) ->
 
 def exact_quantile(rows: DataFrame, column: str, fraction: float) -> float | None:
     """The quantile of the non-null values, interpolated between its two neighbours; None without values."""
-    values = with_position(rows.select(column).dropna(), [column], "position")
+    # The other columns spread a frequent value over several partitions.
+    values = with_position(rows.dropna(subset=column), [column, *rows.drop(column).columns], "position")
     count = values.count()
     if not count:
         return None

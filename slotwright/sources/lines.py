@@ -11,7 +11,7 @@ from slotwright.scale.joins import attach
 from slotwright.storage.scratch import materialize
 
 
-def read_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Every line of the files under ``path`` as ``(file_name, line_no, line_text)``; empty files add none.
 
     Large files are still read in parallel blocks: a line's number is its place in its block plus the

@@ -8,6 +8,9 @@ from __future__ import annotations
 
 import tempfile
 import threading
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,11 +22,25 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _own_folders: dict[tuple[str, str | None], str] = {}
 _own_folders_lock = threading.Lock()
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """A fresh path on shared storage that lasts until the application ends."""
-    return f"{_own_folder(spark)}/{label}-{uuid4().hex}"
+    """A fresh path on shared storage that lasts until the application, or the enclosing scope, ends."""
+    return f"{_scope_folder.get() or _own_folder(spark)}/{label}-{uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch tables made in the block when it ends, so that a long job doesn't pile them up."""
+    own_folder = scratch_path(spark, "scope")
+    token = _scope_folder.set(own_folder)
+    try:
+        yield
+    finally:
+        _scope_folder.reset(token)
+        system, target = files.resolve(spark, own_folder)
+        system.delete(target, True)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
 from slotwright.functions.clock import utc_day_name
 from slotwright.storage.table import StoredTable
@@ -42,7 +43,7 @@ class TableKeeper(ABC):
         self.start(stream).awaitTermination()
         return self.result()
 
-    def _table(self, name: str, schema) -> StoredTable:
+    def _table(self, name: str, schema: StructType | str) -> StoredTable:
         return StoredTable(self.spark, f"{self.folder}/{name}", schema)
 
 

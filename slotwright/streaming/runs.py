@@ -10,6 +10,7 @@ from slotwright.operators.timeline import at_times
 from slotwright.plans.runs import RUN, RUN_PLAN, plan_runs
 from slotwright.scale.joins import attach
 from slotwright.sources.schemas import COUNTERS, RUN_COLUMNS, schema_of
+from slotwright.storage.scratch import scratch_scope
 from slotwright.streaming.base import TableKeeper
 
 _CAMPAIGN_RUN = ("campaign_id", "run_ts")
@@ -55,7 +56,8 @@ class HourlyReplanner(TableKeeper):
             return
         rows = self.slices.read().union(batch.select(*self.SLICES.names))
         self.slices.replace(at_times(rows, "run_ts", [newest]).distinct(), {"run": newest})
-        self.plan.replace(plan_runs(self.slices.read(), **self.shares))
+        with scratch_scope(self.spark):
+            self.plan.replace(plan_runs(self.slices.read(), **self.shares))
 
     def result(self) -> DataFrame:
         return self.plan.read()

@@ -52,12 +52,14 @@ def results(path) -> dict[str, str]:
 
 
 def test_hourly_plan_is_published_twice_and_replaced_by_a_rerun(job, tmp_path):
-    extra = [{**PLAIN_SLICE, "zone_id": -1}, {**PLAIN_SLICE, "campaign_id": 2, "banner_id": 20, "is_programmatic": True}]
-    give_slices(tmp_path, [*SLICES, *extra, {**PLAIN_SLICE, "hour": 3}, {**PLAIN_SLICE, "forecast": "many"}], "header")
+    programmatic = {"campaign_id": 2, "banner_id": 20, "is_programmatic": True}
+    changes = [{"zone_id": -1}, programmatic, {"hour": 3}, {"forecast": "many"}]
+    give_slices(tmp_path, [*SLICES, *[PLAIN_SLICE | change for change in changes]], "header")
     assert job("plan-hours", "--format", "tsv", "--strategy-id", 12, "--default-share", 0.5) == 0
     folders = [tmp_path / "out" / name / "plan" for name in ("current", "2025_03_12_09")]
     for folder in folders:
-        assert sorted((line["buying_strategy_id"], len(line["slices"])) for line in bundles(folder)) == [(12, 4), (12, 10)]
+        lines = [(line["buying_strategy_id"], len(line["slices"])) for line in bundles(folder)]
+        assert sorted(lines) == [(12, 4), (12, 10)]
         bought = {int(row["zone_id"]): int(row["buy_at_most"]) for row in table(folder / "plan.tsv")}
         assert bought == {-2: -1, -1: 500, **dict.fromkeys(range(2, 14), 30)}
     figures = report(folders[0])
@@ -105,7 +107,8 @@ def test_the_validator_accepts_a_basic_plan_until_the_year_is_over(job, tmp_path
     give_slices(tmp_path, [*SLICES, {**PLAIN_SLICE, "zone_id": -1, "campaign_id": 9}], "w25")
     assert job("validate", "--plan", plan, "--regular-zones", "--date", "2026-03-12") == 1
     assert "check_time failed" in capsys.readouterr().err
-    assert [name for name, result in results(tmp_path / "out/checks.tsv").items() if result != "Passed"] == ["check_time"]
+    written = results(tmp_path / "out/checks.tsv")
+    assert [name for name, result in written.items() if result != "Passed"] == ["check_time"]
 
 
 def test_a_refused_plan_leaves_the_current_one_in_place(job, tmp_path):
@@ -121,7 +124,8 @@ def test_a_refused_plan_leaves_the_current_one_in_place(job, tmp_path):
 
 
 def test_zone_hour_plan_needs_no_kpi_columns(job, tmp_path):
-    give_slices(tmp_path, [PLAIN_SLICE, {**PLAIN_SLICE, "country": "XB", "forecast": 90}], "header", columns=HOURLY_COLUMNS[:17])
+    slices = [PLAIN_SLICE, {**PLAIN_SLICE, "country": "XB", "forecast": 90}]
+    give_slices(tmp_path, slices, "header", columns=HOURLY_COLUMNS[:17])
     assert job("plan-zone-hours", "--min-share", 1) == 0
     assert sum(int(row["buy_at_most"]) for row in table(tmp_path / "out/plan/plan.csv", ",")) == 120
     figures = report(tmp_path / "out/plan")
@@ -129,6 +133,14 @@ def test_zone_hour_plan_needs_no_kpi_columns(job, tmp_path):
     assert figures["targets"]["zone_fill"] == {"targets": 1, "missed": 0, "shortfall": 0, "cost": 0}
 
 
+def test_fill_targets_steer_scarce_demand_to_the_zone_with_the_higher_penalty(job, tmp_path):
+    zones = [{"zone_id": 1, "forecast": 5000}, {"zone_id": 2, "forecast": 1000}, {"zone_id": 3, "forecast": 100}]
+    give_slices(tmp_path, [PLAIN_SLICE | zone for zone in zones], "header")
+    assert job("plan-zone-hours", "--soft-targets") == 0
+    bought = {row["zone_id"]: int(row["buy_at_most"]) for row in table(tmp_path / "out/plan/plan.csv", ",")}
+    assert bought["1"] >= 930
+
+
 def test_preprocessing_reports_each_filter(spark, job, tmp_path):
     changes = [{}, {"skip_daily_goal": True}, {"forecast": 0}, {"zone_id": -1}, {"is_programmatic": True}]
     give_slices(tmp_path, [{**PLAIN_SLICE, **change} for change in changes], "h23")
@@ -150,3 +162,31 @@ def test_bad_options_are_refused_before_spark_starts(options):
 def test_a_missing_input_is_reported(job, capsys):
     assert job("plan-hours") == 1
     assert "cannot read" in capsys.readouterr().err
+
+
+def test_an_empty_input_publishes_nothing(job, tmp_path, capsys):
+    give_slices(tmp_path, [], "header")
+    assert job("plan-hours") == 1
+    assert "no readable slices" in capsys.readouterr().err
+    assert not (tmp_path / "out").exists()
+
+
+@pytest.mark.parametrize(
+    ("names", "table_name"),
+    [
+        (["backfill", "upsert-slices", "merge-terms", "follow-campaigns", "follow-and-replan"], "slice_runs"),
+        (["merge-plans", "publish"], "plan_archive"),
+        (["follow-lines"], "slice_lines"),
+        (["follow-active-zones", "follow-outages", "follow-bookings"], "zone_requests"),
+    ],
+)
+def test_incremental_jobs_start_before_any_row_has_arrived(spark, empty_dir, tmp_path, names, table_name):
+    for name in names:
+        plans = ["--plans", f"{empty_dir}/plan_archive.parquet"] if "--plans" in COMMANDS[name][1] else []
+        paths = ["--input", f"{empty_dir}/{table_name}.parquet", "--output", f"{tmp_path}/{name}"]
+        assert main([name, *paths, *plans], spark) == 0
+
+
+def test_a_query_is_written_as_parquet(spark, odd_dir, tmp_path):
+    assert main(["query", "--query", "plan_hour_coverage", "--input", odd_dir, "--output", str(tmp_path)], spark) == 0
+    assert spark.read.parquet(f"{tmp_path}/plan_hour_coverage").count() == 24

@@ -27,7 +27,7 @@ def test_each_file_is_read_by_its_own_header(spark, tmp_path):
     (tmp_path / "a").write_text("zone_id\tbanner_id\tcampaign_id\tKPI_SCORE\r\n1\t2\t3\t.5\r\n1\t2\t3\tNaN\r\n")
     (tmp_path / "b").write_text("CAMPAIGN_ID\tzone_id\tbanner_id\n3\t1\t2\n\n3\t1\n3\t\t2\n")
     parsed = parse_lines(read_slice_lines(spark, str(tmp_path), "header")).orderBy("file_name", "line_no").collect()
-    assert [line.outcome for line in parsed] == ["skipped", "good", "number", "skipped", "good", "skipped", "width", "id"]
+    assert [line.outcome for line in parsed] == "skipped good number skipped good skipped width id".split()
     good = [(line.zone_id, line.campaign_id, line.kpi_forecast) for line in parsed if line.outcome == "good"]
     assert good == [(1, 3, 0.5), (1, 3, None)]
 

@@ -24,7 +24,8 @@ RUN = PlanRun.at(NINE)
 def table(spark, name: str, *changes: dict):
     """One row per change, each a plain slice that buys 30 with that change applied."""
     rows = [{**PLAIN_SLICE, "buy_at_most": 30, **change} for change in changes]
-    return literal_rows(spark, [[row.get(column) for column in TABLES[name].names] for row in rows], TABLES[name].toDDL())
+    schema = TABLES[name]
+    return literal_rows(spark, [[row.get(column) for column in schema.names] for row in rows], schema.toDDL())
 
 
 @pytest.mark.parametrize(
@@ -37,7 +38,8 @@ def test_goal_rules(spark, quota, skip, usual, strict):
 
 
 def test_counters_of_past_hours_count_and_repeats_do_not(spark):
-    changes = [{"today_impressions": 100}] * 2 + [{"today_impressions": 7, "hour": 3}, {"today_impressions": 1, "forecast": 0}]
+    repeated = {"today_impressions": 100}
+    changes = [repeated, repeated, {"today_impressions": 7, "hour": 3}, {"today_impressions": 1, "forecast": 0}]
     prepared = hourly.prepare(table(spark, "hourly_slices", *changes), 9)
     assert [row.remaining for row in prepared.collect()] == [893, 893]
 
@@ -57,9 +59,8 @@ def test_a_begun_window_keeps_the_share_of_its_open_hours(spark):
 
 def test_target_formulas(spark):
     tiers = [targets.tier_goal(F.lit(goal), tier) for goal in (2.0, 0.03) for tier in (1, 2, 3)]
-    values = spark.range(1).select(
-        targets.pacing_target(F.lit(50), F.lit(0)), targets.fill_target(F.lit(127)), targets.fill_target(F.lit(128)), *tiers
-    )
+    fills = [targets.fill_target(F.lit(supply)) for supply in (127, 128)]
+    values = spark.range(1).select(targets.pacing_target(F.lit(50), F.lit(0)), *fills, *tiers)
     assert values.first() == (56, 25, 26, 0, 1, 2, 0, 0, 0.03)
 
 

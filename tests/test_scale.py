@@ -9,15 +9,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from slotwright.operators import competition, hourly
+from slotwright.operators.rivals import strongest_rivals
 from slotwright.scale.components import connected_components
 from slotwright.scale.groups import Groups
-from slotwright.scale.joins import attach
+from slotwright.scale.joins import attach, join_in_blocks
 from slotwright.scale.ordering import exact_quantile, with_position
 from slotwright.sources.literals import literal_rows
 from slotwright.sources.tables import load_table
 from tests.brute_force import components
 from tests.guarantees import check
 from tests.helpers import changed_settings, rows_of
+from tests.odd_tables import PLAIN_SLICE, write_tables
 
 MANY_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
@@ -49,6 +51,14 @@ def test_an_unused_attachment_costs_no_join(spark):
     assert "Join" not in final_plan(attach(rows, rows.groupBy("key").count(), ["key"]).select("id"))
 
 
+def test_a_key_with_many_matches_is_joined_by_many_tasks(spark):
+    left, right = (spark.range(rows).selectExpr(f"id AS id_{rows}", "0 AS key", "9000 AS size") for rows in (9000, 3))
+    per_task = join_in_blocks(left, right, ["key"], "size", by="id_9000").groupBy(F.spark_partition_id()).count()
+    counts = [row["count"] for row in per_task.collect()]
+    assert sum(counts) == 27_000
+    assert max(counts) < 27_000 / 2
+
+
 @pytest.mark.parametrize("part", [None, "id div 7"])
 def test_running_sums_are_the_same_whole_and_split(spark, part):
     groups = Groups(["key"], part and F.expr(part))
@@ -83,7 +93,19 @@ def test_components_of_long_chains(spark):
 
 def test_rivals_are_exact_when_every_cell_counts_as_crowded(spark, larger_dir):
     prepared = hourly.prepare(load_table(spark, larger_dir, "hourly_slices"), 9)
-    check("campaign_competitors", rows_of(competition.strongest_rivals(prepared, quiet_cell=1)), larger_dir)
+    check("campaign_competitors", rows_of(strongest_rivals(prepared, quiet_cell=1)), larger_dir)
+
+
+def test_rivals_are_exact_in_dense_cells_full_of_ties(spark, tmp_path, tiny_groups):
+    rng = random.Random(3)
+    slices = [
+        PLAIN_SLICE | {"campaign_id": campaign, "zone_id": zone, "hour": hour, "forecast": 10 + hour % 2 * 10}
+        for campaign in range(150)
+        for zone, hour in [(rng.randint(2, 60), 9), *[(1, hour) for hour in range(9, 17) if rng.random() < 0.4]]
+    ]
+    data_dir = write_tables(tmp_path, {"hourly_slices": slices})
+    prepared = hourly.prepare(load_table(spark, data_dir, "hourly_slices"), 9)
+    check("campaign_competitors", rows_of(strongest_rivals(prepared)), data_dir)
 
 
 def one_cell_for_everyone(spark, campaigns: int):
@@ -95,7 +117,7 @@ def one_cell_for_everyone(spark, campaigns: int):
 
 
 def test_rivals_in_a_cell_too_crowded_to_pair_up(spark):
-    rivals = competition.strongest_rivals(one_cell_for_everyone(spark, 40_000))
+    rivals = strongest_rivals(one_cell_for_everyone(spark, 40_000))
     found = rivals.where("campaign_id = 3000").orderBy("rival_rank").select("rival_id", "shared_supply").collect()
     assert found == [(3001, 50), (0, 10), (1, 10), (2, 10), (3, 10)]
 
@@ -107,7 +129,6 @@ def test_similar_inventories_beside_a_cell_too_crowded_to_pair_up(spark):
 
 def test_large_inventories_are_compared_by_sketch(spark):
     spans = literal_rows(spark, [(1, 1), (2, 15_001), (3, 39_001)], "campaign_id bigint, start bigint")
-    slices = spans.selectExpr(
-        "campaign_id", "explode(sequence(start, start + 29999)) AS zone_id", "9 AS hour", "'' AS country", "'' AS region"
-    )
+    zones = "explode(sequence(start, start + 29999)) AS zone_id"
+    slices = spans.selectExpr("campaign_id", zones, "9 AS hour", "'' AS country", "'' AS region")
     assert competition.similar_inventories(slices).collect() == [(1, 2, pytest.approx(1 / 3, abs=0.04))]

@@ -76,6 +76,14 @@ def test_scratch_tables_lie_in_the_shared_folder_and_loops_keep_one(spark):
     assert not files.exists(spark, old_file)
 
 
+def test_a_scope_removes_its_own_tables_and_no_others(spark):
+    outside = scratch.materialize(spark.range(3))
+    with scratch.scratch_scope(spark):
+        inside_file = scratch.materialize(outside).inputFiles()[0]
+    assert not files.exists(spark, inside_file)
+    assert ids(outside) == [0, 1, 2]
+
+
 def test_a_failed_step_keeps_the_state_before_it(spark):
     state = scratch.IterationState()
     first = state.advance(spark.range(3, numPartitions=1))
