@@ -12,6 +12,7 @@ from dataclasses import fields, replace
 from datetime import date
 
 from pyspark.sql import SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from slotwright.errors import PlanningError
 from slotwright.plans import hourly, preprocessing, publishing, release, runs, validation, windows, zone_hours
@@ -21,6 +22,7 @@ from slotwright.session import build_session
 from slotwright.settings import DAY_SECONDS, FORMATS, PlanOutput, PlanRun
 from slotwright.sources.tables import read_stream, read_table
 from slotwright.storage.folders import replacing
+from slotwright.streaming.base import TableKeeper
 from slotwright.streaming.ingest import start_ingest
 from slotwright.streaming.runs import CampaignRemaining, HourlyReplanner
 from slotwright.streaming.traffic import ActiveZones, PlanVersusTraffic, ZoneOutages
@@ -49,14 +51,14 @@ SEARCH = ("--min-share", "--soft-targets")
 PLANNER = ("--name", "--format", "--strategy-id", *CLOCK, *SEARCH)
 SHARES = ("--default-share", "--min-share")
 
-COMMANDS: dict[str, tuple[Callable, Sequence[str]]] = {}
+COMMANDS: dict[str, tuple[Callable, Sequence[str], dict]] = {}
 
 
-def command(*options: str):
+def command(*options: str, **defaults) -> Callable:
     """Register a job under its function's name. Every job also takes ``--input`` and ``--output``."""
 
     def register(job: Callable) -> Callable:
-        COMMANDS[job.__name__.replace("_", "-")] = (job, options)
+        COMMANDS[job.__name__.replace("_", "-")] = (job, options, defaults)
         return job
 
     return register
@@ -74,9 +76,9 @@ def plan_windows(spark, args):
     return windows.run_window_job(spark, args.input, args.plan_output, args.run)
 
 
-@command(*PLANNER)
+@command(*PLANNER, format="tsv")
 def plan_basic(spark, args):
-    """Plan 19-column window slice files, which have no KPI goals."""
+    """Plan 19-column window slice files, which have no KPI goals; writes the table by default."""
     return windows.run_basic_job(spark, args.input, args.plan_output, args.run)
 
 
@@ -190,13 +192,13 @@ def query(spark, args):
 def parse_arguments(argv: Sequence[str] | None = None) -> argparse.Namespace:
     parser = argparse.ArgumentParser(prog="slotwright", description="Plan and check ad-inventory allocations.")
     jobs = parser.add_subparsers(required=True, metavar="JOB")
-    for name, (job, options) in COMMANDS.items():
+    for name, (job, options, defaults) in COMMANDS.items():
         job_parser = jobs.add_parser(name, help=job.__doc__, description=job.__doc__)
-        job_parser.set_defaults(job=job)
         job_parser.add_argument("--input", required=True, help="file or folder to read")
         job_parser.add_argument("--output", required=True, help="folder to write to")
         for option in options:
             job_parser.add_argument(option, **OPTIONS[option])
+        job_parser.set_defaults(job=job, **defaults)
     args = parser.parse_args(argv)
     try:
         args.run = _plan_run(vars(args))
@@ -234,11 +236,11 @@ def _shares(run: PlanRun) -> dict[str, float]:
     return {"default_share": run.default_share, "min_share": run.min_share}
 
 
-def _follow(spark: SparkSession, args: argparse.Namespace, job, table: str) -> None:
+def _follow(spark: SparkSession, args: argparse.Namespace, job: TableKeeper, table: str) -> None:
     _wait(spark, args, job.start(read_stream(spark, args.input, table), args.every))
 
 
-def _wait(spark: SparkSession, args: argparse.Namespace, *queries) -> None:
+def _wait(spark: SparkSession, args: argparse.Namespace, *queries: StreamingQuery) -> None:
     """Endless queries only end by failing, and then the first failure must end the job."""
     if args.every:
         spark.streams.awaitAnyTermination()

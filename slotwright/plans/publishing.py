@@ -15,7 +15,7 @@ from slotwright.plans.common import CURRENT
 from slotwright.scale.joins import attach
 from slotwright.scale.ordering import with_position
 from slotwright.settings import DAY_HOURS, utc_time
-from slotwright.sources.bundles import HOURLY_FIELDS, pack, unpack
+from slotwright.sources.bundles import HOURLY_FIELDS, unpack, write_bundle_lines
 from slotwright.sources.lines import read_lines
 from slotwright.sources.literals import literal_rows
 from slotwright.sources.plan_files import write_delimited
@@ -97,7 +97,7 @@ def write_bundles(archive: DataFrame, folder: str, strategy_id: int) -> None:
     starts = numbered.groupBy("plan").agg(F.min("slice_no").alias("start"))
     within_plans = attach(numbered, starts, ["plan"]).withColumn("slice_no", F.col("slice_no") - F.col("start"))
     with replacing(archive.sparkSession, folder) as path:
-        pack(within_plans, HOURLY_FIELDS, strategy_id, per=["plan"]).write.partitionBy("plan").text(path)
+        write_bundle_lines(within_plans, path, HOURLY_FIELDS, strategy_id, per=["plan"])
 
 
 def read_bundles(spark: SparkSession, folder: str) -> DataFrame:

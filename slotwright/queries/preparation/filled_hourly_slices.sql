@@ -1,4 +1,4 @@
--- Hourly slices without nulls; the two goal rules are judged on the values as given.
+-- Hourly slices without nulls; the two goal rules look at the values as given.
 SELECT zone_id, campaign_id, banner_id,
        coalesce(COLUMNS('^(hour|forecast|kpi_forecast|kpi_goal|needed_daily_quota|units|weight)$'), 0),
        coalesce(COLUMNS('^(lifetime|today)_'), 0),

@@ -47,6 +47,11 @@ WHOLE_NUMBER = r"-?[0-9]{1,18}"
 DECIMAL_NUMBER = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
 
 
+def read_slices(spark: SparkSession, path: str, layout: str) -> DataFrame:
+    """The typed slices of a folder of files with headers, or of one of the positional layouts."""
+    return good_slices(parse_lines(read_slice_lines(spark, path, layout)))
+
+
 def read_slice_lines(spark: SparkSession, path: str, layout: str) -> DataFrame:
     """The lines of a folder of slice files that all have the given layout."""
     if layout != HEADER_LAYOUT and layout not in POSITIONAL_LAYOUTS:

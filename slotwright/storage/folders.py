@@ -4,6 +4,8 @@ New content is written to a hidden staging folder and renamed into place when it
 never meet a half-written or mixed output. The content it replaces is kept under ``_replaced``: nothing
 is deleted, and a bad plan can be rolled back by hand. Like Structured Streaming checkpoints, this
 relies on storage that renames folders atomically.
+
+The hidden folders lie next to the output, or under an enclosing ``root`` if one is given.
 """
 
 from __future__ import annotations
@@ -19,38 +21,38 @@ from slotwright.storage import files
 
 
 @contextmanager
-def replacing(spark: SparkSession, folder: str) -> Iterator[str]:
+def replacing(spark: SparkSession, folder: str, root: str | None = None) -> Iterator[str]:
     """Yield a path to write to; it becomes ``folder`` if the block ends without an error."""
-    staged = staging_path(folder)
+    staged = staging_path(folder, root)
     yield staged
-    promote(spark, staged, folder)
+    promote(spark, staged, folder, root)
 
 
-def staging_path(folder: str) -> str:
-    """A fresh hidden path next to ``folder``, on the same storage."""
-    parent, name = posixpath.split(folder.rstrip("/"))
-    return posixpath.join(parent, "_staging", f"{name}-{uuid4().hex}")
+def staging_path(folder: str, root: str | None = None) -> str:
+    """A fresh hidden path on the same storage as ``folder``."""
+    return f"{_hidden('_staging', folder, root)}-{uuid4().hex}"
 
 
-def promote(spark: SparkSession, staged: str, folder: str) -> None:
+def promote(spark: SparkSession, staged: str, folder: str, root: str | None = None) -> None:
     """Put a completely written folder in the place of ``folder``."""
     if files.exists(spark, folder):
-        history = _history(folder)
+        history = _hidden("_replaced", folder, root)
         earlier = files.list_names(spark, history)
         number = int(earlier[-1]) + 1 if earlier else 1
         files.rename(spark, folder, f"{history}/{number:08d}")
     files.rename(spark, staged, folder)
 
 
-def locate(spark: SparkSession, folder: str) -> str | None:
+def locate(spark: SparkSession, folder: str, root: str | None = None) -> str | None:
     """Where the content of ``folder`` can be read, even after a stop between the two renames of a swap."""
     if files.exists(spark, folder):
         return folder
-    history = _history(folder)
+    history = _hidden("_replaced", folder, root)
     earlier = files.list_names(spark, history)
     return f"{history}/{earlier[-1]}" if earlier else None
 
 
-def _history(folder: str) -> str:
-    parent, name = posixpath.split(folder.rstrip("/"))
-    return posixpath.join(parent, "_replaced", name)
+def _hidden(area: str, folder: str, root: str | None) -> str:
+    folder = folder.rstrip("/")
+    root = root or posixpath.dirname(folder)
+    return posixpath.join(root, area, folder.removeprefix(root).lstrip("/"))

@@ -72,6 +72,7 @@ def test_hourly_plan_is_published_twice_and_replaced_by_a_rerun(job, tmp_path):
     for folder in folders:
         assert [[row["buy_at_most"] for row in line["slices"]] for line in bundles(folder)] == [[30]]
         assert not (folder / "plan.tsv").exists()
+        assert list(folder.parent.iterdir()) == [folder]
 
 
 def test_window_bundles_hold_nested_predicates(job, tmp_path):
@@ -99,7 +100,7 @@ def test_a_file_in_another_layout_stops_the_job(job, tmp_path, capsys, arguments
 
 def test_the_validator_accepts_a_basic_plan_until_the_year_is_over(job, tmp_path, capsys):
     give_slices(tmp_path, SLICES, "w19")
-    assert job("plan-basic", "--format", "tsv") == 0
+    assert job("plan-basic") == 0
     plan = tmp_path / "out/plan/plan.tsv"
     assert job("validate", "--plan", plan) == 0
     assert set(results(tmp_path / "out/checks.tsv").values()) == {"Passed"}

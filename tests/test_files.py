@@ -9,7 +9,7 @@ import pytest
 from slotwright.errors import InputError
 from slotwright.sources.lines import read_lines
 from slotwright.sources.plan_files import read_plan
-from slotwright.sources.slice_files import parse_lines, read_slice_lines
+from slotwright.sources.slice_files import parse_lines, read_slice_lines, read_slices
 from tests.helpers import changed_settings
 
 
@@ -28,8 +28,8 @@ def test_each_file_is_read_by_its_own_header(spark, tmp_path):
     (tmp_path / "b").write_text("CAMPAIGN_ID\tzone_id\tbanner_id\n3\t1\t2\n\n3\t1\n3\t\t2\n")
     parsed = parse_lines(read_slice_lines(spark, str(tmp_path), "header")).orderBy("file_name", "line_no").collect()
     assert [line.outcome for line in parsed] == "skipped good number skipped good skipped width id".split()
-    good = [(line.zone_id, line.campaign_id, line.kpi_forecast) for line in parsed if line.outcome == "good"]
-    assert good == [(1, 3, 0.5), (1, 3, None)]
+    slices = read_slices(spark, str(tmp_path), "header").orderBy("file_name")
+    assert slices.select("zone_id", "campaign_id", "kpi_forecast").collect() == [(1, 3, 0.5), (1, 3, None)]
 
 
 def test_a_plan_is_read_by_column_name(spark, tmp_path):
