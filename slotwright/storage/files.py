@@ -40,11 +40,15 @@ def rename(spark: SparkSession, source: str, destination: str) -> None:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small text file that must not exist yet."""
+    write_bytes(spark, path, text.encode())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file that must not exist yet."""
     system, target = resolve(spark, path)
     stream = system.create(target, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
 
