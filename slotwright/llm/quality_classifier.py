@@ -23,8 +23,9 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from slotwright.llm.arrays import flat_bytes, split_words, sums, text_runs
-from slotwright.llm.tasks import RUN_BYTES, map_texts, ship_package, with_fields
+from slotwright.llm.tasks import RUN_BYTES, map_texts, with_fields
 from slotwright.llm.training import MAX_TRAINING_ROWS, labelled_sample
+from slotwright.scale.shipping import ship_package
 
 SHARD_ROWS = 2_000
 SHARD_BYTES = 16 << 20

@@ -2,12 +2,7 @@
 
 from __future__ import annotations
 
-import io
-import threading
-import zipfile
 from collections.abc import Callable, Iterator
-from contextvars import Context
-from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,15 +11,11 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from slotwright.llm.arrays import text_runs
-from slotwright.storage import files
-from slotwright.storage.scratch import scratch_path
+from slotwright.scale.shipping import ship_package
 
 # Texts are worked on in runs of about this many bytes, which bounds a task's temporary arrays.
 RUN_BYTES = 1 << 20
 
-_shipped_to: set[str] = set()
-_shipping = threading.Lock()
-
 
 def text_or_empty(column: str = "text") -> Column:
     """The column with null as the empty text, and with U+FFFD for bytes that aren't UTF-8."""
@@ -62,26 +53,3 @@ def map_texts(
 def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     """Add the struct's fields as columns; they replace columns of the same names."""
     return rows.withColumns({name: struct[name] for name in rows.select(struct).schema[0].dataType.names})
-
-
-def ship_package(spark: SparkSession) -> None:
-    """Make the library importable on the executors, once per application."""
-    context = spark.sparkContext
-    with _shipping:
-        if context.applicationId in _shipped_to:
-            return
-        package = Path(__file__).resolve().parents[1]
-        content = io.BytesIO()
-        with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
-            for source in package.rglob("*.py"):
-                archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-        # Executors that join later fetch it too, so it must lie outside any scratch scope.
-        path = Context().run(scratch_path, spark, "code") + ".zip"
-        system, target = files.resolve(spark, path)
-        stream = system.create(target, False)
-        try:
-            stream.write(content.getvalue())
-        finally:
-            stream.close()
-        context.addPyFile(system.makeQualified(target).toUri().toString())
-        _shipped_to.add(context.applicationId)

@@ -103,7 +103,7 @@ def _candidates(sample: DataFrame, max_terms: int) -> dict[str, float]:
     size = F.octet_length("text")
     share = sample.agg(F.try_divide(F.sum(size * F.col("label")), F.sum(size))).first()[0]
     if not share or share == 1:
-        return []
+        return {}
     word, toxic, clean = F.col("word"), F.col("toxic"), F.col("clean")
     totals = F.sum(toxic).alias("toxic"), F.sum(clean).alias("clean")
     stems = [F.when(F.length(word) >= length, F.concat(word.substr(1, length), F.lit("*"))) for length in STEM_LENGTHS]

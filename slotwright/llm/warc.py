@@ -141,15 +141,17 @@ def list_pages(records: DataFrame) -> DataFrame:
     """One row per distinct response or revisit, with the size and digest of the full payload.
 
     A revisit takes both from the response that it names, whose ``page_id`` is its ``refers_to``. If that
-    response is absent, its status is ``missing_response``.
+    response is absent, its status is ``missing_response``. A record that lacks its first segment is listed
+    as a ``continuation``.
     """
-    pages = records.where(F.col("record_type").isin("response", "revisit"))
+    is_revisit = F.col("record_type") == "revisit"
+    pages = records.where(F.col("record_type").isin("response", "revisit", "continuation"))
     sized = pages.withColumn("payload_bytes", F.length("payload").cast("long")).drop("payload")
     stored = materialize(sized.distinct())
-    responses = stored.where(F.col("record_type") == "response")
+    responses = stored.where(~is_revisit)
     inherited = ["payload_bytes", "payload_digest", "status"]
     originals = responses.select("record_id", "page_id", *inherited).toDF("refers_to_id", "refers_to", *inherited)
-    revisits = attach(stored.where(F.col("record_type") == "revisit").drop(*inherited), originals, ["refers_to_id"])
+    revisits = attach(stored.where(is_revisit).drop(*inherited), originals, ["refers_to_id"])
     return responses.unionByName(revisits.fillna({"status": "missing_response"}), allowMissingColumns=True)
 
 
