@@ -31,8 +31,8 @@ def part_count(size: Column, limit: int) -> Column:
 
 
 def hashed_part(size: Column, draw: Column, limit: int) -> Column:
-    """A row's part within its group, chosen by the row's hash ``draw``."""
-    return F.pmod(draw, part_count(size, limit))
+    """A row's part within its group, such that the parts follow each other in order of the hash ``draw``."""
+    return F.floor((draw / 2.0**64 + 0.5) * part_count(size, limit))
 
 
 def ranked_part(size: Column, rank: Column, limit: int) -> Column:
@@ -54,7 +54,7 @@ class Groups:
 
     @classmethod
     def ranked(cls, rows: DataFrame, rank: str, *groupings: tuple[Sequence[str], str]) -> list[Groups]:
-        """Like ``hashed``, but the parts follow each other in the order of the ``rank`` column."""
+        """Like ``hashed``, but split by the consecutive numbers in the ``rank`` column."""
         return cls._checked(rows, groupings, ranked_part, rank)
 
     @classmethod

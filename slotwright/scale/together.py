@@ -9,9 +9,11 @@ from contextvars import copy_context
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+MAX_AT_ONCE = 8
+
 
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
-    """Run the actions at once, under the caller's job group, and return their results in order."""
-    with ThreadPoolExecutor(max(1, len(actions))) as pool:
+    """Run several actions at a time, under the caller's job group, and return their results in order."""
+    with ThreadPoolExecutor(MAX_AT_ONCE) as pool:
         futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]

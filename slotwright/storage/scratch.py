@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import tempfile
 import threading
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
@@ -56,9 +56,15 @@ class IterationState:
 
     def advance(self, rows: DataFrame) -> DataFrame:
         """Store the next state. The frame returned by the previous call can no longer be read."""
+        return self.apply(rows, lambda same: same)
+
+    def apply(self, rows: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Advance to ``step(rows)``, and remove any scratch tables that the step made on the way."""
         spark = rows.sparkSession
-        superseded, self._own_path = self._own_path, scratch_path(spark, "state")
-        stored = _write_and_read(rows, self._own_path)
+        path = scratch_path(spark, "state")
+        with scratch_scope(spark):
+            stored = _write_and_read(step(rows), path)
+        superseded, self._own_path = self._own_path, path
         if superseded:
             system, target = files.resolve(spark, superseded)
             system.delete(target, True)

@@ -59,8 +59,27 @@ def test_crowded_cells_and_campaigns_still_reach_the_exact_maximum(spark, tiny_g
     rows = rows_of(market.allocation())
     assert_feasible(rows, KEYS.cell)
     assert total(rows) == market.total == best_flow(rows, KEYS.cell)[0]
-    for side in ("cell", "campaign"):
-        assert max(row[f"{side}_part"] for row in rows_of(market.links)) >= 3
+    assert market.groups.cells.is_split and market.groups.campaigns.is_split
+
+
+@pytest.mark.parametrize("min_share", [0.95, 1])
+def test_a_plan_does_not_depend_on_which_groups_count_as_crowded(spark, min_share):
+    def plan(limit: int) -> set:
+        with changed_settings(spark, {"spark.slotwright.maxGroupRows": str(limit)}):
+            rows = rows_of(clear_market(model(spark, lopsided_slices(6)), min_share).allocation())
+        return {pick(row, [*KEYS.variable, "buy_at_most"]) for row in rows}
+
+    assert plan(5) == plan(1000)
+
+
+def test_campaigns_that_can_get_no_more_leave_the_auction(spark, caplog):
+    """Thirty campaigns fight over one cell while a chain elsewhere takes many bids."""
+    chain = [(1, place, campaign, 0, 5, 5, None) for campaign in range(25) for place in (campaign, campaign + 1)]
+    fight = [(2, 0, campaign, 0, 40, 9, None) for campaign in range(100, 130)]
+    with caplog.at_level("INFO", "slotwright.allocation.market"):
+        market = clear_market(model(spark, [*chain, (1, 0, 25, 0, 5, 5, None), *fight]))
+    assert total(rows_of(market.allocation())) == market.total == 170
+    assert [record.args[1] for record in (caplog.records[0], caplog.records[-1])] == [81, 51]
 
 
 def test_an_early_stop_keeps_its_promise_with_crowded_groups(spark, tiny_groups):
