@@ -14,13 +14,20 @@ from slotwright.operators.supply import real_inventory
 from slotwright.operators.variables import campaign_seats
 from slotwright.scale.components import connected_components
 from slotwright.scale.groups import Groups
-from slotwright.scale.joins import attach, join_in_blocks
+from slotwright.scale.joins import attach, join_many
 from slotwright.scale.ordering import with_rank
 from slotwright.storage.scratch import materialize
 
-# Inventories of up to 2**12 cells are compared exactly, larger ones to about a hundredth.
+# Inventories of up to 2**12 cells are compared exactly, larger ones to about a hundredth. The cut-off lies
+# this far below the threshold, so that the error loses no pair.
 SKETCH_BITS = 12
 SKETCH_MARGIN = 0.04
+# A cell is quiet up to this many campaigns.
+QUIET_CELL = 32
+# MinHash values come in sets. Each band takes four values of a set, at these distances from each start. Two
+# campaigns with an overlap of 0.3 share a band more than 99 times in 100, and with 0.05 about once in 100.
+HASH_SETS, SET_SIZE = 16, 32
+BANDS = [(0, 1, 3, 7), (0, 5, 13, 22)]
 
 
 def supply_outlook(prepared: DataFrame) -> DataFrame:
@@ -69,11 +76,12 @@ def subproblems(prepared: DataFrame) -> DataFrame:
 
 
 def similar_inventories(slices: DataFrame, threshold: float = 0.3) -> DataFrame:
-    """The pairs of campaigns whose sets of cells have a Jaccard overlap of about ``threshold`` or more.
+    """The pairs of campaigns whose sets of cells have a Jaccard overlap of ``threshold``, and some just below.
 
     Candidates come from prefix filtering (Xiao, Wang, Lin and Yu, WWW 2008): a pair can share no more
-    cells than either has from its quietest shared cell on toward the crowded ones, so a campaign's most
-    crowded cells never need to be joined. Fixed-size sketches then measure each candidate's overlap.
+    cells than either has from its quietest shared cell on toward the crowded ones. Only quiet cells are
+    joined. Campaigns that could overlap enough in crowded cells alone meet by banded MinHash instead.
+    Fixed-size sketches then measure each candidate's overlap.
     """
     inventory = materialize(
         real_inventory(slices).select("campaign_id", F.xxhash64(*HOURLY_CELL).alias("cell_node")).distinct()
@@ -86,10 +94,9 @@ def similar_inventories(slices: DataFrame, threshold: float = 0.3) -> DataFrame:
     candidates = attach(_candidates(inventory, sketches.drop("sketch"), threshold), sketches, CAMPAIGN)
     pairs = attach(candidates, sketches.toDF("rival_id", "rival_size", "rival"), ["rival_id"])
     common = F.least(F.theta_sketch_estimate(F.theta_intersection("sketch", "rival")), "size", "rival_size")
-    is_estimate = F.greatest("size", "rival_size") > 2**SKETCH_BITS
     return (
         pairs.withColumn("overlap_share", common / (F.col("size") + F.col("rival_size") - common))
-        .where(F.col("overlap_share") >= threshold - F.when(is_estimate, SKETCH_MARGIN).otherwise(1e-9))
+        .where(F.col("overlap_share") >= threshold - SKETCH_MARGIN)
         .select("campaign_id", "rival_id", "overlap_share")
     )
 
@@ -97,22 +104,46 @@ def similar_inventories(slices: DataFrame, threshold: float = 0.3) -> DataFrame:
 def _candidates(inventory: DataFrame, sizes: DataFrame, threshold: float) -> DataFrame:
     """The pairs that meet in a cell from which both still ``reach`` enough cells to overlap that much."""
     shared = with_crowds(inventory, ["cell_node"]).where(F.col("crowd") > 1)
-    seats = attach(along_crowds(shared, before=F.lit(1)), sizes, CAMPAIGN).select(
-        "cell_node", "crowd", F.struct("size", "campaign_id", (F.col("before") + 1).alias("reach")).alias("side")
-    )
+    side = F.struct("size", "campaign_id", (F.col("before") + 1).alias("reach")).alias("side")
     # An overlap of t takes this share of the two sizes added up, and a partner at least t times as large.
     needed = threshold / (1 + threshold) * (1 - 1e-9)
-    size, reach = F.col("side.size"), F.col("side.reach")
-    smaller = seats.where(reach >= needed * 2 * size).withColumnRenamed("side", "small")
-    larger = seats.where(reach >= needed * (1 + threshold) * size).withColumnRenamed("side", "large")
-    ids = F.col("small.campaign_id"), F.col("large.campaign_id")
-    return (
-        join_in_blocks(larger, smaller, ["cell_node"], "crowd", by="large.campaign_id")
+    size, reach, is_quiet = F.col("side.size"), F.col("side.reach"), F.col("crowd") <= QUIET_CELL
+    seats = materialize(
+        attach(along_crowds(shared, before=F.lit(1)), sizes, CAMPAIGN)
+        .select("cell_node", "crowd", side)
+        .where(reach >= needed * (1 + threshold) * size)
+    )
+    quiet = seats.where(is_quiet).drop("crowd")
+    in_quiet_cells = (
+        quiet.where(reach >= needed * 2 * size)
+        .withColumnRenamed("side", "small")
+        .join(quiet.withColumnRenamed("side", "large"), "cell_node")
         .where(F.col("small") < F.col("large"))
         .where(F.least("small.reach", "large.reach") >= needed * (F.col("small.size") + F.col("large.size")))
-        .select(F.least(*ids).alias("campaign_id"), F.greatest(*ids).alias("rival_id"))
-        .distinct()
+        .select("small.campaign_id", "large.campaign_id")
+    )
+    in_crowds = attach(inventory, seats.where(~is_quiet).select("side.campaign_id").distinct(), CAMPAIGN, "left_semi")
+    pairs = in_quiet_cells.union(sharing_a_band(in_crowds)).toDF("one", "other")
+    return pairs.selectExpr("least(one, other) AS campaign_id", "greatest(one, other) AS rival_id").distinct()
+
+
+def sharing_a_band(inventory: DataFrame) -> DataFrame:
+    """The pairs of campaigns that agree in all MinHash values of some band, once for each such band."""
+    lowest = [F.expr(f"min(xxhash64(seed, {place})) AS lowest_{place}") for place in range(SET_SIZE)]
+    bands = [
+        f"xxhash64({', '.join(f'lowest_{(start + distance) % SET_SIZE}' for distance in band)})"
+        for band in BANDS
+        for start in range(SET_SIZE)
+    ]
+    buckets = materialize(
+        inventory.selectExpr("*", f"explode(sequence(1, {HASH_SETS})) AS hash_set")
+        .withColumn("seed", F.xxhash64("cell_node", "hash_set"))
+        .groupBy("campaign_id", "hash_set")
+        .agg(*lowest)
+        .selectExpr("campaign_id", f"explode(array({', '.join(bands)})) AS bucket")
     )
+    met = join_many(buckets, buckets.toDF("rival_id", "bucket"), ["bucket"], by="campaign_id")
+    return met.where("campaign_id < rival_id").select("campaign_id", "rival_id")
 
 
 def with_crowds(seats: DataFrame, cell: Sequence[str]) -> DataFrame:

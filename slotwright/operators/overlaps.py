@@ -1,63 +1,60 @@
-"""Counting the window cells of a zone that could sell the same traffic, without comparing cells in pairs.
+"""Counting the window cells of a zone that could sell the same traffic, mostly without comparing them in pairs.
 
-A rule is *open* if it allows all but a few values, and *closed* if it allows only those it lists. Two
-rules nearly always agree by their kinds alone: an open rule meets every rule, and closed rules don't
-meet. The exceptions all involve a shared item: closed rules that share one do meet, and an open rule
-misses a closed one whose items it all excludes.
+A rule is *open* if it allows all but a few values, and *closed* if it allows only those it lists. Two rules
+*usually* meet if one is open, or if they are the same. So each cell is counted under its rules and their
+kinds, and finds its usual partners by adding up a few of these counts.
 
-So each cell is counted under two labels per feature, its rule and its rule's kind. A cell then finds its
-partners by adding the counts of the kinds it meets and correcting them by its few exceptions.
+The exceptions all involve a shared item: different closed rules that share one do meet, and an open rule
+misses a closed one whose items it all excludes. Each pair of cells is corrected once, at its first feature
+with an exception: the features before it are matched by their counts, and those after it compared directly.
+Exceptions are never multiplied with each other, so no step is worse than quadratic.
+
+Items that only one rule of the zone lists cannot cause an exception. They are dropped first, and cells that
+then look alike are taken together.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slotwright.functions.keys import ANY_VALUE, WINDOW_CELL, ZONE_WINDOW
 from slotwright.functions.numbers import int_div, sum_or_zero
 from slotwright.functions.targeting import is_negated, rule_items
-from slotwright.scale.joins import attach, join_in_blocks
+from slotwright.scale.joins import attach, join_many
 from slotwright.storage.scratch import materialize
 
-# Countries are few, so their lists share items most often; they are matched last, when least is left.
+# Countries are few, so their lists share items most often; they come last, when nothing is left to compare.
 FEATURES = ("dma", "region", "country")
-LABELS = tuple(f"{feature}_label" for feature in FEATURES)
 OPEN, CLOSED = 0, 1
+RULE = ["zone_id", "feature", "id"]
 
 
 def overlapping_cells(prepared: DataFrame) -> DataFrame:
     """Per real zone: its ``cells``, their ``overlapping_pairs``, and the cells in at least one pair."""
-    cells = materialize(
-        prepared.where(F.col("zone_id") > 0)
-        .select(*WINDOW_CELL)
-        .distinct()
-        .withColumns({feature: _described(F.col(feature)) for feature in FEATURES})
+    cells = materialize(_alike_cells(prepared.where(F.col("zone_id") > 0).select(*WINDOW_CELL).distinct()))
+    counted_as = _per_feature(cells, closed=lambda rule: F.array(F.lit(CLOSED), rule["id"]), opened=[OPEN])
+    counts = materialize(
+        counted_as.groupBy(*RULE, "labels", "rest", "first_hour", "last_hour")
+        .agg(F.sum("copies"))
+        .toDF(*RULE, "labels", "other_rest", "other_first", "other_last", "count")
     )
-    terms = materialize(_signed_labels(cells))
-    counts = materialize(_counts_by_label(cells))
-
-    # Cells whose rules differ only in spelling have the same partners.
-    probes = cells.groupBy(*ZONE_WINDOW, *[F.col(f"{name}.id").alias(name) for name in FEATURES]).agg(
-        F.count("*").alias("copies"), F.lit(1).alias("sign")
-    )
-    for feature in FEATURES[:-1]:
-        probes = _expand(probes, terms, feature)
-    asked = ["zone_id", *LABELS[:-1], FEATURES[-1]]
-    questions = probes.select(*asked, F.lit(1).alias("sign")).distinct()
-    questions = questions.join(counts.select(*asked[:-1]).distinct(), asked[:-1])
-    answers = (
-        _expand(questions, terms, FEATURES[-1])
-        .join(counts, ["zone_id", *LABELS])
-        .groupBy(*asked, "other_first", "other_last")
-        .agg(F.sum(F.col("sign") * F.col("count")).alias("count"))
+    probes = _per_feature(cells, closed=lambda rule: F.array(F.lit(OPEN), rule["id"]), opened=[OPEN, CLOSED])
+    corrections = join_many(probes, materialize(_exceptions(cells)), RULE, by="cell_no")
+    probes = materialize(
+        probes.where(F.col("feature") == len(FEATURES))
+        .withColumn("sign", F.lit(1))
+        .unionByName(corrections.withColumn("id", F.col("other_id")).drop("other_id"))
     )
 
     copies, partners = F.col("copies"), F.col("partners")
     return (
-        probes.join(answers, asked)
+        join_many(probes, counts, [*RULE, "labels"], by="cell_no")
         .where("other_first <= last_hour AND first_hour <= other_last")
-        .groupBy(*ZONE_WINDOW, *FEATURES, "copies")
+        .where(F.forall(F.zip_with("rest", "other_rest", _meet), lambda met: met))
+        .groupBy("zone_id", "cell_no", "copies")
         .agg((F.sum(F.col("sign") * F.col("count")) - 1).alias("partners"))
         .groupBy("zone_id")
         .agg(
@@ -68,49 +65,83 @@ def overlapping_cells(prepared: DataFrame) -> DataFrame:
     )
 
 
-def _described(rule: Column) -> Column:
-    """A rule's ``kind``, its set of ``items``, and an ``id`` that all spellings of it share."""
-    allows_any = rule == ANY_VALUE
-    kind = F.when(allows_any | is_negated(rule), OPEN).otherwise(CLOSED).cast("long")
-    items = F.when(~allows_any, F.sort_array(F.array_distinct(rule_items(rule))))
-    return F.struct(F.xxhash64(kind, items).alias("id"), kind.alias("kind"), items.alias("items"))
-
-
-def _counts_by_label(cells: DataFrame) -> DataFrame:
-    for feature, label in zip(FEATURES, LABELS):
-        cells = cells.withColumn(label, F.explode(F.array(f"{feature}.id", f"{feature}.kind")))
-    window = F.col("first_hour").alias("other_first"), F.col("last_hour").alias("other_last")
-    return cells.groupBy("zone_id", *LABELS, *window).count()
-
-
-def _signed_labels(cells: DataFrame) -> DataFrame:
-    """For each rule of a zone, the labels whose counts add up, with signs, to the rules it meets."""
-    place = ["zone_id", "feature"]
-    rules = cells.unpivot("zone_id", list(FEATURES), "feature", "rule").select(*place, "rule.*").distinct()
-    is_closed, other_is_closed = F.col("kind") == CLOSED, F.col("other_kind") == CLOSED
-    met_kinds = F.when(is_closed, F.lit([OPEN])).otherwise(F.lit([OPEN, CLOSED]))
-    by_kind = rules.select(*place, "id", F.explode(met_kinds).alias("label"), F.lit(1).alias("factor"))
-
-    listings = rules.select(*place, F.explode("items").alias("item"), "id", "kind", F.size("items").alias("size"))
-    item = [*place, "item"]
-    listings = attach(listings, listings.groupBy(*item).agg(F.count("*").alias("lists")), item)
-    others = listings.withColumnsRenamed({"id": "label", "kind": "other_kind", "size": "other_size"})
-    closed_size = F.when(is_closed, F.col("size")).otherwise(F.col("other_size"))
-    factor = F.when(is_closed & other_is_closed, 1).when(F.col("count") == closed_size, -1)
-    exceptions = (
-        join_in_blocks(listings, others, item, "lists", by="id")
-        .where(is_closed | other_is_closed)
-        .groupBy(*place, "id", "kind", "size", "label", "other_kind", "other_size")
+def _alike_cells(cells: DataFrame) -> DataFrame:
+    """Each zone's windows with their ``rules`` reduced to what matters, and the ``copies`` that look so.
+
+    A rule has an ``id``, ``is_closed``, its ``shared`` items, and whether it ``has_own`` ones besides.
+    """
+    text = F.col("text")
+    items = F.when(text != ANY_VALUE, F.sort_array(F.array_distinct(rule_items(text))))
+    uses = materialize(
+        cells.select("*", F.posexplode(F.array(*FEATURES)).alias("feature", "text"))
+        .withColumns({"is_closed": (text != ANY_VALUE) & ~is_negated(text), "items": items})
+        .withColumn("id", F.xxhash64("is_closed", "items"))
+    )
+    listings = uses.select(*RULE, "is_closed", F.explode_outer("items").alias("item")).distinct()
+    item, is_shared = ["zone_id", "feature", "item"], F.col("count") > 1
+    rules = (
+        attach(listings, listings.groupBy(*item).count(), item)
+        .groupBy(*RULE, "is_closed")
+        .agg(
+            F.sort_array(F.collect_list(F.when(is_shared, F.col("item")))).alias("shared"),
+            (F.col("is_closed") & (F.count_if(~is_shared) > 0)).alias("has_own"),
+        )
+    )
+    # A closed rule without shared items meets no other closed one, so it cannot stand for any.
+    is_alone = F.col("is_closed") & (F.size("shared") == 0)
+    alike = F.when(is_alone, F.col("id")).otherwise(F.xxhash64("is_closed", "shared", "has_own"))
+    rule = F.struct("feature", alike.alias("id"), "is_closed", "shared", "has_own")
+    return (
+        attach(uses.drop("is_closed"), rules, RULE)
+        .groupBy(*WINDOW_CELL)
+        .agg(F.sort_array(F.collect_list(rule)).alias("rules"))
+        .groupBy(*ZONE_WINDOW, "rules")
+        .agg(F.count("*").alias("copies"))
+        .withColumn("cell_no", F.monotonically_increasing_id())
+    )
+
+
+def _per_feature(cells: DataFrame, closed: Callable[[Column], Column], opened: list[int]) -> DataFrame:
+    """For each ``feature`` and one past the last: the ``labels`` of the rules before, its ``id``, and the ``rest``."""
+    feature = F.col("feature")
+    rows = cells.withColumn("feature", F.explode(F.sequence(F.lit(0), F.lit(len(FEATURES)))))
+    for place, name in enumerate(FEATURES):
+        rule = F.col("rules")[place]
+        labels = F.when(rule["is_closed"], closed(rule)).otherwise(F.lit(opened))
+        rows = rows.withColumn(name, F.explode_outer(F.when(place < feature, labels)))
+    return rows.select(
+        *(*ZONE_WINDOW, "cell_no", "copies", "feature"),
+        F.xxhash64(*FEATURES).alias("labels"),
+        F.coalesce(F.get("rules", feature)["id"], F.lit(0)).alias("id"),
+        F.slice("rules", feature + 2, len(FEATURES)).alias("rest"),
+    )
+
+
+def _exceptions(cells: DataFrame) -> DataFrame:
+    """The pairs of rules that meet although they usually wouldn't (``sign`` 1), or the other way round (-1)."""
+    rules = cells.select("zone_id", F.inline("rules")).distinct()
+    needed = F.when(F.col("is_closed") & ~F.col("has_own"), F.size("shared")).alias("needed")
+    listings = rules.select("zone_id", "feature", F.explode("shared").alias("item"), "id", "is_closed", needed)
+    others = listings.toDF("zone_id", "feature", "item", "other_id", "other_closed", "other_needed")
+    sign = F.expr("CASE WHEN is_closed AND other_closed THEN 1 WHEN count IN (needed, other_needed) THEN -1 END")
+    return (
+        join_many(listings, others, ["zone_id", "feature", "item"], by="id")
+        .where("id != other_id AND (is_closed OR other_closed)")
+        .groupBy(*RULE, "is_closed", "needed", "other_id", "other_closed", "other_needed")
         .count()
-        .select(*place, "id", "label", factor.alias("factor"))
-        .dropna(subset="factor")
+        .select(*RULE, "other_id", sign.alias("sign"))
+        .dropna()
     )
-    return by_kind.union(exceptions)
 
 
-def _expand(probes: DataFrame, terms: DataFrame, feature: str) -> DataFrame:
-    """Repeat each probe for every signed label of its rule for ``feature``."""
-    labels = terms.where(F.col("feature") == feature).select(
-        "zone_id", F.col("id").alias(feature), F.col("label").alias(f"{feature}_label"), "factor"
+def _meet(rule: Column, other: Column) -> Column:
+    def escapes(closed: Column, opened: Column) -> Column:
+        return closed["has_own"] | (F.size(F.array_except(closed["shared"], opened["shared"])) > 0)
+
+    share_a_value = (rule["id"] == other["id"]) | F.arrays_overlap(rule["shared"], other["shared"])
+    return (
+        F.when(rule["is_closed"] & other["is_closed"], share_a_value)
+        .when(rule["is_closed"], escapes(rule, other))
+        .when(other["is_closed"], escapes(other, rule))
+        .otherwise(True)
     )
-    return probes.join(labels, ["zone_id", feature]).withColumn("sign", F.col("sign") * F.col("factor")).drop("factor")

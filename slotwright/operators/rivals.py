@@ -1,6 +1,7 @@
 """Each campaign's strongest rivals for supply, exactly, without pairing up the campaigns of crowded cells.
 
-Campaigns are compared directly only in quiet cells. In crowded ones, the search goes in two steps:
+Cells that are open to the same campaigns are taken as one. Campaigns are compared directly only in quiet
+cells. In crowded ones, the search goes in two steps:
 
 1. Each campaign is compared with the few campaigns that reach furthest in each of its cells. Its weakest
    top rival so far sets a bar.
@@ -19,22 +20,20 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from slotwright.allocation.model import can_buy
-from slotwright.functions.keys import CAMPAIGN, HOURLY_CELL
-from slotwright.operators.competition import along_crowds, with_crowds
+from slotwright.functions.keys import CAMPAIGN
+from slotwright.operators.competition import QUIET_CELL, along_crowds
 from slotwright.operators.variables import campaign_seats
-from slotwright.scale.joins import attach, join_in_blocks
+from slotwright.scale.joins import attach, join_in_blocks, join_many
 from slotwright.storage.scratch import materialize
 
-# A cell is quiet up to this many campaigns.
-QUIET_CELL = 32
 PAIR = ["campaign_id", "rival_id"]
 SHARED = ["shared_cells", "shared_supply"]
 
 
 def strongest_rivals(prepared: DataFrame, top: int = 5, quiet_cell: int = QUIET_CELL) -> DataFrame:
     """Each campaign's ``top`` rivals by the supply of the cells they share; the smaller id wins a tie."""
-    seats = with_crowds(campaign_seats(prepared).where(F.col("upper_bound") > 0), HOURLY_CELL)
-    seats = materialize(seats.where(can_buy()).select("cell_node", "cell_cap", "campaign_id", "crowd"))
+    seats = materialize(campaign_seats(prepared).where(can_buy()).select("cell_node", "cell_cap", "campaign_id"))
+    seats = materialize(_pooled(seats))
     quiet, crowded = seats.where(F.col("crowd") <= quiet_cell), seats.where(F.col("crowd") > quiet_cell)
     pairs = _shared(quiet.join(_as_rivals(quiet), "cell_node"))
     if not crowded.isEmpty():
@@ -42,6 +41,18 @@ def strongest_rivals(prepared: DataFrame, top: int = 5, quiet_cell: int = QUIET_
     return _strongest(pairs, top).selectExpr("campaign_id", "bigint(place) AS rival_rank", "rival_id", *SHARED)
 
 
+def _pooled(seats: DataFrame) -> DataFrame:
+    """The seats of one cell for each set of campaigns, with the number and the supply of all such cells."""
+    fingerprint = [F.bit_xor(F.xxhash64(F.lit(half), "campaign_id")).alias(half) for half in ("high", "low")]
+    pools = (
+        seats.groupBy("cell_node", "cell_cap")
+        .agg(*fingerprint, F.count("*").alias("crowd"))
+        .groupBy("high", "low", "crowd")
+        .agg(F.min("cell_node").alias("cell_node"), F.sum("cell_cap").alias("cell_cap"), F.count("*").alias("cells"))
+    )
+    return attach(seats.drop("cell_cap"), pools.drop("high", "low"), ["cell_node"], "inner")
+
+
 def _with_crowded_cells(quiet_pairs: DataFrame, crowded: DataFrame, top: int) -> DataFrame:
     """The full figures of a set of pairs that holds everyone's top rivals."""
     route = F.xxhash64("cell_node").cast("decimal(20,0)")
@@ -85,8 +96,9 @@ def _look_up(pairs: DataFrame, seats: DataFrame) -> DataFrame:
     sized = attach(pairs.where("campaign_id != rival_id"), sizes, CAMPAIGN)
     sized = attach(sized, sizes.toDF("rival_id", "other"), ["rival_id"])
     sides = F.sort_array(F.array(F.array("count", "campaign_id"), F.array("other", "rival_id")))
-    walks = sized.select(sides[0][1], sides[1][1]).toDF(*PAIR).distinct()
-    found = _shared(walks.join(seats, "campaign_id").join(_as_rivals(seats), ["cell_node", "rival_id"]))
+    walks = materialize(sized.select(sides[0][1], sides[1][1]).toDF(*PAIR).distinct())
+    steps = join_many(walks, seats, CAMPAIGN, by="rival_id")
+    found = _shared(attach(steps, _as_rivals(seats), ["cell_node", "rival_id"], "left_semi"))
     both_ways = "stack(2, campaign_id, rival_id, rival_id, campaign_id) AS (campaign_id, rival_id)"
     return found.selectExpr(both_ways, *SHARED)
 
@@ -109,5 +121,5 @@ def _shared(meetings: DataFrame) -> DataFrame:
     return (
         meetings.where("campaign_id != rival_id")
         .groupBy(*PAIR)
-        .agg(F.count("*").alias("shared_cells"), F.sum("cell_cap").alias("shared_supply"))
+        .agg(F.sum("cells").alias("shared_cells"), F.sum("cell_cap").alias("shared_supply"))
     )

@@ -38,3 +38,10 @@ def join_in_blocks(left: DataFrame, right: DataFrame, keys: Sequence[str], size:
     dealt = left.withColumn("_block", F.pmod(F.xxhash64(by), blocks))
     repeated = right.withColumn("_block", F.explode(F.sequence(F.lit(0), blocks - 1))).drop(size)
     return dealt.repartition(tasks, *place).join(repeated.repartition(tasks, *place), place).drop("_block")
+
+
+def join_many(left: DataFrame, right: DataFrame, keys: Sequence[str], by: Column | str) -> DataFrame:
+    """``join_in_blocks`` for sides that don't know their keys' sizes. ``left`` is read twice."""
+    sizes = left.groupBy(*keys).agg(F.count("*").alias("_size"))
+    sized = [attach(side, sizes, keys, "inner") for side in (left, right)]
+    return join_in_blocks(*sized, keys, "_size", by).drop("_size")

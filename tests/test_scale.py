@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from slotwright.operators import competition, hourly
+from slotwright.operators.overlaps import overlapping_cells
 from slotwright.operators.rivals import strongest_rivals
 from slotwright.scale.components import connected_components
 from slotwright.scale.groups import Groups
@@ -127,6 +128,33 @@ def test_similar_inventories_beside_a_cell_too_crowded_to_pair_up(spark):
     assert sorted(pairs) == [(campaign, campaign + 1, 1.0) for campaign in range(0, 40_000, 2)]
 
 
+def test_a_crowded_zone_gives_few_candidates_and_keeps_its_similar_pairs(spark):
+    rng = random.Random(4)
+    booked = [rng.sample(range(300), 30) for _ in range(900)]
+    booked += [cells[:14] + rng.sample(sorted(set(range(300)) - set(cells)), 16) for cells in booked[:100]]
+    inventory = literal_rows(spark, enumerate(booked), "campaign_id bigint, cells array<bigint>").repartition(8)
+    inventory = inventory.selectExpr("campaign_id", "explode(cells) AS cell_node")
+    assert competition.sharing_a_band(inventory).distinct().count() < 0.04 * 1000 * 999 / 2
+    slices = inventory.selectExpr("*", "1 AS zone_id", "9 AS hour", "'' AS country", "string(cell_node) AS region")
+    found = {(row.campaign_id, row.rival_id) for row in competition.similar_inventories(slices).collect()}
+    assert len(found & {(campaign, campaign + 900) for campaign in range(100)}) >= 97
+
+
+def window_cells(spark, size: int, dma: str, region: str):
+    rules = f"{dma} AS dma", f"{region} AS region", "'-1' AS country"
+    return spark.range(size).selectExpr("1L AS zone_id", "9 AS first_hour", "11 AS last_hour", *rules)
+
+
+def test_lists_that_share_one_item_are_not_paired_up(spark):
+    cells = window_cells(spark, 5000, "concat('501,d', id)", "concat('north,r', id)")
+    assert overlapping_cells(cells).collect() == [(1, 5000, 12_497_500, 5000)]
+
+
+def test_exceptions_on_two_features_are_not_multiplied(spark):
+    cells = window_cells(spark, 700, "concat('501,d', id, ',d', id + 1)", "concat('north,r', id, ',r', id + 1)")
+    assert overlapping_cells(cells).collect() == [(1, 700, 244_650, 700)]
+
+
 def test_large_inventories_are_compared_by_sketch(spark):
     spans = literal_rows(spark, [(1, 1), (2, 15_001), (3, 39_001)], "campaign_id bigint, start bigint")
     zones = "explode(sequence(start, start + 29999)) AS zone_id"
