@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-from bisect import bisect_left
-from itertools import pairwise
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,7 +9,10 @@ from slotwright.functions.clock import epoch_hour, from_epoch_hour, utc_hour
 from slotwright.functions.keys import HOURLY_CELL, UNLIMITED
 from slotwright.functions.numbers import at_least_zero, or_zero, sum_or_zero
 from slotwright.operators.supply import hourly_counts, zone_hour_forecasts
-from slotwright.operators.timeline import time_table, timeline
+from slotwright.operators.timeline import steps, timeline
+from slotwright.scale.joins import attach
+from slotwright.scale.ordering import with_position
+from slotwright.storage.scratch import materialize
 
 PLAN_KEY = (*HOURLY_CELL, "banner_id")
 
@@ -39,8 +39,7 @@ def plan_totals(archive: DataFrame) -> DataFrame:
 
 def changes(archive: DataFrame) -> DataFrame:
     """The keys that each plan ``added``, ``removed`` or ``changed`` against the plan before it."""
-    steps = pairwise(timeline(archive, "published_at"))
-    pairs = time_table(archive.sparkSession, steps, "earlier", "later")
+    pairs = materialize(steps(timeline(archive, "published_at")).drop("position"))
     old, new = F.col("before"), F.col("after")
     return (
         _before_and_after(archive, "published_at", pairs, PLAN_KEY, or_zero("buy_at_most"))
@@ -58,17 +57,10 @@ def changes(archive: DataFrame) -> DataFrame:
 
 def deliveries(runs: DataFrame, archive: DataFrame) -> DataFrame:
     """What each banner delivered between two runs, next to what the plan then in force allowed for that hour."""
-    published = list(timeline(archive, "published_at"))
-
-    def last_plan(start: int, end: int) -> int | None:
-        before_end = bisect_left(published, end)
-        return published[before_end - 1] if before_end > bisect_left(published, start) else None
-
-    steps = [(start, end, last_plan(start, end)) for start, end in pairwise(timeline(runs, "run_ts"))]
-    pairs = time_table(runs.sparkSession, steps, "earlier", "later", "published_at")
+    pairs = materialize(_with_last_plans(timeline(runs, "run_ts"), timeline(archive, "published_at")))
     amount = F.col("buy_at_most")
     allowed = (
-        archive.join(pairs, "published_at")
+        attach(archive, pairs, ["published_at"], "inner")
         .where((F.col("hour") == utc_hour("earlier")) | (amount == UNLIMITED))
         .select("earlier", "banner_id", "slice_id", "buy_at_most")
         .distinct()
@@ -113,11 +105,26 @@ def forecast_errors(runs: DataFrame, feed: DataFrame) -> DataFrame:
     )
 
 
+def _with_last_plans(runs: DataFrame, plans: DataFrame) -> DataFrame:
+    """The steps of the runs' timeline, each with the last plan ``published_at`` from its start on and before its end.
+
+    Among the times of both, a plan moves up by the number of runs before it.
+    """
+    times = runs.select("time").unionByName(plans, allowMissingColumns=True)
+    last_plans = (
+        with_position(times, ["time", "position"], "place")
+        .dropna()
+        .groupBy((F.col("place") - F.col("position") - 1).alias("position"))
+        .agg(F.max("time").alias("published_at"))
+    )
+    return steps(runs).join(last_plans, "position", "left").drop("position")
+
+
 def _before_and_after(rows: DataFrame, time: str, pairs: DataFrame, key, value: Column) -> DataFrame:
     """For each pair of times and each key, the largest value at the ``earlier`` and at the ``later`` one."""
-    ends = F.broadcast(pairs.withColumn(time, F.explode(F.array("earlier", "later"))))
+    ends = pairs.withColumn(time, F.explode(F.array("earlier", "later")))
     return (
-        rows.join(ends, time)
+        attach(rows, ends, [time], "inner")
         .groupBy(*pairs.columns, *key)
         .agg(
             F.max(F.when(F.col(time) == F.col("earlier"), value)).alias("before"),

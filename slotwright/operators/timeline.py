@@ -1,36 +1,39 @@
-"""The times at which runs were made or plans published, as microseconds since the epoch.
-
-There are about 24 a day however large the tables grow, so jobs may hold them as a list.
-"""
+"""The times at which runs were made or plans published. In Python they are microseconds since the epoch."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slotwright.errors import InputError
+from slotwright.scale.ordering import with_position
 from slotwright.settings import utc_time
-from slotwright.sources.literals import literal_rows
+from slotwright.storage.scratch import materialize
 
-# More than a decade of hourly runs.
-MAX_TIMES = 100_000
+# How many times a job fetches at once.
+PAGE_TIMES = 1_000
 MICROS = 1_000_000
 
 
-def timeline(rows: DataFrame, column: str, *figures: Column) -> dict[int, list]:
-    """The distinct times in ``column``, in order, each with the given aggregates of its rows."""
-    summary = rows.groupBy(F.unix_micros(column)).agg(F.count("*"), *figures).take(MAX_TIMES + 1)
-    if len(summary) > MAX_TIMES:
-        raise InputError(f"{column} has more than {MAX_TIMES} values, too many to name hourly runs or plans")
-    return {row[0]: list(row[1:]) for row in sorted(summary)}
+def timeline(rows: DataFrame, column: str) -> DataFrame:
+    """Each distinct ``time`` in the column, with its ``position`` from 0."""
+    return with_position(rows.select(F.col(column).alias("time")).distinct(), ["time"], "position")
+
+
+def steps(times: DataFrame) -> DataFrame:
+    """Each time of a timeline but the last as ``earlier``, with its ``position`` and the ``later`` one."""
+    following = times.selectExpr("time AS later", "position - 1 AS position")
+    return times.withColumnRenamed("time", "earlier").join(following, "position")
 
 
-def time_table(spark: SparkSession, rows: Iterable[Sequence[int | None]], *columns: str) -> DataFrame:
-    """Rows of times from a timeline as timestamp columns; bounded by ``MAX_TIMES``, so it is broadcast."""
-    table = literal_rows(spark, rows, ", ".join(f"{name} bigint" for name in columns))
-    return F.broadcast(table.select(*[F.timestamp_micros(name).alias(name) for name in columns]))
+def pages(rows: DataFrame, column: str, *figures: Column) -> Iterator[dict[int, list]]:
+    """The distinct times in order, a page at a time, each with its number of rows and their given aggregates."""
+    named = [figure.alias(f"figure_{number}") for number, figure in enumerate([F.count("*"), *figures])]
+    summary = rest = materialize(rows.groupBy(F.unix_micros(column).alias("time")).agg(*named))
+    while page := rest.orderBy("time").take(PAGE_TIMES):
+        yield {row.time: list(row[1:]) for row in page}
+        rest = summary.where(F.col("time") > page[-1].time)
 
 
 def at_times(rows: DataFrame, column: str, times: Iterable[int]) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from slotwright.functions.clock import utc_date
 from slotwright.functions.keys import ANY_HOUR
 from slotwright.operators.assembly import is_bought, with_written_rules
-from slotwright.operators.timeline import MICROS, at_times, time_name, timeline
+from slotwright.operators.timeline import MICROS, at_times, pages, time_name
 from slotwright.plans.common import CURRENT
 from slotwright.scale.joins import attach
 from slotwright.scale.ordering import with_position
@@ -21,7 +22,7 @@ from slotwright.sources.literals import literal_rows
 from slotwright.sources.plan_files import write_delimited
 from slotwright.sources.schemas import TABLES
 from slotwright.storage import files
-from slotwright.storage.folders import locate, promote, replacing, staging_path
+from slotwright.storage.folders import LEAVING, locate, promote, recover_all, replacing, staging_path
 from slotwright.storage.table import StoredTable
 
 logger = logging.getLogger(__name__)
@@ -36,11 +37,15 @@ def publish_plans(archive: DataFrame, root: str) -> None:
     """Leave the latest plan in ``<root>/current`` and the latest of each hour in that hour's folder.
 
     Folders that hold their plan already, or a later one, are not touched, so a restart only finishes
-    what is missing. All others are staged in one pass over the archive.
+    what is missing. All others are staged in one pass for each page of plans.
     """
+    recover_all(archive.sparkSession, root)
+    for times in pages(archive, "published_at"):
+        _publish(archive, root, {time_name(time, HOUR_FOLDER): time for time in times} | {CURRENT: max(times)})
+
+
+def _publish(archive: DataFrame, root: str, due: dict[str, int]) -> None:
     spark = archive.sparkSession
-    times = list(timeline(archive, "published_at"))
-    due = {time_name(time, HOUR_FOLDER): time for time in times} | {CURRENT: time for time in times[-1:]}
     pending = {name: time for name, time in due.items() if not _holds(spark, f"{root}/{name}", time)}
     if not pending:
         return
@@ -57,9 +62,9 @@ def publish_plans(archive: DataFrame, root: str) -> None:
 def read_published(spark: SparkSession, root: str) -> DataFrame:
     """The slices in every folder under ``root``, with the ``folder`` that holds them."""
     schema = TABLES["plan_archive"]
-    names = {*files.list_names(spark, root), *files.list_names(spark, f"{root}/_replaced")}
+    names = {*files.list_names(spark, root), *files.list_names(spark, f"{root}/{LEAVING}")}
     paths = list(filter(None, (locate(spark, f"{root}/{name}") for name in sorted(names))))
-    folder = F.regexp_extract("_metadata.file_path", r"([^/]+)(/[0-9]+)?/[^/]+\z", 1)
+    folder = F.regexp_extract("_metadata.file_path", r"([^/]+)/[^/]+\z", 1)
     slices = spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*paths)
     return slices.select(folder.alias("folder"), *schema.names)
 
@@ -74,19 +79,13 @@ def merge_in_force(archive: DataFrame, folder: str) -> DataFrame:
     spark = archive.sparkSession
     dated = archive.withColumn("plan_date", utc_date("published_at")).select(*IN_FORCE_COLUMNS)
     table = StoredTable(spark, folder, dated.schema)
-    owners, taken = table.progress, {}
-    for time in timeline(archive, "published_at"):
-        moment = utc_time(time // MICROS)
-        for hour in (ANY_HOUR, *range(moment.hour, DAY_HOURS)):
-            partition = f"{moment.date()}_{hour}"
-            if partition not in owners or owners[partition] < time:
-                taken[partition] = time
-    if taken:
-        claims = F.broadcast(literal_rows(spark, taken.items(), "claimed string, time bigint"))
-        partition = F.concat_ws("_", "plan_date", F.least("hour", F.lit(DAY_HOURS - 1)))
-        is_owned = (partition == F.col("claimed")) & (F.unix_micros("published_at") == F.col("time"))
-        owned = at_times(dated, "published_at", set(taken.values())).join(claims, is_owned, "left_semi")
-        table.replace_partitions(owned.distinct(), partition, taken, taken)
+    partition = F.concat_ws("_", "plan_date", F.least("hour", F.lit(DAY_HOURS - 1)))
+    is_owned = (partition == F.col("claimed")) & (F.unix_micros("published_at") == F.col("time"))
+    for times in pages(archive, "published_at"):
+        if taken := _taken_over(table.progress, times):
+            claims = F.broadcast(literal_rows(spark, taken.items(), "claimed string, time bigint"))
+            owned = at_times(dated, "published_at", set(taken.values())).join(claims, is_owned, "left_semi")
+            table.replace_partitions(owned.distinct(), partition, taken, taken)
     return table.read()
 
 
@@ -120,6 +119,18 @@ def write_window_table(plan: DataFrame, folder: str) -> int:
     return unbought
 
 
+def _taken_over(owners: dict[str, int], times: Iterable[int]) -> dict[str, int]:
+    """The partitions that pass to one of these plans, which come in order, each with its new owner."""
+    taken = {}
+    for time in times:
+        moment = utc_time(time // MICROS)
+        for hour in (ANY_HOUR, *range(moment.hour, DAY_HOURS)):
+            partition = f"{moment.date()}_{hour}"
+            if partition not in owners or owners[partition] < time:
+                taken[partition] = time
+    return taken
+
+
 def _holds(spark: SparkSession, folder: str, time: int) -> bool:
     marker = f"{folder}/{MARKER}"
     return files.exists(spark, marker) and int(files.read_text(spark, marker)) >= time

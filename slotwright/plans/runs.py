@@ -2,29 +2,36 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from slotwright.allocation.market import clear_market
 from slotwright.allocation.model import ModelKeys, build_variables
-from slotwright.functions.clock import utc_hour
+from slotwright.errors import InputError
+from slotwright.functions.clock import utc_day_name, utc_hour
 from slotwright.functions.keys import HOURLY_CELL, HOURLY_VARIABLE
 from slotwright.operators import hourly
 from slotwright.operators.assembly import is_bought
 from slotwright.operators.defaults import DEFAULT_SLICE, default_slices
-from slotwright.operators.timeline import at_times, time_name, timeline
+from slotwright.operators.timeline import at_times, pages, time_name
 from slotwright.operators.variables import regular_slices
 from slotwright.settings import PlanRun
 from slotwright.sources.schemas import schema_of
-from slotwright.storage.scratch import scratch_scope
+from slotwright.storage.scratch import materialize, scratch_scope
 from slotwright.storage.table import StoredTable
 
 RUN = ("run_ts",)
 RUN_MODEL = ModelKeys(HOURLY_CELL, scope=RUN)
 RUN_PLAN = schema_of([*RUN, *DEFAULT_SLICE, "buy_at_most"])
 RUN_NAME = "%Y_%m_%d_%H%M%S_%f"
+# A stop costs the work on at most this many runs.
+RUNS_PER_COMMIT = 4
+# Besides those named after runs: the start of a day's partition, the versions' partition, and a progress note.
+DAY, VERSIONS, LATEST = "day_", "versions", "latest"
 
 SLICE_VALUES = ("forecast", "kpi_forecast", "weight")
 TERMS = ("needed_daily_quota", "units", "kpi_goal")
@@ -41,90 +48,128 @@ def plan_runs(
     return regular.select(*RUN_PLAN.names).union(budgeted.select(*RUN_PLAN.names)).where(is_bought())
 
 
-def backfill(runs: DataFrame, folder: str, runs_per_commit: int = 24, **shares: float) -> DataFrame:
+def backfill(runs: DataFrame, folder: str, runs_per_commit: int = RUNS_PER_COMMIT, **shares: float) -> DataFrame:
     """Plan each unfinished run into a folder of its own, and return the plans of all runs."""
     plans = StoredTable(runs.sparkSession, folder, RUN_PLAN)
-    for batch, times, marks in _unfinished(runs, plans, runs_per_commit):
-        names = F.map_from_arrays(F.lit(times), F.lit(list(marks)))
+    for batch in _unfinished(runs, plans, runs_per_commit):
         with scratch_scope(runs.sparkSession):
-            plans.replace_partitions(plan_runs(batch, **shares), names[F.unix_micros("run_ts")], marks, marks)
+            plans.replace_partitions(plan_runs(batch.rows, **shares), batch.name_of("run_ts"), batch.marks, batch.marks)
     return plans.read()
 
 
-def upsert_slices(runs: DataFrame, folder: str, runs_per_commit: int = 8) -> DataFrame:
+def upsert_slices(runs: DataFrame, folder: str, runs_per_commit: int = RUNS_PER_COMMIT) -> DataFrame:
     """Upsert runs into a stored table with one row per slice ever seen, and return that table.
 
-    A slice shows the values of its latest run, and ``is_live`` if that is the latest run of all. It
-    remembers which runs held it, so late rows and repeated runs can be merged in any order.
+    A slice shows the values of its latest run, and ``is_live`` if that is the latest run of all. Slices are
+    filed by the day of that run, and only the days that gain or lose one are rewritten. Each run also leaves
+    a partition with what it brought. That is read only if the run comes again, so that nothing counts twice.
     """
+    day, key = F.concat(F.lit(DAY), utc_day_name("last_run")), list(HOURLY_VARIABLE)
+    table = StoredTable(runs.sparkSession, folder, _sightings(runs).schema)
 
-    def sightings(rows: DataFrame) -> DataFrame:
-        return rows.fillna({"hour": 0, "country": "0", "region": "0"}).select(
-            *HOURLY_VARIABLE, F.array("run_ts").alias("seen_in"), F.col("run_ts").alias("last_run"), *SLICE_VALUES
-        )
-
-    table = StoredTable(runs.sparkSession, folder, sightings(runs).schema)
-    for batch, times, marks in _unfinished(runs, table, runs_per_commit):
-        merged = (
-            table.read()
-            .unionByName(sightings(batch))
-            .groupBy(*HOURLY_VARIABLE)
-            .agg(
-                F.array_distinct(F.flatten(F.collect_set("seen_in"))).alias("seen_in"),
-                F.max("last_run").alias("last_run"),
-                *[F.max(F.struct("last_run", name))[name].alias(name) for name in SLICE_VALUES],
-            )
-        )
-        table.replace(merged, {**marks, "latest": max(times[-1], table.progress.get("latest", times[-1]))})
-    return table.read().select(
-        *HOURLY_VARIABLE,
-        F.array_min("seen_in").alias("first_run"),
-        "last_run",
-        F.size("seen_in").cast("long").alias("runs"),
-        *SLICE_VALUES,
-        (F.unix_micros("last_run") == table.progress.get("latest", 0)).alias("is_live"),
-    )
-
+    def slices() -> DataFrame:
+        return table.read(name for name in table.partitions if name.startswith(DAY))
 
-def extend_terms_history(runs: DataFrame, folder: str, runs_per_commit: int = 8) -> DataFrame:
+    for batch in _unfinished(runs, table, runs_per_commit):
+        with scratch_scope(runs.sparkSession):
+            seen, counted = materialize(_sightings(batch.rows)), table.read(batch.marks)
+            fresh = seen.join(counted, [*key, "last_run"], "left_anti")
+            moving = slices().join(seen, key, "left_semi")
+            days = [name for (name,) in moving.unionByName(seen).select(day).distinct().collect()]
+            merged = _merged(table.read(days).unionByName(fresh).unionByName(seen.withColumn("runs", F.lit(0))))
+            brought = counted.unionByName(fresh).withColumn("home", batch.name_of("last_run"))
+            rows = merged.withColumn("home", day).unionByName(brought)
+            table.replace_partitions(rows, F.col("home"), [*days, *batch.marks], batch.progress_of(table))
+    return slices().withColumn("is_live", F.unix_micros("last_run") == table.progress.get(LATEST, 0))
+
+
+def extend_terms_history(runs: DataFrame, folder: str, runs_per_commit: int = RUNS_PER_COMMIT) -> DataFrame:
     """Extend a stored history of each campaign's quota, units and KPI goal, and return its versions.
 
-    A version remembers its runs, so a late row that changes an old run's terms splits or joins versions.
+    Each run also leaves a partition with its terms. These are read only if late rows change an old run,
+    which may split or join versions.
     """
-    observed = ["campaign_id", "run_ts", *TERMS]
-    table = StoredTable(runs.sparkSession, folder, _versions(runs.select(*observed)).schema)
-    for batch, _, marks in _unfinished(runs, table, runs_per_commit):
-        known = table.read().withColumn("run_ts", F.explode("seen_in"))
-        table.replace(_versions(known.select(*observed).union(batch.select(*observed))), marks)
-    return table.read().withColumn("runs", F.size("seen_in").cast("long")).drop("seen_in")
-
-
-def _versions(observed: DataFrame) -> DataFrame:
-    """The windows here hold one row per run, however many slices a campaign has."""
-    by_run = Window.partitionBy("campaign_id").orderBy("run_ts")
-    by_version = Window.partitionBy("campaign_id").orderBy("version_no")
+    table = StoredTable(runs.sparkSession, folder, _terms(runs).schema)
+    for batch in _unfinished(runs, table, runs_per_commit):
+        with scratch_scope(runs.sparkSession):
+            again = table.read(batch.marks).withColumnRenamed("valid_from", "run_ts")
+            terms = materialize(_terms(batch.rows.unionByName(again, allowMissingColumns=True)))
+            is_late = batch.times[0] <= table.progress.get(LATEST, -math.inf)
+            known = table.read(table.partitions - {VERSIONS, *batch.marks} if is_late else [VERSIONS])
+            versions = _versions(known.unionByName(terms)).withColumn("home", F.lit(VERSIONS))
+            rows = versions.unionByName(terms.withColumn("home", batch.name_of("valid_from")))
+            table.replace_partitions(rows, F.col("home"), [VERSIONS, *batch.marks], batch.progress_of(table))
+    in_order = Window.partitionBy("campaign_id").orderBy("valid_from")
+    number, end = F.row_number().over(in_order).cast("long"), F.lead("valid_from").over(in_order)
+    return table.read([VERSIONS]).select(
+        "campaign_id", number.alias("version_no"), "valid_from", end.alias("valid_to"), *TERMS, "runs"
+    )
+
+
+def _sightings(rows: DataFrame) -> DataFrame:
+    """Each slice of each run, as if that run were its only one."""
+    return (
+        rows.fillna({"hour": 0, "country": "0", "region": "0"})
+        .groupBy(*HOURLY_VARIABLE, F.col("run_ts").alias("first_run"), F.col("run_ts").alias("last_run"))
+        .agg(F.lit(1).cast("long").alias("runs"), *[F.max(name).alias(name) for name in SLICE_VALUES])
+    )
+
+
+def _merged(sightings: DataFrame) -> DataFrame:
+    return sightings.groupBy(*HOURLY_VARIABLE).agg(
+        F.min("first_run").alias("first_run"),
+        F.max("last_run").alias("last_run"),
+        F.sum("runs").alias("runs"),
+        *[F.max(F.struct("last_run", name))[name].alias(name) for name in SLICE_VALUES],
+    )
+
+
+def _terms(rows: DataFrame) -> DataFrame:
+    """Each campaign's terms in each run, as a version of one run."""
+    per_run = rows.groupBy("campaign_id", F.col("run_ts").alias("valid_from"))
+    return per_run.agg(*[F.max(name).alias(name) for name in TERMS], F.lit(1).cast("long").alias("runs"))
+
+
+def _versions(spells: DataFrame) -> DataFrame:
+    """Join neighbours with equal terms. The windows hold at most a row per run, however many slices there are."""
+    in_order = Window.partitionBy("campaign_id").orderBy("valid_from")
     terms = F.struct(*TERMS)
     return (
-        observed.groupBy("campaign_id", "run_ts")
-        .agg(*[F.max(name).alias(name) for name in TERMS])
-        .withColumn("is_new", ~terms.eqNullSafe(F.lag(terms).over(by_run)))
-        .withColumn("version_no", F.count_if("is_new").over(by_run))
+        spells.withColumn("is_new", ~terms.eqNullSafe(F.lag(terms).over(in_order)))
+        .withColumn("version_no", F.count_if("is_new").over(in_order))
         .groupBy("campaign_id", "version_no", *TERMS)
-        .agg(F.min("run_ts").alias("valid_from"), F.collect_list("run_ts").alias("seen_in"))
-        .withColumn("valid_to", F.lead("valid_from").over(by_version))
-        .select("campaign_id", "version_no", "valid_from", "valid_to", *TERMS, "seen_in")
+        .agg(F.min("valid_from").alias("valid_from"), F.sum("runs").alias("runs"))
+        .drop("version_no")
     )
 
 
-def _unfinished(runs: DataFrame, table: StoredTable, size: int) -> Iterator[tuple[DataFrame, list[int], dict]]:
-    """Batches of the runs that the table lacks: their rows, their times, and the marks to commit with them.
+@dataclass(frozen=True)
+class _Batch:
+    """Runs that are committed together: their rows, their times in order, and their marks by name."""
+
+    rows: DataFrame
+    times: list[int]
+    marks: dict[str, list]
+
+    def name_of(self, column: str) -> Column:
+        return F.map_from_arrays(F.lit(self.times), F.lit(list(self.marks)))[F.unix_micros(column)]
+
+    def progress_of(self, table: StoredTable) -> dict:
+        return {**self.marks, LATEST: max(self.times[-1], table.progress.get(LATEST, self.times[-1]))}
+
+
+def _unfinished(runs: DataFrame, table: StoredTable, size: int) -> Iterator[_Batch]:
+    """The runs that the table lacks.
 
     A run's mark is its number of rows and their last arrival, so a run that late rows have changed
     counts as unfinished again.
     """
-    found = timeline(runs, "run_ts", F.max(F.unix_micros("received_at")))
+    if size < 1:
+        raise InputError(f"a commit must hold at least one run, not {size}")
     finished = table.progress
-    pending = [time for time, mark in found.items() if finished.get(time_name(time, RUN_NAME)) != mark]
-    for start in range(0, len(pending), size):
-        times = pending[start : start + size]
-        yield at_times(runs, "run_ts", times), times, {time_name(time, RUN_NAME): found[time] for time in times}
+    for found in pages(runs, "run_ts", F.max(F.unix_micros("received_at"))):
+        pending = [time for time, mark in found.items() if finished.get(time_name(time, RUN_NAME)) != mark]
+        for start in range(0, len(pending), size):
+            times = pending[start : start + size]
+            marks = {time_name(time, RUN_NAME): found[time] for time in times}
+            yield _Batch(at_times(runs, "run_ts", times), times, marks)

@@ -1,9 +1,10 @@
 """Output folders that are replaced as a whole.
 
 New content is written to a hidden staging folder and renamed into place when it is complete, so readers
-never meet a half-written or mixed output. The content it replaces is kept under ``_replaced``: nothing
-is deleted, and a bad plan can be rolled back by hand. Like Structured Streaming checkpoints, this
-relies on storage that renames folders atomically.
+never meet a half-written or mixed output. The content it replaces waits under ``_leaving`` during the swap
+and is then kept under ``_replaced``: nothing is deleted, and a bad plan can be rolled back by hand. A swap
+that fails puts the old content back at once; if the job was killed, the next one does so before anything
+else. Like Structured Streaming checkpoints, this relies on storage that renames folders atomically.
 
 The hidden folders lie next to the output, or under an enclosing ``root`` if one is given.
 """
@@ -19,10 +20,13 @@ from pyspark.sql import SparkSession
 
 from slotwright.storage import files
 
+LEAVING = "_leaving"
+
 
 @contextmanager
 def replacing(spark: SparkSession, folder: str, root: str | None = None) -> Iterator[str]:
     """Yield a path to write to; it becomes ``folder`` if the block ends without an error."""
+    recover(spark, folder, root)
     staged = staging_path(folder, root)
     yield staged
     promote(spark, staged, folder, root)
@@ -35,21 +39,33 @@ def staging_path(folder: str, root: str | None = None) -> str:
 
 def promote(spark: SparkSession, staged: str, folder: str, root: str | None = None) -> None:
     """Put a completely written folder in the place of ``folder``."""
-    if files.exists(spark, folder):
-        history = _hidden("_replaced", folder, root)
-        earlier = files.list_names(spark, history)
-        number = int(earlier[-1]) + 1 if earlier else 1
-        files.rename(spark, folder, f"{history}/{number:08d}")
-    files.rename(spark, staged, folder)
+    recover(spark, folder, root)
+    try:
+        if files.exists(spark, folder):
+            files.rename(spark, folder, _hidden(LEAVING, folder, root))
+        files.rename(spark, staged, folder)
+    finally:
+        recover(spark, folder, root)
+
+
+def recover(spark: SparkSession, folder: str, root: str | None = None) -> None:
+    """End an unfinished swap: take it back if the new content never arrived, and else file the old away."""
+    leaving, history = (_hidden(area, folder, root) for area in (LEAVING, "_replaced"))
+    if not files.exists(spark, leaving):
+        return
+    number = max(map(int, files.list_names(spark, history)), default=0) + 1
+    files.rename(spark, leaving, f"{history}/{number:08d}" if files.exists(spark, folder) else folder)
+
+
+def recover_all(spark: SparkSession, parent: str) -> None:
+    """Recover every output that lies directly in ``parent``."""
+    for name in files.list_names(spark, f"{parent}/{LEAVING}"):
+        recover(spark, f"{parent}/{name}")
 
 
 def locate(spark: SparkSession, folder: str, root: str | None = None) -> str | None:
-    """Where the content of ``folder`` can be read, even after a stop between the two renames of a swap."""
-    if files.exists(spark, folder):
-        return folder
-    history = _hidden("_replaced", folder, root)
-    earlier = files.list_names(spark, history)
-    return f"{history}/{earlier[-1]}" if earlier else None
+    """Where a reader finds the content of ``folder``, even in the middle of a swap."""
+    return next((path for path in (folder, _hidden(LEAVING, folder, root)) if files.exists(spark, path)), None)
 
 
 def _hidden(area: str, folder: str, root: str | None) -> str:

@@ -38,6 +38,10 @@ class StoredTable:
         """The notes that updates have committed, such as which runs are merged."""
         return dict(self._commit["progress"])
 
+    @property
+    def partitions(self) -> set[str]:
+        return set(self._commit["partitions"])
+
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
         """The rows of the named partitions, or of all. Unknown partitions are empty."""
         versions = self._commit["partitions"]

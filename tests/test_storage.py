@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from slotwright.errors import PlanningError
 from slotwright.storage import files, scratch
-from slotwright.storage.folders import locate, replacing
+from slotwright.storage.folders import locate, promote, replacing
 from slotwright.storage.table import StoredTable
 from tests.helpers import Stopped, stopping_at_rename
 
@@ -35,6 +35,16 @@ def test_a_stop_during_the_swap_leaves_the_earlier_output_readable(spark, tmp_pa
     with stopping_at_rename(rename), pytest.raises(Stopped):
         write(spark, tmp_path / "out", 1)
     assert ids(spark.read.parquet(locate(spark, f"{tmp_path}/out"))) == [0, 1, 2]
+    with pytest.raises(Stopped), replacing(spark, f"{tmp_path}/out"):
+        raise Stopped
+    assert ids(spark.read.parquet(f"{tmp_path}/out")) == [0, 1, 2]
+
+
+def test_a_failed_swap_puts_the_earlier_output_back_at_once(spark, tmp_path):
+    write(spark, tmp_path / "out", 3)
+    with pytest.raises(Exception, match="never written"):
+        promote(spark, f"{tmp_path}/never written", f"{tmp_path}/out")
+    assert ids(spark.read.parquet(f"{tmp_path}/out")) == [0, 1, 2]
 
 
 def test_partitions_and_progress_change_together(spark, tmp_path):
@@ -84,6 +94,17 @@ def test_a_scope_removes_its_own_tables_and_no_others(spark):
     assert ids(outside) == [0, 1, 2]
 
 
+def test_a_step_of_a_loop_leaves_no_tables_behind(spark):
+    made = []
+
+    def step(rows):
+        made.append(scratch.materialize(rows))
+        return made[-1]
+
+    assert ids(scratch.IterationState().apply(spark.range(3), step)) == [0, 1, 2]
+    assert not files.exists(spark, made[0].inputFiles()[0])
+
+
 def test_a_failed_step_keeps_the_state_before_it(spark):
     state = scratch.IterationState()
     first = state.advance(spark.range(3, numPartitions=1))
