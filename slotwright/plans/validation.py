@@ -8,10 +8,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from slotwright.errors import CheckFailedError
+from slotwright.errors import CheckFailedError, InputError
 from slotwright.operators.validation import CHECKED_PLAN_COLUMNS, FAILED, check_report
 from slotwright.operators.windows import open_windows
-from slotwright.plans.loading import load_folder
+from slotwright.plans.loading import load_folder, set_aside
 from slotwright.settings import PlanRun
 from slotwright.sources.literals import literal_rows
 from slotwright.sources.plan_files import read_plan
@@ -61,14 +61,23 @@ def run_validation_job(
 ) -> Verdict:
     """Check a tab-separated plan against its 19-column input files, or 25-column ones for ``regular_zones``.
 
+    Input lines with an unreadable number or without an id go to ``<folder>/<report name>_bad_lines``.
+
     Raises:
-        InputError: An input file has another layout, or the plan can't be read.
+        InputError: Any input line has a wrong number of columns, or the plan can't be read.
         CheckFailedError: A check failed. The report has been written by then.
     """
     layout = "w25" if regular_zones else "w19"
-    slices = load_folder(spark, input_path, layout, require_layout=True).slices
-    verdict = validate(slices, read_plan(spark, plan_path, CHECKED_PLAN_COLUMNS), run, regular_zones)
+    loaded = load_folder(spark, input_path, layout, require_layout=True)
+    if misfits := loaded.counts["width"]:
+        first = loaded.rejected.where(F.col("reason") == "width").orderBy("file_name", "line_no").first()
+        where = f"line {first.line_no} of {first.file_name}"
+        raise InputError(f"{misfits} lines don't have the columns of layout {layout}, such as {where}")
+    verdict = validate(loaded.slices, read_plan(spark, plan_path, CHECKED_PLAN_COLUMNS), run, regular_zones)
     verdict.write(spark, folder, report_name)
+    set_aside(loaded.rejected, f"{folder}/{report_name.removesuffix('.tsv')}_bad_lines")
+    if unread := loaded.counts["number"] + loaded.counts["id"]:
+        logger.warning("%d unreadable input lines were not checked against the plan", unread)
     verdict.enforce()
     return verdict
 

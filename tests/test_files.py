@@ -37,6 +37,14 @@ def test_a_plan_is_read_by_column_name(spark, tmp_path):
     assert read_plan(spark, f"{tmp_path}/plan.tsv", ["zone_id", "buy_at_most"]).collect() == [(7, 12), (8, None)]
 
 
+def test_one_large_plan_file_is_read_by_many_tasks(spark, tmp_path):
+    (tmp_path / "plan.tsv").write_text("region\tzone_id\n" + '"a ""b"""\t7\n' * 3000)
+    with changed_settings(spark, {"spark.sql.files.maxPartitionBytes": "9000"}):
+        plan = read_plan(spark, f"{tmp_path}/plan.tsv", ["zone_id", "region"])
+    assert len(plan.inputFiles()) >= 4
+    assert plan.collect() == [(7, 'a "b"')] * 3000
+
+
 @pytest.mark.parametrize(
     "text", [None, "", "zone_id\n7\n", *[f"zone_id\tbuy_at_most\n{line}\n" for line in ("7", "7\t1\t1", "7\t1.5")]]
 )
