@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 
 from slotwright.functions.keys import key_text
 from slotwright.functions.numbers import at_least_zero, sum_or_zero
+from slotwright.scale.joins import attach
+
+SENSES = ("<=", ">=", "=")
 
 
 @dataclass(frozen=True)
@@ -20,18 +23,31 @@ class TargetFamily:
 
     Attributes:
         target: Aggregate over a group's variables that gives its target; null if it has none.
-        penalty: Cost of each unit of shortfall, as a number or as a function of the target.
+        penalty: Cost of each unit of shortfall, as a number or as a function of the target. None makes the
+            target a hard cap.
         is_rate: The target is a mean ``kpi_score`` instead of a number of impressions. Its shortfall is
             the sum of (target - score) * amount, so good slices make up for poor ones.
+        sense: Whether the group should reach the target, stay below it, or meet it.
+        band: The share of the target by which it can be missed for free.
+        coefficient: The column that says how much each impression counts, null as 0. By default it counts 1.
     """
 
     name: str
     key: tuple[str, ...]
     target: Column
-    penalty: float | Callable[[Column], Column]
+    penalty: float | Callable[[Column], Column] | None
     is_rate: bool = False
+    sense: str = ">="
+    band: float = 0
+    coefficient: str | None = None
+
+    @property
+    def is_hard(self) -> bool:
+        return self.penalty is None
 
     def penalty_of(self, target: Column) -> Column:
+        if self.is_hard:
+            return F.lit(None).cast("double")
         return self.penalty(target) if callable(self.penalty) else F.lit(self.penalty)
 
 
@@ -44,12 +60,13 @@ def by_key(families: Sequence) -> dict[tuple[str, ...], list]:
 
 
 def shortfalls(allocation: DataFrame, families: Sequence[TargetFamily]) -> DataFrame:
-    """One row per target: ``family``, ``key_text``, ``target``, ``penalty`` and how the allocation does.
+    """One row per target: ``family``, ``key_text``, ``sense``, ``target``, ``penalty`` and how the plan does.
 
-    ``achieved`` counts the impressions the target looks at. Overshooting earns nothing.
+    ``achieved`` counts the impressions the target looks at. Doing better than asked earns nothing.
     """
     reports = [
-        allocation.groupBy(*key)
+        _with_rates(allocation, key, members)
+        .groupBy(*key)
         .agg(F.array(*[_score(family) for family in members]).alias("scores"))
         .select(key_text(key).alias("key_text"), F.inline("scores"))
         for key, members in by_key(families).items()
@@ -81,18 +98,26 @@ def plan_value(allocation: DataFrame, families: Sequence[TargetFamily]) -> float
     return float(allocation.select("buy_at_most").union(costs).agg(sum_or_zero("buy_at_most")).first()[0])
 
 
+def _with_rates(allocation: DataFrame, key: tuple[str, ...], families: Sequence[TargetFamily]) -> DataFrame:
+    """Give each variable its group's target rates, so that a gap isn't the difference of two huge sums."""
+    rates = [family.target.alias(f"{family.name}_rate") for family in families if family.is_rate]
+    return attach(allocation, allocation.groupBy(*key).agg(*rates), key) if rates else allocation
+
+
 def _score(family: TargetFamily) -> Column:
-    amount = F.col("buy_at_most")
+    amount, target = F.col("buy_at_most"), family.target
     if family.is_rate:
         achieved = sum_or_zero(F.when(F.col("kpi_score").isNotNull(), amount))
-        missing = family.target * achieved - sum_or_zero(F.col("kpi_score") * amount)
+        missing = F.sum((F.col(f"{family.name}_rate") - F.col("kpi_score")) * amount)
     else:
-        achieved = F.sum(amount)
-        missing = family.target - achieved
+        achieved = sum_or_zero(amount * F.col(family.coefficient) if family.coefficient else amount)
+        distance = {">=": target - achieved, "<=": achieved - target, "=": F.abs(achieved - target)}[family.sense]
+        missing = distance - family.band * target
     return F.struct(
         F.lit(family.name).alias("family"),
-        family.target.alias("target"),
-        family.penalty_of(family.target).alias("penalty"),
+        F.lit(family.sense).alias("sense"),
+        target.alias("target"),
+        family.penalty_of(target).alias("penalty"),
         achieved.alias("achieved"),
         at_least_zero(missing).alias("shortfall"),
     )

@@ -14,13 +14,17 @@ from datetime import date
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from slotwright.errors import PlanningError
+from slotwright.errors import InputError, PlanningError
+from slotwright.operators.families import DELIVERY_FAMILIES
 from slotwright.plans import hourly, preprocessing, publishing, release, runs, validation, windows, zone_hours
 from slotwright.plans.common import Plan
+from slotwright.plans.configured import run_configured_job
+from slotwright.plans.export import run_export_job
 from slotwright.queries.catalog import QUERIES
 from slotwright.session import build_session
 from slotwright.settings import DAY_SECONDS, FORMATS, PlanOutput, PlanRun
 from slotwright.sources.tables import read_stream, read_table
+from slotwright.storage import files
 from slotwright.storage.folders import replacing
 from slotwright.streaming.base import TableKeeper
 from slotwright.streaming.ingest import start_ingest
@@ -38,6 +42,8 @@ OPTIONS = {
     "--min-share": {"type": float, "help": "share of the best plan to reach; 1 is exact (default: 0.95)"},
     "--strict-goals": {"action": "store_true", "help": "plan only campaigns with a daily quota"},
     "--soft-targets": {"action": "store_true", "help": "trade volume against fill, pacing and KPI targets"},
+    "--families": {"help": "JSON file with a list of constraint families (default: the delivery families)"},
+    "--runs-per-commit": {"type": int, "default": runs.RUNS_PER_COMMIT, "help": "runs that a stop may have to redo"},
     "--plan": {"required": True, "help": "tab-separated plan file or folder"},
     "--report-name": {"default": "checks", "help": "name of the written report"},
     "--regular-zones": {"action": "store_true", "help": "read 25 columns and check real zones only"},
@@ -88,6 +94,18 @@ def plan_zone_hours(spark, args):
     return zone_hours.run_zone_hour_job(spark, args.input, args.output, args.run)
 
 
+@command("--families", *CLOCK, "--min-share", "--strict-goals")
+def plan_configured(spark, args):
+    """Plan hourly slice files with headers under constraint families given as configuration."""
+    return run_configured_job(spark, args.input, args.output, _families(spark, args.families), args.run)
+
+
+@command(*CLOCK, "--strict-goals")
+def export_model(spark, args):
+    """Write the model of hourly slice files with headers as LP text for an outside solver."""
+    run_export_job(spark, args.input, args.output, args.run)
+
+
 @command(*CLOCK, "--default-share")
 def preprocess(spark, args):
     """Turn 23-column slice files into regular and budgeted default slices."""
@@ -114,22 +132,22 @@ def plan_and_release(spark, args):
     return release.run_release_job(spark, args.input, args.output, args.run)
 
 
-@command(*SHARES)
+@command(*SHARES, "--runs-per-commit")
 def backfill(spark, args):
     """Plan the archived runs that are not planned yet."""
-    runs.backfill(read_table(spark, args.input, "slice_runs"), args.output, **_shares(args.run))
+    runs.backfill(read_table(spark, args.input, "slice_runs"), args.output, args.runs_per_commit, **_shares(args.run))
 
 
-@command()
+@command("--runs-per-commit")
 def upsert_slices(spark, args):
     """Upsert archived runs into the table of current slices."""
-    runs.upsert_slices(read_table(spark, args.input, "slice_runs"), args.output)
+    runs.upsert_slices(read_table(spark, args.input, "slice_runs"), args.output, args.runs_per_commit)
 
 
-@command()
+@command("--runs-per-commit")
 def merge_terms(spark, args):
     """Extend the history of campaign terms by archived runs."""
-    runs.extend_terms_history(read_table(spark, args.input, "slice_runs"), args.output)
+    runs.extend_terms_history(read_table(spark, args.input, "slice_runs"), args.output, args.runs_per_commit)
 
 
 @command()
@@ -232,6 +250,17 @@ def _plan_run(given: dict) -> PlanRun:
     return replace(run, **settings)
 
 
+def _families(spark: SparkSession, path: str | None) -> Sequence[dict]:
+    if path is None:
+        return DELIVERY_FAMILIES
+    if not files.exists(spark, path):
+        raise InputError(f"there is no configuration at {path}")
+    try:
+        return json.loads(files.read_text(spark, path))
+    except ValueError as error:
+        raise InputError(f"cannot read {path}: {error}") from error
+
+
 def _shares(run: PlanRun) -> dict[str, float]:
     return {"default_share": run.default_share, "min_share": run.min_share}
 

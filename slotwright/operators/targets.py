@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from slotwright.allocation.model import leads
 from slotwright.allocation.targets import TargetFamily
-from slotwright.functions.keys import CAMPAIGN, HOURLY_CELL, HOURLY_VARIABLE, ZONE_HOUR, ZONE_WINDOW
+from slotwright.functions.keys import CAMPAIGN, CAMPAIGN_HOUR, HOURLY_CELL, HOURLY_VARIABLE, ZONE_HOUR, ZONE_WINDOW
 from slotwright.functions.numbers import at_least_zero, int_div, sum_or_zero, toward_zero
 from slotwright.operators.hourly import REGULAR, fill_missing
 from slotwright.operators.variables import TIERS, is_scored, kpi_figures, regular_slices
@@ -85,6 +85,17 @@ def tier_goal(goal: Column, tier: int) -> Column:
     return goal if tier == len(TIERS) else toward_zero(untruncated_goal(goal, tier))
 
 
+def hourly_caps() -> list[TargetFamily]:
+    """The caps of hourly variables. Those of cells and campaigns imply the other two."""
+    caps = {
+        "cell": (HOURLY_CELL, at_least_zero(F.max("forecast"))),
+        "zone_hour": (ZONE_HOUR, _supply()),
+        "campaign": (CAMPAIGN, F.max("upper_bound")),
+        "campaign_hour": (CAMPAIGN_HOUR, F.sum("remaining_sum")),
+    }
+    return [TargetFamily(name, key, cap, penalty=None, sense="<=") for name, (key, cap) in caps.items()]
+
+
 def hourly_volume_families(penalties: Penalties) -> list[TargetFamily]:
     """The fill and pacing targets of hourly variables. A target without a positive penalty is left out."""
     fill = fill_target(_supply())

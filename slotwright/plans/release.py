@@ -12,11 +12,12 @@ from slotwright.plans.windows import KPI_LAYOUT, plan_loaded
 from slotwright.settings import PlanRun
 from slotwright.sources.bundles import WINDOW_FIELDS
 from slotwright.sources.plan_files import read_plan
-from slotwright.storage.folders import promote, staging_path
+from slotwright.storage.folders import promote, recover_all, staging_path
 
 
 def run_release_job(spark: SparkSession, input_path: str, folder: str, run: PlanRun) -> Plan:
     """Plan a folder of 24-column slice files and release the result; raises if a check blocks it."""
+    recover_all(spark, folder)
     loaded = load_folder(spark, input_path, KPI_LAYOUT, require_layout=True)
     plan = plan_loaded(loaded, run)
     release(plan, loaded.slices, folder, run).enforce()
@@ -29,9 +30,10 @@ def release(plan: Plan, slices: DataFrame, folder: str, run: PlanRun) -> Verdict
     ``<folder>/checks.tsv`` is written either way, and a refused plan stays in staging for inspection.
     """
     spark = slices.sparkSession
+    recover_all(spark, folder)
     current = f"{folder}/{CURRENT}"
     staged = staging_path(current)
-    write_plan(plan, staged, WINDOW_FIELDS, run.strategy_id, with_table=True)
+    write_plan(plan, [staged], WINDOW_FIELDS, run.strategy_id, with_table=True)
     verdict = validate(slices, read_plan(spark, f"{staged}/{TABLE}", CHECKED_PLAN_COLUMNS), run)
     verdict.write(spark, folder, "checks")
     if not verdict.failed:

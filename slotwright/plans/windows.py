@@ -18,13 +18,14 @@ from slotwright.plans.loading import LoadedSlices, load_folder
 from slotwright.scale.together import run_together
 from slotwright.settings import PlanOutput, PlanRun
 from slotwright.sources.bundles import WINDOW_FIELDS
-from slotwright.storage.folders import replacing
+from slotwright.storage.folders import recover, replacing
 
 KPI_LAYOUT, BASIC_LAYOUT = "w24", "w19"
 
 
 def run_window_job(spark: SparkSession, input_path: str, output: PlanOutput, run: PlanRun) -> Plan:
     """Plan a folder of 24-column slice files. A file in another layout stops the job."""
+    recover(spark, f"{output.folder}/{output.name}")
     plan = plan_loaded(load_folder(spark, input_path, KPI_LAYOUT, require_layout=True), run)
     publish_window_plan(plan, output, run)
     return plan
@@ -32,6 +33,7 @@ def run_window_job(spark: SparkSession, input_path: str, output: PlanOutput, run
 
 def run_basic_job(spark: SparkSession, input_path: str, output: PlanOutput, run: PlanRun) -> Plan:
     """Plan a folder of 19-column slice files, which state no KPI goals. Bad lines are set aside."""
+    recover(spark, f"{output.folder}/{output.name}")
     plan = plan_loaded(load_folder(spark, input_path, BASIC_LAYOUT), run)
     publish_window_plan(plan, output, run)
     return plan
@@ -66,4 +68,4 @@ def plan_windows(slices: DataFrame, run: PlanRun) -> Plan:
 
 def publish_window_plan(plan: Plan, output: PlanOutput, run: PlanRun) -> None:
     with replacing(plan.slices.sparkSession, f"{output.folder}/{output.name}") as path:
-        write_plan(plan, path, WINDOW_FIELDS, run.strategy_id, with_table=output.format == "tsv")
+        write_plan(plan, [path], WINDOW_FIELDS, run.strategy_id, with_table=output.format == "tsv")

@@ -16,11 +16,15 @@ from slotwright.allocation.repair import repair
 from slotwright.allocation.targets import TargetFamily, plan_value
 from slotwright.allocation.tradeoff import allocate_with_targets
 from slotwright.functions.keys import HOURLY_CELL, HOURLY_VARIABLE
+from slotwright.operators.families import DELIVERY_FAMILIES
 from slotwright.operators.targets import hourly_families, hourly_penalties, window_families
 from slotwright.operators.variables import hourly_variables, is_scored, kpi_figures, target_figures, window_variables
+from slotwright.plans.configured import plan_configured
 from slotwright.queries.inputs import DEFAULT_RUN, drafted_variables, prepared_hours, prepared_windows, variables
 from slotwright.scale.together import run_together
 from slotwright.settings import PlanRun
+from slotwright.sources.tables import load_table
+from slotwright.storage.scratch import materialize
 
 REFILLS = 2
 WITH_CAPS = (*HOURLY_VARIABLE, "upper_bound", "cell_cap", "campaign_cap", "buy_at_most")
@@ -70,6 +74,12 @@ def allocate_windows_with_ctr_goals(spark: SparkSession, data_dir: str, run: Pla
     return _traded_off(model, WINDOW_MODEL, window_families(model), run)
 
 
+def allocate_configured_families(spark: SparkSession, data_dir: str, run: PlanRun = DEFAULT_RUN) -> DataFrame:
+    """An hourly plan under the hard and soft families of the delivery configuration, and no others."""
+    plan = plan_configured(load_table(spark, data_dir, "hourly_slices"), DELIVERY_FAMILIES, run)
+    return plan.slices.withColumn("objective", F.lit(plan.report["objective"]))
+
+
 def repair_draft_plan(spark: SparkSession, data_dir: str, run: PlanRun = DEFAULT_RUN) -> DataFrame:
     """The proposed plan, cut down until it respects every cap."""
     plan = repair(drafted_variables(spark, data_dir, run), run.min_share)
@@ -96,6 +106,6 @@ def _scored(spark: SparkSession, data_dir: str, run: PlanRun) -> DataFrame:
 
 
 def _traded_off(model: DataFrame, keys: ModelKeys, families: Sequence[TargetFamily], run: PlanRun) -> DataFrame:
-    plan = allocate_with_targets(model, families, run.min_share).allocation
+    plan = materialize(allocate_with_targets(model, families, run.min_share).allocation)
     value = F.lit(plan_value(plan, families))
     return plan.select(*keys.variable, "upper_bound", "buy_at_most", value.alias("objective"))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from slotwright.allocation.targets import shortfalls
 from slotwright.operators import assembly, drafts
+from slotwright.operators.families import DELIVERY_FAMILIES, ConfiguredModel
 from slotwright.operators.targets import Penalties, hourly_penalties, hourly_volume_families
 from slotwright.operators.variables import hour_cap_figure, regular_slices, target_figures
 from slotwright.queries.inputs import DEFAULT_RUN, drafted, drafted_variables, prepared_hours
@@ -44,6 +45,13 @@ def plan_objective(spark: SparkSession, data_dir: str, run: PlanRun = DEFAULT_RU
     return drafts.objective(*_with_penalties(spark, data_dir, run))
 
 
+def configured_family_audit(spark: SparkSession, data_dir: str, run: PlanRun = DEFAULT_RUN) -> DataFrame:
+    """The proposal against every hard and soft constraint of the delivery configuration."""
+    model = ConfiguredModel(prepared_hours(spark, data_dir, run), DELIVERY_FAMILIES)
+    draft = load_table(spark, data_dir, "draft_allocations")
+    return model.audit(materialize(drafts.with_draft(model.variables(), draft)))
+
+
 def unsold_supply_rollup(spark: SparkSession, data_dir: str, run: PlanRun = DEFAULT_RUN) -> DataFrame:
     """The supply that the proposal leaves unsold in each hour, by region, by country and overall."""
     return drafts.unsold_supply(drafted(spark, data_dir, run))

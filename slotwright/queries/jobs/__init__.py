@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import logging
+from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotwright.functions.keys import WINDOW_VARIABLE
+from slotwright.plans.common import Plan
+from slotwright.plans.export import export_model
 from slotwright.plans.hourly import plan_hours, publish_hourly_plan
 from slotwright.plans.loading import load_slices
 from slotwright.plans.preprocessing import HOURLY_LAYOUT, preprocess
@@ -19,11 +22,14 @@ from slotwright.plans.windows import BASIC_LAYOUT, plan_loaded, plan_windows, pu
 from slotwright.plans.zone_hours import plan_zone_hours, publish_zone_hour_plan
 from slotwright.queries.inputs import DEFAULT_RUN
 from slotwright.settings import PlanOutput, PlanRun
+from slotwright.sources.lp_files import read_model
 from slotwright.sources.tables import load_table
 from slotwright.storage.scratch import scratch_path
 
 logger = logging.getLogger(__name__)
 
+WINDOW_COLUMNS = (*WINDOW_VARIABLE, "start_time", "end_time", "weight", "predicates", "buy_at_most", "slice_id")
+
 
 def hourly_plan_job(spark: SparkSession, data_dir: str, run: PlanRun = DEFAULT_RUN) -> DataFrame:
     """Plan and publish the hourly slices: one row per regular, default or programmatic slice that buys."""
@@ -32,13 +38,25 @@ def hourly_plan_job(spark: SparkSession, data_dir: str, run: PlanRun = DEFAULT_R
     return plan.slices.drop("slice_no")
 
 
+def hourly_plan_with_targets_job(spark: SparkSession, data_dir: str, run: PlanRun = DEFAULT_RUN) -> DataFrame:
+    """The hourly planner with its fill, pacing and KPI targets enforced; each row states the plan's objective."""
+    plan = plan_hours(load_table(spark, data_dir, "hourly_slices"), replace(run, soft_targets=True))
+    publish_hourly_plan(plan, _scratch_output(spark), run)
+    return plan.slices.drop("slice_no").select("*", _objective(plan))
+
+
 def window_plan_job(spark: SparkSession, data_dir: str, run: PlanRun = DEFAULT_RUN) -> DataFrame:
     """Plan and publish the window slices: one row per bought variable, with its predicates."""
     plan = plan_windows(load_table(spark, data_dir, "window_slices"), run)
     publish_window_plan(plan, _scratch_output(spark), run)
-    return plan.slices.select(
-        *WINDOW_VARIABLE, "start_time", "end_time", "weight", "predicates", "buy_at_most", "slice_id"
-    )
+    return plan.slices.select(*WINDOW_COLUMNS)
+
+
+def window_plan_with_targets_job(spark: SparkSession, data_dir: str, run: PlanRun = DEFAULT_RUN) -> DataFrame:
+    """The window planner with half fill, daily quota and CTR tiers enforced; each row states the objective."""
+    plan = plan_windows(load_table(spark, data_dir, "window_slices"), replace(run, soft_targets=True))
+    publish_window_plan(plan, _scratch_output(spark), run)
+    return plan.slices.select(*WINDOW_COLUMNS, _objective(plan))
 
 
 def basic_plan_from_files_job(spark: SparkSession, data_dir: str, run: PlanRun = DEFAULT_RUN) -> DataFrame:
@@ -55,6 +73,20 @@ def zone_hour_plan_job(spark: SparkSession, data_dir: str, run: PlanRun = DEFAUL
     return plan.slices
 
 
+def zone_hour_plan_with_fill_targets(spark: SparkSession, data_dir: str, run: PlanRun = DEFAULT_RUN) -> DataFrame:
+    """Plan the whole day so that zones meet their fill targets first, and as much as possible is bought second."""
+    plan = plan_zone_hours(load_table(spark, data_dir, "hourly_slices"), replace(run, soft_targets=True))
+    publish_zone_hour_plan(plan, scratch_path(spark, "plan"))
+    cost = F.lit(plan.report["targets"]["zone_fill"]["cost"])
+    return plan.slices.select("*", cost.alias("fill_cost"), _objective(plan))
+
+
+def export_allocation_model(spark: SparkSession, data_dir: str, run: PlanRun = DEFAULT_RUN) -> DataFrame:
+    """Write the hourly model as LP text, and read it back: one row per constraint and member."""
+    path = export_model(load_table(spark, data_dir, "hourly_slices"), scratch_path(spark, "model"), run)
+    return read_model(spark, path)
+
+
 def strict_preprocess_job(spark: SparkSession, data_dir: str, run: PlanRun = DEFAULT_RUN) -> DataFrame:
     """Turn raw 23-column lines into regular and budgeted default slices under the strict goal rule."""
     result = preprocess(load_slices(load_table(spark, data_dir, "slice_lines"), HOURLY_LAYOUT), run)
@@ -97,6 +129,10 @@ def publish_current_and_archive(spark: SparkSession, data_dir: str) -> DataFrame
     return read_published(spark, root)
 
 
+def _objective(plan: Plan) -> Column:
+    return F.lit(plan.report["objective"]).alias("objective")
+
+
 def _scratch_output(spark: SparkSession) -> PlanOutput:
     return PlanOutput(scratch_path(spark, "plan"), format="tsv")
 

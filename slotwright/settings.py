@@ -55,6 +55,11 @@ class PlanRun:
     def plan_date(self) -> date:
         return utc_time(self.run_time).date()
 
+    @property
+    def archive_name(self) -> str:
+        """The folder in which the run's outputs are kept, such as ``2025_03_12_09``."""
+        return f"{self.plan_date:%Y_%m_%d}_{self.current_hour:02d}"
+
 
 @dataclass(frozen=True)
 class PlanOutput:

@@ -62,9 +62,9 @@ def assert_feasible(allocation: list[dict], cell) -> None:
         assert bought[(variable["campaign_id"],)] <= variable["campaign_cap"]
 
 
-def assert_saturated(allocation: list[dict], cell) -> None:
+def assert_saturated(allocation: list[dict], cell, among=None) -> None:
     sold, bought = sums(allocation, cell), sums(allocation, ["campaign_id"])
-    for variable in allocation:
+    for variable in filter(among, allocation):
         assert (
             variable["buy_at_most"] == variable["upper_bound"]
             or sold[pick(variable, cell)] == variable["cell_cap"]

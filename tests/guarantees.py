@@ -12,6 +12,7 @@ from slotwright.functions.keys import HOURLY_CELL, HOURLY_VARIABLE, WINDOW_CELL,
 from slotwright.queries.statements import has_statement, statement
 from tests.brute_force import assert_feasible, assert_saturated, best_flow, components, sums
 from tests.helpers import assert_same_rows, connect, fetch, keyed, pick, stated
+from tests.optimum import Model
 
 # Accuracy is only meaningful over at least this many rows.
 ENOUGH_ROWS = 300
@@ -39,28 +40,24 @@ def check(name: str, rows: list[dict], data_dir: str) -> None:
 
 def hourly_plan_job(rows, database):
     _check_hourly_plan(rows, database)
-    _check_ids(rows)
-    key = (*HOURLY_VARIABLE, "is_programmatic")
-    behind = f"""
-        SELECT CASE WHEN is_programmatic THEN -2 ELSE zone_id END AS zone_id, {", ".join(key[1:])},
-               max(weight) AS weight, max(kpi_type) AS kpi_type, max(kpi_forecast) AS score
-        FROM ({statement("prepare_hourly_slices")}) GROUP BY ALL
-    """
-    described = keyed(fetch(database, behind), key)
-    for row in rows:
-        source = described[pick(row, key)]
-        score = source["score"]
-        capped = {"CTR": min(0.99, score), "Interaction": min(0.99, score / 0.01)}.get(source["kpi_type"], score)
-        assert pick(row, ["weight", "kpi_type", "kpi_score"]) == (source["weight"], source["kpi_type"], capped)
+    _check_hourly_fields(rows, database)
+
+
+def hourly_plan_with_targets_job(rows, database):
+    _check_hourly_plan(rows, database, share=0)
+    _check_hourly_fields(rows, database)
+    _check_enforced(rows, _hourly_model([row for row in rows if row["hour"] >= 0], database), HOURLY_CELL)
 
 
 def window_plan_job(rows, database):
     _check_window_plan(rows, database, ["start_time", "end_time", "weight"])
-    _check_ids(rows)
-    database.execute("CREATE OR REPLACE VIEW window_plan_rows AS SELECT * FROM window_slices")
-    key = ["zone_id", "dma", "country", "region"]
-    compiled = keyed(stated(database, "targeting_predicates"), key)
-    assert all(row["predicates"] == compiled[pick(row, key)]["predicates"] for row in rows)
+    _check_predicates(rows, database)
+
+
+def window_plan_with_targets_job(rows, database):
+    _check_window_plan(rows, database, ["start_time", "end_time", "weight"], share=0)
+    _check_predicates(rows, database)
+    _check_enforced(rows, _window_model(rows, database), WINDOW_CELL)
 
 
 def basic_plan_from_files_job(rows, database):
@@ -81,26 +78,20 @@ def gated_plan_release_job(rows, database):
 
 
 def zone_hour_plan_job(rows, database):
-    variables = f"""
-        WITH real_slices AS (SELECT * FROM ({statement("filled_hourly_slices")}) WHERE zone_id > 0),
-        totals AS (
-            SELECT campaign_id, sum(lifetime_impressions) AS lifetime, sum(today_impressions) AS today
-            FROM (SELECT DISTINCT campaign_id, banner_id, COLUMNS('^(lifetime|today)_') FROM real_slices)
-            GROUP BY ALL
-        ), caps AS (
-            SELECT zone_id, hour, greatest(0, sum(forecast))::BIGINT AS zone_hour_cap
-            FROM (SELECT DISTINCT zone_id, hour, country, region, forecast FROM real_slices) GROUP BY ALL
-        )
-        SELECT *, remaining AS upper_bound, zone_hour_cap AS cell_cap,
-               max(remaining) OVER (PARTITION BY campaign_id) AS campaign_cap
-        FROM (
-            SELECT {", ".join(HOURLY_VARIABLE)}, zone_hour_cap, max(greatest(0,
-                CASE WHEN skip_daily_goal THEN units - lifetime ELSE needed_daily_quota - today END
-            ))::BIGINT AS remaining
-            FROM real_slices JOIN totals USING (campaign_id) JOIN caps USING (zone_id, hour) GROUP BY ALL
-        )
-    """
-    _check_plan(rows, fetch(database, variables), HOURLY_VARIABLE, ZONE_HOUR, ["remaining", "zone_hour_cap"])
+    _check_plan(rows, _zone_hour_variables(database), HOURLY_VARIABLE, ZONE_HOUR, ["remaining", "zone_hour_cap"])
+
+
+def zone_hour_plan_with_fill_targets(rows, database):
+    zone_hour_plan_job(rows, database)
+    model = Model(_with_amounts(_zone_hour_variables(database), rows, HOURLY_VARIABLE), reward=0).with_caps(ZONE_HOUR)
+    zones, targets = model.groups(["zone_id"]), keyed(stated(database, "zone_fill_targets"), ["zone_id"])
+    for zone, target in targets.items():
+        model.at_least(zones[zone], target["fill_target"], target["penalty"])
+    cost, total = -model.value([row["buy_at_most"] for row in model.variables]), _total(rows)
+    assert not rows or cost <= -1.05 * model.best_value()
+    assert all(row["fill_target"] == targets.get((row["zone_id"],), {}).get("fill_target") for row in rows)
+    for figures in {pick(row, ["fill_cost", "objective"]) for row in rows}:
+        assert figures == pytest.approx((cost, total - cost), rel=1e-9)
 
 
 def plan_backfill_job(rows, database):
@@ -124,31 +115,26 @@ def allocate_max_total(rows, database):
 
 
 def allocate_with_soft_targets(rows, database):
-    allocation = _with_amounts(stated(database, "decision_variables"), rows, HOURLY_VARIABLE, ["upper_bound"])
-    targets = [
-        (key, pick(row, key), row[column], row["penalty"])
-        for name, key, column in (
-            ("zone_hour_caps_and_targets", ZONE_HOUR, "fill_target"),
-            ("campaign_caps_and_targets", ("campaign_id",), "pacing_target"),
-        )
-        for row in stated(database, name)
-        if row["target_active"]
-    ]
-    tiers = [(row["campaign_id"], row["tier_goal"], row["penalty"] or 0) for row in stated(database, "kpi_goal_tiers")]
-    _check_objective(rows, allocation, HOURLY_CELL, targets, tiers)
+    _check_all_variables(rows, _hourly_model(rows, database), HOURLY_VARIABLE)
 
 
 def allocate_windows_with_ctr_goals(rows, database):
-    allocation = _with_amounts(_window_variables(database), rows, WINDOW_VARIABLE, ["upper_bound"])
-    targets, tiers = [], []
-    for row in stated(database, "window_model_targets"):
-        values = tuple(map(int, row["key_text"].split("|")))
-        if row["family"].startswith("ctr"):
-            tiers.append((values[0], row["target"], row["penalty"]))
-        else:
-            key = ZONE_WINDOW if row["family"] == "fill" else ("campaign_id",)
-            targets.append((key, values, row["target"], row["penalty"]))
-    _check_objective(rows, allocation, WINDOW_CELL, targets, tiers)
+    _check_all_variables(rows, _window_model(rows, database), WINDOW_VARIABLE)
+
+
+def allocate_configured_families(rows, database):
+    model = Model(_with_amounts(stated(database, "decision_variables"), rows, HOURLY_VARIABLE))
+    numbers = {"|".join(map(str, pick(row, HOURLY_VARIABLE))): number for number, row in enumerate(model.variables)}
+    constraints = defaultdict(dict)
+    for member in stated(database, "configured_members"):
+        constraint = pick(member, ["family", "key_text", "sense", "bound", "penalty", "band"])
+        constraints[constraint][numbers[member["variable_key"]]] = member["coefficient"]
+    for (_, _, sense, bound, penalty, band), members in constraints.items():
+        if sense != ">=":
+            model.at_most(members, bound * (1 + band), penalty or math.inf)
+        if sense != "<=":
+            model.at_least(members, bound * (1 - band), penalty)
+    _check_all_variables(rows, model, HOURLY_VARIABLE)
 
 
 def repair_draft_plan(rows, database):
@@ -317,26 +303,26 @@ def _total(rows, column: str = "buy_at_most") -> int:
     return sum(row[column] for row in rows)
 
 
-def _with_amounts(variables, rows, key, shown) -> list[dict]:
+def _with_amounts(variables, rows, key, shown=()) -> list[dict]:
     """All variables with the rows' amounts; the rows must be variables and agree on the ``shown`` columns."""
     known, returned = keyed(variables, key), keyed(rows, key)
     assert all(pick(row, shown) == pick(known[name], shown) for name, row in returned.items())
     return [{**row, "buy_at_most": returned.get(name, {}).get("buy_at_most", 0)} for name, row in known.items()]
 
 
-def _check_plan(rows, variables, key, cell, shown=()) -> None:
+def _check_plan(rows, variables, key, cell, shown=(), share: float = 0.95) -> None:
     assert all(row["buy_at_most"] > 0 for row in rows)
     assert_feasible(_with_amounts(variables, rows, key, shown), cell)
-    assert _total(rows) >= 0.95 * best_flow(variables, cell)[0]
+    assert _total(rows) >= share * best_flow(variables, cell)[0]
 
 
-def _check_hourly_plan(rows, database, current_hour: int = 9) -> None:
+def _check_hourly_plan(rows, database, current_hour: int = 9, share: float = 0.95) -> None:
     def at_hour(name: str) -> list[dict]:
         return fetch(database, statement(name).replace("hour >= 9", f"hour >= {current_hour}"))
 
     regular = [row for row in rows if row["hour"] >= 0]
     assert not any(row["is_programmatic"] for row in regular)
-    _check_plan(regular, at_hour("decision_variables"), HOURLY_VARIABLE, HOURLY_CELL)
+    _check_plan(regular, at_hour("decision_variables"), HOURLY_VARIABLE, HOURLY_CELL, share=share)
     assert_same_rows(
         [row for row in rows if row["hour"] < 0],
         [row for row in at_hour("default_slice_budgets") if row["buy_at_most"]],
@@ -366,8 +352,55 @@ def _window_variables(database) -> list[dict]:
     return fetch(database, variables)
 
 
-def _check_window_plan(rows, database, shown) -> None:
-    _check_plan(rows, _window_variables(database), WINDOW_VARIABLE, WINDOW_CELL, shown)
+def _check_window_plan(rows, database, shown, share: float = 0.95) -> None:
+    _check_plan(rows, _window_variables(database), WINDOW_VARIABLE, WINDOW_CELL, shown, share)
+
+
+def _check_hourly_fields(rows, database) -> None:
+    _check_ids(rows)
+    key = (*HOURLY_VARIABLE, "is_programmatic")
+    behind = f"""
+        SELECT CASE WHEN is_programmatic THEN -2 ELSE zone_id END AS zone_id, {", ".join(key[1:])},
+               max(weight) AS weight, max(kpi_type) AS kpi_type, max(kpi_forecast) AS score
+        FROM ({statement("prepare_hourly_slices")}) GROUP BY ALL
+    """
+    described = keyed(fetch(database, behind), key)
+    for row in rows:
+        source = described[pick(row, key)]
+        score = source["score"]
+        capped = {"CTR": min(0.99, score), "Interaction": min(0.99, score / 0.01)}.get(source["kpi_type"], score)
+        assert pick(row, ["weight", "kpi_type", "kpi_score"]) == (source["weight"], source["kpi_type"], capped)
+
+
+def _check_predicates(rows, database) -> None:
+    _check_ids(rows)
+    database.execute("CREATE OR REPLACE VIEW window_plan_rows AS SELECT * FROM window_slices")
+    key = ["zone_id", "dma", "country", "region"]
+    compiled = keyed(stated(database, "targeting_predicates"), key)
+    assert all(row["predicates"] == compiled[pick(row, key)]["predicates"] for row in rows)
+
+
+def _zone_hour_variables(database) -> list[dict]:
+    variables = f"""
+        WITH real_slices AS (SELECT * FROM ({statement("filled_hourly_slices")}) WHERE zone_id > 0),
+        totals AS (
+            SELECT campaign_id, sum(lifetime_impressions) AS lifetime, sum(today_impressions) AS today
+            FROM (SELECT DISTINCT campaign_id, banner_id, COLUMNS('^(lifetime|today)_') FROM real_slices)
+            GROUP BY ALL
+        ), caps AS (
+            SELECT zone_id, hour, greatest(0, sum(forecast))::BIGINT AS zone_hour_cap
+            FROM (SELECT DISTINCT zone_id, hour, country, region, forecast FROM real_slices) GROUP BY ALL
+        )
+        SELECT *, remaining AS upper_bound, zone_hour_cap AS cell_cap,
+               max(remaining) OVER (PARTITION BY campaign_id) AS campaign_cap
+        FROM (
+            SELECT {", ".join(HOURLY_VARIABLE)}, zone_hour_cap, max(greatest(0,
+                CASE WHEN skip_daily_goal THEN units - lifetime ELSE needed_daily_quota - today END
+            ))::BIGINT AS remaining
+            FROM real_slices JOIN totals USING (campaign_id) JOIN caps USING (zone_id, hour) GROUP BY ALL
+        )
+    """
+    return fetch(database, variables)
 
 
 def _check_ids(rows) -> None:
@@ -380,18 +413,55 @@ def _check_caps_are_shown(rows, database) -> None:
     assert_feasible(rows, HOURLY_CELL)
 
 
-def _check_objective(rows, allocation, cell, targets, tiers) -> None:
-    assert len(rows) == len(allocation)
-    assert_feasible(allocation, cell)
-    bought = {key: sums(allocation, key) for key in {target[0] for target in targets}}
-    value = _total(rows) - sum(penalty * max(0, goal - bought[key][values]) for key, values, goal, penalty in targets)
-    scored = defaultdict(list)
-    for row in allocation:
-        if row["kpi_score"] is not None:
-            scored[row["campaign_id"]].append(row)
-    for campaign, goal, penalty in tiers:
-        value -= penalty * max(0, sum((goal - row["kpi_score"]) * row["buy_at_most"] for row in scored[campaign]))
+def _hourly_model(rows, database) -> Model:
+    model = Model(_with_amounts(stated(database, "decision_variables"), rows, HOURLY_VARIABLE)).with_caps(HOURLY_CELL)
+    for name, key, column in (
+        ("zone_hour_caps_and_targets", ZONE_HOUR, "fill_target"),
+        ("campaign_caps_and_targets", ["campaign_id"], "pacing_target"),
+    ):
+        groups = model.groups(key)
+        for row in stated(database, name):
+            if row["target_active"]:
+                model.at_least(groups[pick(row, key)], row[column], row["penalty"])
+    for row in stated(database, "kpi_goal_tiers"):
+        _add_tier(model, groups[row["campaign_id"],], row["tier_goal"], row["penalty"] or 0)
+    return model
+
+
+def _window_model(rows, database) -> Model:
+    model = Model(_with_amounts(_window_variables(database), rows, WINDOW_VARIABLE)).with_caps(WINDOW_CELL)
+    groups = model.groups(ZONE_WINDOW) | model.groups(["campaign_id"])
+    for row in stated(database, "window_model_targets"):
+        members = groups[tuple(map(int, row["key_text"].split("|")))]
+        if row["family"].startswith("ctr"):
+            _add_tier(model, members, row["target"], row["penalty"])
+        else:
+            model.at_least(members, row["target"], row["penalty"])
+    return model
+
+
+def _add_tier(model: Model, members, goal: float, penalty: float) -> None:
+    scores = {number: model.variables[number]["kpi_score"] for number in members}
+    model.at_least({number: score - goal for number, score in scores.items() if score is not None}, 0, penalty)
+
+
+def _check_all_variables(rows, model: Model, key) -> None:
+    assert_same_rows(rows, model.variables, [*key, "upper_bound"])
+    _check_objective(rows, model)
+
+
+def _check_enforced(rows, model: Model, cell) -> None:
+    _check_objective(rows, model)
+    assert_saturated(model.variables, cell, lambda variable: variable["kpi_score"] is None)
+
+
+def _check_objective(rows, model: Model) -> None:
+    if not model.variables:
+        return
+    assert all(0 <= row["buy_at_most"] <= row["upper_bound"] for row in model.variables)
+    value, nothing = model.value([row["buy_at_most"] for row in model.variables]), model.value(0 * model.upper)
     assert all(objective == pytest.approx(value, rel=1e-9) for objective in {row["objective"] for row in rows})
+    assert value - nothing >= 0.95 * (model.best_value() - nothing), "less than 95% of the best gain"
 
 
 def _check_accuracy(scored: list[tuple[float, float, float]], share: float) -> None:

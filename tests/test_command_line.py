@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import csv
 import json
+import re
 
 import pytest
 
 from slotwright.cli import COMMANDS, main, parse_arguments
 from slotwright.sources.schemas import HOURLY_COLUMNS, POSITIONAL_LAYOUTS
+from tests.helpers import Stopped, stopping_at_rename
 from tests.odd_tables import NINE, PLAIN_SLICE, as_line
 
 SLICES = [{**PLAIN_SLICE, "zone_id": zone} for zone in range(2, 14)]
@@ -98,12 +100,22 @@ def test_a_file_in_another_layout_stops_the_job(job, tmp_path, capsys, arguments
     assert not (tmp_path / "out").exists()
 
 
-def test_the_validator_accepts_a_basic_plan_until_the_year_is_over(job, tmp_path, capsys):
-    give_slices(tmp_path, SLICES, "w19")
+@pytest.mark.parametrize(("layout", "options"), [("w19", []), ("w25", ["--regular-zones"])])
+def test_one_good_line_does_not_hide_wrong_column_counts_from_a_validator(job, tmp_path, capsys, layout, options):
+    give_slices(tmp_path, SLICES[:1], layout)
+    with open(tmp_path / "in/part-0", "a") as part:
+        part.write(f"{as_line(PLAIN_SLICE, POSITIONAL_LAYOUTS['w24'])}\n" * 99)
+    assert job("validate", "--plan", "unused", *options) == 1
+    assert "99 lines don't have the columns" in capsys.readouterr().err
+
+
+def test_the_validator_accepts_a_basic_plan_until_the_year_is_over(spark, job, tmp_path, capsys):
+    give_slices(tmp_path, [*SLICES, PLAIN_SLICE | {"forecast": "many"}], "w19")
     assert job("plan-basic") == 0
     plan = tmp_path / "out/plan/plan.tsv"
     assert job("validate", "--plan", plan) == 0
     assert set(results(tmp_path / "out/checks.tsv").values()) == {"Passed"}
+    assert spark.read.parquet(f"{tmp_path}/out/checks_bad_lines").select("line_no").collect() == [(13,)]
 
     give_slices(tmp_path, [*SLICES, {**PLAIN_SLICE, "zone_id": -1, "campaign_id": 9}], "w25")
     assert job("validate", "--plan", plan, "--regular-zones", "--date", "2026-03-12") == 1
@@ -112,12 +124,17 @@ def test_the_validator_accepts_a_basic_plan_until_the_year_is_over(job, tmp_path
     assert [name for name, result in written.items() if result != "Passed"] == ["check_time"]
 
 
-def test_a_refused_plan_leaves_the_current_one_in_place(job, tmp_path):
+def test_a_refused_plan_leaves_the_current_one_in_place_even_after_a_stop(job, tmp_path):
     give_slices(tmp_path, SLICES, "w24")
     assert job("plan-and-release") == 0
     released = bundles(tmp_path / "out/current")
     assert len(released) == 2
 
+    # Three renames replace the report, and the fourth takes the current plan away.
+    with stopping_at_rename(5), pytest.raises(Stopped):
+        job("plan-and-release")
+    assert not (tmp_path / "out/current").exists()
+
     give_slices(tmp_path, [{**PLAIN_SLICE, "units": 5}], "w24")
     assert job("plan-and-release") == 1
     assert results(tmp_path / "out/checks.tsv")["check_campaign_unit_limit"] == "Failed"
@@ -142,6 +159,35 @@ def test_fill_targets_steer_scarce_demand_to_the_zone_with_the_higher_penalty(jo
     assert bought["1"] >= 930
 
 
+def test_families_come_from_a_file(job, tmp_path):
+    give_slices(tmp_path, SLICES, "header")
+    (tmp_path / "families.json").write_text('[{"name": "zone", "key": ["zone_id"], "value": "weight"}]')
+    assert job("plan-configured", "--families", tmp_path / "families.json") == 0
+    assert [row["buy_at_most"] for row in table(tmp_path / "out/plan/plan.tsv")] == ["1"] * 12
+    assert job("plan-configured", "--families", tmp_path / "in/part-0") == 1
+
+
+def test_the_exported_parts_are_one_model(job, tmp_path):
+    give_slices(tmp_path, [PLAIN_SLICE | {"kpi_forecast": 0.5, "kpi_goal": 1.5}], "header")
+    assert job("export-model") == 0
+    text = "".join(part.read_text() for part in sorted(tmp_path.glob("out/2025_03_12_09/model.lp/part-*")))
+    number = re.search(r"x(\d+)", text)[1]
+    expected = """
+        Maximize value: + 1 x# - 333.0 short_kpi_1_# - 333.0 short_kpi_2_# - 333.0 short_kpi_3_# - 1000.0 short_pacing_#
+        Subject To
+        campaign_#: + 1.0 x# <= 1000
+        campaign_hour_#: + 1.0 x# <= 1000
+        cell_#: + 1.0 x# <= 30
+        kpi_1_#: + 0.5 x# + 1 short_kpi_1_# >= 0
+        kpi_2_#: - 0.5 x# + 1 short_kpi_2_# >= 0
+        kpi_3_#: - 1.0 x# + 1 short_kpi_3_# >= 0
+        pacing_#: + 1.0 x# + 1 short_pacing_# >= 1100
+        zone_hour_#: + 1.0 x# <= 30
+        Bounds 0 <= x# <= 1000 General x# End
+    """
+    assert re.sub(r"\\.*", "", text).split() == expected.replace("#", number).split()
+
+
 def test_preprocessing_reports_each_filter(spark, job, tmp_path):
     changes = [{}, {"skip_daily_goal": True}, {"forecast": 0}, {"zone_id": -1}, {"is_programmatic": True}]
     give_slices(tmp_path, [{**PLAIN_SLICE, **change} for change in changes], "h23")
