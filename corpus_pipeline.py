@@ -4,10 +4,15 @@ Each stage takes ``(spark, docs, sf_dir)`` and works on everything that the stag
 filters return the rows they keep with all their columns unchanged, whatever these are called. Null and empty
 texts go in the first stage, long ones are handled whole, and repeated rows leave the third stage as one. Rows
 that share an id, or have none, count as one document. An empty table gives an empty result.
+
+To run it: ``spark-submit corpus_pipeline.py --input <folder of tables> --output <folder>``.
 """
 
 from __future__ import annotations
 
+import argparse
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from slotwright.llm.decontamination import drop_contaminated
@@ -17,7 +22,9 @@ from slotwright.llm.quality_rules import drop_low_quality
 from slotwright.llm.queries import in_fold, load
 from slotwright.llm.simhash import drop_near_duplicates
 from slotwright.llm.tokenizing import read_tokenizer
-from slotwright.storage.scratch import materialize
+from slotwright.session import build_session
+from slotwright.storage.folders import replacing
+from slotwright.storage.scratch import IterationState
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,8 +62,25 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's ``documents``. Each result is written to shared storage and read again."""
-    docs = load(spark, sf_dir, "documents")
+    """Apply the stages to the folder's ``documents``.
+
+    Each result is written to shared storage as Parquet and read again. Only the newest one is kept there.
+    """
+    stored, docs = IterationState(), load(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs = stored.apply(docs, partial(stage, spark, sf_dir=sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("--input", required=True, help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("--output", required=True, help="folder to write the packed pieces to")
+    args = parser.parse_args()
+    spark = build_session()
+    with replacing(spark, args.output) as path:
+        run(spark, args.input).write.parquet(path)
+
+
+if __name__ == "__main__":
+    main()

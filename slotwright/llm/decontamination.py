@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from slotwright.llm.arrays import bounds_of, expand, find, flat_bytes, owners, runs, split_words, text_runs
 from slotwright.llm.joins import document_key, without
-from slotwright.llm.tasks import map_batches, text_or_empty
+from slotwright.llm.tasks import map_batches, map_texts, text_or_empty, with_fields
 from slotwright.storage.scratch import materialize
 
 SHINGLE_WORDS = 3
@@ -32,7 +32,7 @@ BLOCK_BYTES = 8 << 20
 BUCKETS = 1 << 16
 RUN_BYTES = 2 << 20
 CANDIDATES_AT_ONCE = 1 << 20
-MATCHES = "doc_id long, n_words long, spans array<struct<start long, end long>>, item_ids array<string>"
+MATCHES = "n_words long, spans array<struct<start long, end long>>, item_ids array<string>"
 # Words consist of ASCII letters and digits and of all characters beyond ASCII.
 WORD_BYTES = np.isin(np.arange(256), [*(string.ascii_letters + string.digits).encode(), *range(128, 256)])
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -52,25 +52,26 @@ def find_contamination(
     are returned each time and a null id is carried along. An item is listed once, and not at all if its id is
     null, though its windows still hit. Other columns are ignored. An empty benchmark hits nothing.
     """
-    if window_words < 1:
-        raise ValueError(f"a window must hold at least one word, not {window_words}")
-    texts = docs.select(F.col("doc_id").cast("long"), text_or_empty())
-    blocks = _blocks(benchmark, block_bytes)
-    if len(blocks) == 1:
-        matches = _join(texts, blocks[0], window_words)
-    else:
-        keyed = texts.withColumn("digest", F.md5("text"))
-        matches = _merged([materialize(_join(keyed, block, window_words)) for block in blocks])
-    hit = F.col("n_hit")
+    matches = _matches_in_blocks(docs, _blocks(benchmark, block_bytes), window_words)
     return matches.withColumn("n_hit", _covered(F.col("spans"))).withColumn(
-        "contaminated", (hit > 0) & (100 * hit >= min_percent * F.col("n_words"))
+        "contaminated", _is_contaminated(F.col("n_hit"), F.col("n_words"), min_percent)
     )
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window_words: int = 13, min_percent: int = 5) -> DataFrame:
-    """The rows that aren't contaminated, unchanged. Rows that share an id go if one of them does."""
-    found = find_contamination(docs, benchmark, window_words, min_percent)
-    return without(docs, found.where("contaminated"), document_key())
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, window_words: int = 13, min_percent: int = 5, block_bytes: int = BLOCK_BYTES
+) -> DataFrame:
+    """The rows that ``find_contamination`` doesn't call contaminated, unchanged.
+
+    With a benchmark of one block this is a plain filter. With more, the verdicts are joined back by id, so
+    rows that share an id go if one of them does.
+    """
+    blocks = _blocks(benchmark, block_bytes)
+    if len(blocks) == 1:
+        found = _matcher(docs, blocks[0], window_words)
+        return docs.where(~_is_contaminated(_covered(found["spans"]), found["n_words"], min_percent))
+    is_contaminated = _is_contaminated(_covered(F.col("spans")), F.col("n_words"), min_percent)
+    return without(docs, _matches_in_blocks(docs, blocks, window_words).where(is_contaminated), document_key())
 
 
 class Windows:
@@ -153,9 +154,22 @@ def _blocks(benchmark: DataFrame, block_bytes: int) -> list[DataFrame]:
     return [items.where(bucket.between(run.start, run.stop - 1)) for run in filled]
 
 
-def _join(texts: DataFrame, items: DataFrame, window_words: int) -> DataFrame:
-    """Match all documents against one block of items. A ``digest`` column is carried along."""
-    context = texts.sparkSession.sparkContext
+def _matches_in_blocks(docs: DataFrame, blocks: list[DataFrame], window_words: int) -> DataFrame:
+    def matches(block: DataFrame) -> DataFrame:
+        keyed = docs.select("doc_id", "text", F.md5("text").alias("digest"))
+        found = with_fields(keyed, _matcher(docs, block, window_words)).drop("text")
+        return found.withColumn("item_ids", F.sort_array(F.array_distinct(F.array_compact("item_ids"))))
+
+    if len(blocks) == 1:
+        return matches(blocks[0]).drop("digest")
+    return _merged([materialize(matches(block)) for block in blocks])
+
+
+def _matcher(docs: DataFrame, items: DataFrame, window_words: int) -> Column:
+    """Count the shingles of one block of items in all documents, and return each text's matches with it."""
+    if window_words < 1:
+        raise ValueError(f"a window must hold at least one word, not {window_words}")
+    context = docs.sparkSession.sparkContext
     own_windows = Windows(items.toArrow(), window_words)
     windows = context.broadcast(own_windows)
 
@@ -167,20 +181,16 @@ def _join(texts: DataFrame, items: DataFrame, window_words: int) -> DataFrame:
                     np.add.at(counts, find(windows.value.shingles, keys)[1], 1)
         yield {"shingle": np.flatnonzero(counts), "count": counts[counts > 0]}
 
-    counted = map_batches(texts.select("text"), count, "shingle long, count long").groupBy("shingle").sum("count")
-    shingles, counts = (column.to_numpy() for column in counted.toArrow().columns)
+    counted = map_batches(docs.select(text_or_empty()), count, "shingle long, count long")
+    shingles, counts = (column.to_numpy() for column in counted.groupBy("shingle").sum("count").toArrow().columns)
     frequencies = np.zeros(len(own_windows.shingles), np.int64)
     frequencies[shingles] = counts
     prefixes = context.broadcast(own_windows.prefixes(frequencies))
 
-    def match(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        for batch in batches:
-            for run in text_runs(batch["text"], RUN_BYTES):
-                carried = {name: batch[name][run] for name in batch.schema.names}
-                yield carried | _matches(carried["text"], windows.value, prefixes.value)
+    def match(texts: pa.Array) -> dict:
+        return _matches(texts, windows.value, prefixes.value)
 
-    matches = map_batches(texts, match, f"{MATCHES}, digest string" if "digest" in texts.columns else MATCHES)
-    return matches.withColumn("item_ids", F.sort_array(F.array_distinct(F.array_compact("item_ids"))))
+    return map_texts(docs.sparkSession, "text", match, MATCHES, RUN_BYTES)
 
 
 def _occurrences(
@@ -247,6 +257,10 @@ def _merged(per_block: list[DataFrame]) -> DataFrame:
     )
 
 
+def _is_contaminated(n_hit: Column, n_words: Column, min_percent: int) -> Column:
+    return 100 * n_hit >= F.greatest(min_percent * n_words, F.lit(1))
+
+
 def _covered(spans: Column) -> Column:
     """How many positions the sorted spans cover."""
 

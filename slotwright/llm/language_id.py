@@ -17,6 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from slotwright.functions.numbers import clamp
 from slotwright.llm.arrays import sums, text_runs
 from slotwright.llm.kneser_ney import CharacterModel, ngram_hashes
 from slotwright.llm.tasks import map_batches, map_texts, text_or_empty, with_fields
@@ -29,8 +30,9 @@ RUN_BYTES = 2 << 20
 MAX_NGRAMS = 4_000_000
 # One in this many texts is kept out of the first fit, to calibrate on.
 CALIBRATION_FOLDS = 10
-# Foreign text is taken to cost at most this many times as much as a language's own.
-FOREIGN_RATIO = 4.0
+# Foreign text is taken to cost between these multiples of a language's own. Models learn a little of each
+# other from quotations, which would otherwise put the limit so low that a text with a quotation fails it.
+FOREIGN_RATIOS = (2.25, 4.0)
 
 
 @dataclass(frozen=True)
@@ -172,7 +174,7 @@ def _calibrate(unseen: DataFrame, identifier: LanguageIdentifier) -> dict[str, C
         .agg(
             F.avg("entropy"),
             F.stddev_pop("entropy"),
-            F.avg(F.least("runner_up", FOREIGN_RATIO * F.col("entropy"))),
+            F.avg(clamp(F.col("runner_up"), *[ratio * F.col("entropy") for ratio in FOREIGN_RATIOS])),
             1 / F.avg(1 / F.greatest("n_scored", F.lit(1))),
         )
     )

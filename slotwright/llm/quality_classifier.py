@@ -30,7 +30,7 @@ from slotwright.scale.shipping import ship_package
 SHARD_ROWS = 2_000
 SHARD_BYTES = 16 << 20
 # A text counts as this many words longer, so that a few words cannot be strong evidence.
-SMOOTHING_WORDS = 20
+SMOOTHING_WORDS = 5
 # By byte: 0 for white space and control characters, 2 for punctuation, 1 for the rest.
 WORD_CLASSES = np.uint8(np.arange(256) > 32)
 WORD_CLASSES[list(string.punctuation.encode())] = 2

@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 
 from slotwright.llm import queries
-from slotwright.llm.decontamination import Windows, find_contamination
+from slotwright.llm.decontamination import Windows, drop_contaminated, find_contamination
 from tests.helpers import assert_same_rows, rows_of
 from tests.llm.brute_force import contamination
 from tests.llm.corpora import odd_rows, prose, sample_rows, table, with_clashes
@@ -22,6 +22,7 @@ def assert_exact(spark, rows: list[tuple], items: list[tuple], size: int = 13, *
     found = find_contamination(docs, with_clashes(table(spark, items, ITEMS), "doc_id"), size, **settings)
     expected = [{"doc_id": row[0], **contamination(row[1], items, size)} for row in rows]
     assert_same_rows(rows_of(found), expected, COLUMNS)
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("EvalPython") <= 1
 
 
 @pytest.mark.parametrize("block_bytes", [10**6, 500])
@@ -46,6 +47,13 @@ def test_empty_tables(spark, rows, items):
     assert_exact(spark, rows, items)
 
 
+@pytest.mark.parametrize("block_bytes", [10**6, 1])
+def test_hits_from_several_items_add_up_to_a_dropped_document(spark, block_bytes):
+    docs = table(spark, [(1, f"a b {prose(1, 70)} c d"), (2, f"a b {prose(2, 70)}"), (3, None)])
+    kept = drop_contaminated(docs, table(spark, [(1, "a b"), (2, "c d")], ITEMS), block_bytes=block_bytes)
+    assert sorted(row.doc_id for row in kept.collect()) == [2, 3]
+
+
 def test_spans_say_where_the_hits_are(spark):
     found = find_contamination(table(spark, [(1, "x a b c d y z c d e")]), table(spark, [(1, "a b c d e")], ITEMS), 3)
     assert found.first().spans == [(1, 5), (7, 10)]

@@ -67,6 +67,15 @@ def test_known_languages_are_recognised_and_others_rejected(spark, identifier):
         assert row["lang"] in (None, row["lang_pred"])
 
 
+def test_a_quotation_in_another_language_does_not_get_a_text_rejected(spark):
+    def quoting(n: int, words: int) -> tuple:
+        return n, f"{prose(n, 80, KNOWN[n % 2])} {prose(n, words, KNOWN[1 - n % 2])}", KNOWN[n % 2]
+
+    learned = train_language_identifier(table(spark, [quoting(n, 6) for n in range(400)]))
+    found = rows_of(identify_language(table(spark, [quoting(n, 40) for n in range(400, 420)]), learned))
+    assert all(row["lang_pred"] == row["lang"] and not row["rejected"] for row in found)
+
+
 def test_pruned_models_keep_their_bound(spark):
     pruned = train_language_identifier(table(spark, TRAINING), max_ngrams=900)
     assert [0 < len(model.levels[-1].ngrams) <= 300 for model in pruned.models.values()] == [True] * 3
