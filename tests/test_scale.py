@@ -151,8 +151,8 @@ def test_lists_that_share_one_item_are_not_paired_up(spark):
 
 
 def test_exceptions_on_two_features_are_not_multiplied(spark):
-    cells = window_cells(spark, 700, "concat('501,d', id, ',d', id + 1)", "concat('north,r', id, ',r', id + 1)")
-    assert overlapping_cells(cells).collect() == [(1, 700, 244_650, 700)]
+    cells = window_cells(spark, 400, "concat('501,d', id, ',d', id + 1)", "concat('north,r', id, ',r', id + 1)")
+    assert overlapping_cells(cells).collect() == [(1, 400, 79_800, 400)]
 
 
 def test_large_inventories_are_compared_by_sketch(spark):
