@@ -8,26 +8,28 @@ that is more than the language's limit, which is calibrated on documents that th
 from __future__ import annotations
 
 import math
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotwright.functions.numbers import clamp
 from slotwright.llm.arrays import sums, text_runs
 from slotwright.llm.kneser_ney import CharacterModel, ngram_hashes
 from slotwright.llm.tasks import map_batches, map_texts, text_or_empty, with_fields
-from slotwright.scale.joins import attach
+from slotwright.sources.literals import literal_rows
 from slotwright.storage.scratch import materialize
 
 UNDETERMINED = "und"
 PREDICTION = "lang_pred string, score double, rejected boolean, entropy double, runner_up double, n_scored long"
 RUN_BYTES = 2 << 20
 MAX_NGRAMS = 4_000_000
+BINS_PER_DOUBLING = 8
 # One in this many texts is kept out of the first fit, to calibrate on.
 CALIBRATION_FOLDS = 10
 # Foreign text is taken to cost between these multiples of a language's own. Models learn a little of each
@@ -143,17 +145,17 @@ def _count_ngrams(labelled: DataFrame, order: int) -> DataFrame:
 
 
 def _most_frequent(counts: DataFrame, max_ngrams: int) -> DataFrame:
-    """Find each language's lowest affordable count in its counts of counts, which are few."""
-    share = max_ngrams // max(1, counts.select("lang").distinct().count())
-    as_frequent = F.sum("ngrams").over(Window.partitionBy("lang").orderBy(F.desc("count")))
-    floors = (
-        counts.groupBy("lang", "count")
-        .agg(F.count("*").alias("ngrams"))
-        .select("lang", F.when(as_frequent <= share, F.col("count")).alias("affordable"))
-        .groupBy("lang")
-        .agg(F.min("affordable").alias("floor"))
-    )
-    return attach(counts, materialize(floors), ["lang"]).where(F.col("count") >= F.col("floor")).drop("floor")
+    """Cut each language off by a histogram of the counts' logarithms, which has a few hundred bins."""
+    magnitude = F.floor(BINS_PER_DOUBLING * F.log2("count"))
+    histogram = counts.groupBy("lang", magnitude).agg(F.count("*")).collect()
+    languages = sorted({lang for lang, _, _ in histogram})
+    kept, lowest = Counter(), dict.fromkeys(languages, 64 * BINS_PER_DOUBLING)
+    for lang, level, ngrams in sorted(histogram, reverse=True):
+        kept[lang] += ngrams
+        if kept[lang] * len(languages) <= max_ngrams:
+            lowest[lang] = level
+    floors = literal_rows(counts.sparkSession, lowest.items(), "lang string, lowest long")
+    return counts.join(F.broadcast(floors), "lang").where(magnitude >= F.col("lowest")).drop("lowest")
 
 
 def _fit(counts: pa.Table, column: str, order: int) -> dict[str, CharacterModel]:
