@@ -31,6 +31,7 @@ def map_batches(rows: DataFrame, task: Callable[[Iterator[pa.RecordBatch]], Iter
     def run(batches):
         for columns in task(batch for batch in batches if batch.num_rows):
             yield pa.RecordBatch.from_pydict(columns, arrow_schema)
+        _release_memory()
 
     return rows.mapInArrow(run, fields)
 
@@ -45,6 +46,7 @@ def map_texts(
 
     def run(texts: pa.Array) -> pa.Array:
         parts = [pa.RecordBatch.from_pydict(compute(texts[run]), arrow_schema) for run in text_runs(texts, run_bytes)]
+        _release_memory()
         return pa.chunked_array([part.to_struct_array() for part in parts], pa.struct(arrow_schema)).combine_chunks()
 
     return F.arrow_udf(run, fields)(text_or_empty(column))
@@ -53,3 +55,8 @@ def map_texts(
 def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     """Add the struct's fields as columns; they replace columns of the same names."""
     return rows.withColumns({name: struct[name] for name in rows.select(struct).schema[0].dataType.names})
+
+
+def _release_memory() -> None:
+    """Workers outlive their tasks, and Arrow would keep what it has freed while they wait."""
+    pa.default_memory_pool().release_unused()

@@ -23,9 +23,9 @@ from tokenizers import Tokenizer
 from slotwright.llm.arrays import binaries, classify, flat_bytes, text_runs
 
 ID_TYPE = np.dtype("<u4")
-RUN_BYTES = 6 << 20
+RUN_BYTES = 2 << 20
 LIBRARY_CALL_BYTES = 8 << 10
-REMEMBERED_CHUNKS = 400_000
+REMEMBERED_CHUNKS = 200_000
 REMEMBERED_CHUNK_BYTES = 64
 # How byte-level vocabularies spell a space.
 SPACE_TOKEN = "Ġ"
