@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -11,30 +13,27 @@ from slotwright.scale.joins import attach
 from slotwright.storage.scratch import materialize
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_lines(spark: SparkSession, path: str, parse: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Every line of the files under ``path`` as ``(file_name, line_no, line_text)``; empty files add none.
 
     Large files are still read in parallel blocks: a line's number is its place in its block plus the
-    line counts of the blocks before it.
+    line counts of the blocks before it. The lines are stored to count them. ``parse`` saves a second copy by
+    reshaping each row on its way there; it must keep every row, and pass the first two columns on unread.
     """
     try:
         text = spark.read.option("recursiveFileLookup", True).text(path)
     except AnalysisException as error:
         raise InputError(f"cannot read {path}: {error.getMessage()}") from error
-    lines = materialize(
-        text.select(
-            F.col("_metadata.file_path").alias("file_name"),
-            F.col("_metadata.file_block_start").alias("block"),
-            F.monotonically_increasing_id().alias("place"),
-            F.col("value").alias("line_text"),
-        )
+    position = F.struct(
+        F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("place")
     )
+    lines = text.select("_metadata.file_path", position, "value").toDF("file_name", "line_no", "line_text")
+    lines = materialize(parse(lines) if parse else lines).select("*", "line_no.*")
     lines_so_far = F.sum("size").over(Window.partitionBy("file_name").orderBy("block"))
     shifts = (
         lines.groupBy("file_name", "block")
         .agg(F.count("*").alias("size"), F.max("place").alias("last_place"))
         .select("file_name", "block", (lines_so_far - F.col("last_place")).alias("shift"))
     )
-    return attach(lines, shifts, ["file_name", "block"]).select(
-        "file_name", (F.col("place") + F.col("shift")).alias("line_no"), "line_text"
-    )
+    numbered = attach(lines, shifts, ["file_name", "block"]).withColumn("line_no", F.col("place") + F.col("shift"))
+    return numbered.drop("block", "place", "shift")
