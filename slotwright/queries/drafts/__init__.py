@@ -47,7 +47,7 @@ def plan_objective(spark: SparkSession, data_dir: str, run: PlanRun = DEFAULT_RU
 
 def configured_family_audit(spark: SparkSession, data_dir: str, run: PlanRun = DEFAULT_RUN) -> DataFrame:
     """The proposal against every hard and soft constraint of the delivery configuration."""
-    model = ConfiguredModel(prepared_hours(spark, data_dir, run), DELIVERY_FAMILIES)
+    model = ConfiguredModel(regular_slices(prepared_hours(spark, data_dir, run)), DELIVERY_FAMILIES)
     draft = load_table(spark, data_dir, "draft_allocations")
     return model.audit(materialize(drafts.with_draft(model.variables(), draft)))
 

@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from slotwright.allocation.targets import shortfalls
 from slotwright.functions.keys import HOURLY_VARIABLE
 from slotwright.operators import hourly, targets
-from slotwright.operators.families import STANDARD_FAMILIES, ConfiguredModel
+from slotwright.operators.families import build_constraints
 from slotwright.operators.variables import (
     campaign_hour_limits,
     cell_competition,
     is_scored,
     kpi_figures,
     model_size,
+    regular_slices,
     window_variables,
 )
 from slotwright.queries.inputs import DEFAULT_RUN, prepared_hours, prepared_windows, variables
@@ -70,7 +71,7 @@ def kpi_goal_tiers(spark: SparkSession, data_dir: str, run: PlanRun = DEFAULT_RU
 
 def configured_constraint_families(spark: SparkSession, data_dir: str, run: PlanRun = DEFAULT_RUN) -> DataFrame:
     """The hard and soft constraints of the standard configuration."""
-    return ConfiguredModel(prepared_hours(spark, data_dir, run), STANDARD_FAMILIES).constraints()
+    return build_constraints(regular_slices(prepared_hours(spark, data_dir, run)))
 
 
 def window_model_targets(spark: SparkSession, data_dir: str, run: PlanRun = DEFAULT_RUN) -> DataFrame:
