@@ -15,6 +15,8 @@ from slotwright.scale.shipping import ship_package
 
 # Texts are worked on in runs of about this many bytes, which bounds a task's temporary arrays.
 RUN_BYTES = 1 << 20
+# A batch is held several times over, outside the executor's heap. Sessions that name no size get a small one.
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20
 
 
 def text_or_empty(column: str = "text") -> Column:
@@ -24,7 +26,7 @@ def text_or_empty(column: str = "text") -> Column:
 
 def map_batches(rows: DataFrame, task: Callable[[Iterator[pa.RecordBatch]], Iterator[dict]], schema: str) -> DataFrame:
     """``mapInArrow`` for a task that yields its batches as columns by name."""
-    ship_package(rows.sparkSession)
+    _prepare(rows.sparkSession)
     fields = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(fields)
 
@@ -40,7 +42,7 @@ def map_texts(
     spark: SparkSession, column: str, compute: Callable[[pa.Array], dict], schema: str, run_bytes: int = RUN_BYTES
 ) -> Column:
     """A struct per row. ``compute`` gets runs of texts, never null, and returns the fields by name."""
-    ship_package(spark)
+    _prepare(spark)
     fields = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(fields)
 
@@ -57,6 +59,12 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     return rows.withColumns({name: struct[name] for name in rows.select(struct).schema[0].dataType.names})
 
 
+def _prepare(spark: SparkSession) -> None:
+    ship_package(spark)
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
+
 def _release_memory() -> None:
     """Workers outlive their tasks, and Arrow would keep what it has freed while they wait."""
     pa.default_memory_pool().release_unused()
