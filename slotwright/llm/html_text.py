@@ -11,11 +11,12 @@ import re
 import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from itertools import count, repeat, zip_longest
+from itertools import zip_longest
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from slotwright.llm.html_style import Cascade
 from slotwright.llm.html_tree import BLOCKS, CELLS, HEADINGS, LISTS, TABLE_PARTS, Element, Tree
 from slotwright.llm.tasks import map_texts, with_fields
 
@@ -37,8 +38,6 @@ MAX_TABLE_DEPTH = 4
 MAX_INDENT = 40
 
 _COLLAPSIBLE = re.compile("  +")
-_CSS_COMMENT = re.compile(r"/\*.*?(?:\*/|\Z)", re.DOTALL)
-_DECLARATION = re.compile(r"(?:^|;)\s*(display|visibility|white-space)\s*:\s*([a-z-]+)")
 
 
 def extract_text(pages: DataFrame, html: str = "html") -> DataFrame:
@@ -58,7 +57,7 @@ def render(html: str) -> str:
     """The visible text of one page."""
     tree, page = Tree(html), _Lines()
     # Each element is a generator that yields those of its children, so depth doesn't use up the call stack.
-    pending = [_lay_out(tree.root, page, _Context(_style_rules(tree.style_sheets), repeat("- ")))]
+    pending = [_lay_out_all(tree.root.children, page, _Context(Cascade.of(tree.style_sheets), _Markers()))]
     while pending:
         if child := next(pending[-1], None):
             pending.append(child)
@@ -71,14 +70,29 @@ def render(html: str) -> str:
 class _Context:
     """What an element inherits."""
 
-    rules: dict[str, dict[str, str]]
-    markers: Iterator[str]
+    cascade: Cascade
+    markers: _Markers
     visible: bool = True
     preformatted: bool = False
     in_list: bool = False
     table_depth: int = 0
 
 
+@dataclass
+class _Markers:
+    """The bullets of a list or, if it has a ``number`` to begin with, its numbers."""
+
+    number: int | None = None
+    step: int = 1
+
+    def take(self, item: Element) -> str:
+        if self.number is None:
+            return "- "
+        number = _number(item, "value", self.number)
+        self.number = number + self.step
+        return f"{number}. "
+
+
 class _Lines:
     """The lines of a page or table cell. ``marker`` stands in for the indent of the next line."""
 
@@ -130,7 +144,7 @@ def _lay_out(element: Element, out: _Lines, outer: _Context) -> Iterator:
     spaced = tag in SPACED and not (tag in LISTS and outer.in_list)
     if is_block:
         out.end_block(spaced)
-    lead = next(context.markers) if tag == "li" and is_block else "  " if tag in INDENTED else ""
+    lead = context.markers.take(element) if tag == "li" and is_block else "  " if tag in INDENTED else ""
     if lead:
         out.marker = (out.marker or indent)[:MAX_INDENT] + lead
         out.indent = " " * len(out.marker)
@@ -213,12 +227,12 @@ def _width(text: str) -> int:
     return max(1, sum(1 + (unicodedata.east_asian_width(c) in "WF") for c in text if not unicodedata.combining(c)))
 
 
-def _markers(element: Element) -> Iterator[str]:
+def _markers(element: Element) -> _Markers:
     if element.tag != "ol":
-        return repeat("- ")
+        return _Markers()
     backwards = "reversed" in element.attributes
     first = _number(element, "start", sum(_tag(child) == "li" for child in element.children) if backwards else 1)
-    return map("{}. ".format, count(first, -1 if backwards else 1))
+    return _Markers(first, -1 if backwards else 1)
 
 
 def _style(element: Element, context: _Context) -> tuple[str, _Context]:
@@ -226,36 +240,18 @@ def _style(element: Element, context: _Context) -> tuple[str, _Context]:
     tag, attributes = element.tag, element.attributes
     if tag in NEVER_SHOWN or "hidden" in attributes or (tag == "dialog" and "open" not in attributes):
         return "none", context
-    style = {"white-space": "pre"} if tag in PREFORMATTED else {}
-    if context.rules:
-        names = [*(f".{name}" for name in attributes.get("class", "").split()), f"#{attributes.get('id', '')}"]
-        for selector in [tag, *(prefix + name for name in names for prefix in ("", tag))]:
-            style.update(context.rules.get(selector, ()))
-    if "style" in attributes:
-        style.update(_DECLARATION.findall(attributes["style"].lower()))
+    style, cascade = context.cascade.apply(element)
+    if cascade is not context.cascade:
+        context = replace(context, cascade=cascade)
+    if tag in PREFORMATTED:
+        style.setdefault("white-space", "pre")
     if style.get("visibility") in ("visible", "hidden", "collapse"):
         context = replace(context, visible=style["visibility"] == "visible")
     if "white-space" in style:
-        context = replace(context, preformatted=style["white-space"].startswith("pre"))
+        context = replace(context, preformatted=style["white-space"].startswith(("pre", "break-spaces")))
     return style.get("display", "block" if tag in ON_OWN_LINE else "inline"), context
 
 
-def _style_rules(sheets: list[str]) -> dict[str, dict[str, str]]:
-    """The declarations that affect text, by selector. Rules inside at-rules are conditional, and skipped."""
-    rules: dict[str, dict[str, str]] = {}
-    for sheet in sheets:
-        pieces = re.split("([{}])", _CSS_COMMENT.sub("", sheet))
-        heads = []
-        for text, brace in zip(pieces[::2], pieces[1::2]):
-            if brace == "{":
-                heads.append(text.rpartition(";")[2])
-            elif heads:
-                selectors, declarations = heads.pop().split(","), _DECLARATION.findall(text.lower())
-                for selector in selectors if declarations and not heads else ():
-                    rules.setdefault(selector.strip(), {}).update(declarations)
-    return rules
-
-
 def _tag(node: Element | str) -> str:
     return node.tag if isinstance(node, Element) else ""
 

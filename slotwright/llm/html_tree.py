@@ -87,7 +87,8 @@ class Tree:
                     text = html[position : _RAW_TEXT_ENDS[tag].search(html, position).start()]
                     self._add_text(text, escaped=tag == "textarea")
                     position += len(text)
-                    if tag == "style" and self._open[-1].attributes.get("media") != "print":
+                    is_inert = self._open[-1].attributes.get("media") == "print" or self._depths["template"]
+                    if tag == "style" and not is_inert:
                         self.style_sheets.append(text)
         self._add_text(html[position:])
 

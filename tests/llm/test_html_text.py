@@ -41,8 +41,23 @@ VISIBILITY = {
     "<details><summary>s</summary>a</details><details open>b</details><dialog>c</dialog>": "s\nb",
     "<nav>menu</nav><p aria-hidden=true>seen</p><footer>foot</footer>": "menu\n\nseen\n\nfoot",
 }
+CASCADE = {
+    "<style>.off {display:none} .on {display:block}</style><p class='on off'>a<p class=off>b": "a",
+    "<style>p.on {display:block} .off {display:none}</style><p class='on off'>a<div class='on off'>b": "a",
+    "<style>.off {display:none !important}</style><p class=off style='display:block'>a<p>b": "b",
+    "<style>#x {display:none}</style><p id=x style='display:block'>a": "a",
+    "<p style='display:none!important;display:block'>a<p style='display:none;display:block'>b": "b",
+    "<style>.tab {display:none} .tab.open {display:block}</style><p class=tab>a<p class='open tab'>b": "b",
+    "<style>.menu UL {display:none}</style><div class=menu>a<div><ul><li>b</div></div><ul><li>c": "a\n\n- c",
+    "<style>div>b {display:none}</style><div><b>a</b><i><b>b</b></i></div>": "b",
+    "<style>[data-x='1'], p[lang] {display:none}</style><p data-x=1>a<p data-x=2>b<p lang=en>c": "b",
+    "<style>table > tbody > tr > .x {display:none}</style><table><td class=x>a<td>b</table>": "b",
+    "<style>p:hover, i + p, :not(a, p, b), > p, p > {display:none}</style><p>a": "a",
+    "<template><style>p {display:none}</style></template><p>a": "a",
+}
 LISTS = {
     "<ul><li>a<li>b<ol start=9><li>c<br>d<li>e</ol><li>f</ul>g": "- a\n- b\n  9. c\n     d\n  10. e\n- f\n\ng",
+    "<ol><li>a<li value=7>b<li>c</ol><ul><li value=3>d": "1. a\n7. b\n8. c\n\n- d",
     "<ol reversed><li>a<li>b</ol>": "2. a\n1. b",
     "<ol><li hidden>a<li><p>b</p><li></ol>c": "1. b\n\nc",
 }
@@ -56,7 +71,7 @@ TABLES = {
 TAGS = "p b div li ul ol td tr table tbody caption pre h1 dd option br body".split()
 
 
-@pytest.mark.parametrize(("source", "text"), (BLOCKS | IMPLIED_TAGS | VISIBILITY | LISTS | TABLES).items())
+@pytest.mark.parametrize(("source", "text"), (BLOCKS | IMPLIED_TAGS | VISIBILITY | CASCADE | LISTS | TABLES).items())
 def test_rendering(source, text):
     assert render(source) == text
 
@@ -73,6 +88,11 @@ def test_very_deep_pages_are_rendered_whole(opening):
     assert render(f"{opening}x " * 5000).count("x") == 5000
 
 
+def test_many_rules_and_deep_nesting_do_not_multiply():
+    rules = "".join(f".c{number} div div b {{display:none}}" for number in range(5000))
+    assert render(f"<style>{rules}</style><b>x</b><div class=c7>{'<div><b>x</b>' * 5000}").count("x") == 2
+
+
 def test_odd_rows(spark):
     pages = [(1, None, None), (2, "u", ""), (None, "u", "<p>a"), (3, "u", "b"), (3, "u", "b")]
     pages.append((4, "u", "<p>c" * 100_000))
