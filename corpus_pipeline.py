@@ -3,7 +3,7 @@
 Each stage takes ``(spark, docs, sf_dir)`` and works on everything that the stage before it kept. The four
 filters return the rows they keep with all their columns unchanged, whatever these are called. Null and empty
 texts go in the first stage, long ones are handled whole, and repeated rows leave the third stage as one. Rows
-that share an id, or have none, count as one document. An empty table gives an empty result.
+that share an id, or have none, are judged by their own texts. An empty table gives an empty result.
 
 To run it: ``spark-submit corpus_pipeline.py --input <folder of tables> --output <folder>``.
 """
@@ -19,7 +19,7 @@ from slotwright.llm.decontamination import drop_contaminated
 from slotwright.llm.language_id import drop_unidentified, train_language_identifier
 from slotwright.llm.packing import pack_documents, pieces_of
 from slotwright.llm.quality_rules import drop_low_quality
-from slotwright.llm.queries import in_fold, load
+from slotwright.llm.queries import load
 from slotwright.llm.simhash import drop_near_duplicates
 from slotwright.llm.tokenizing import read_tokenizer
 from slotwright.session import build_session
@@ -34,7 +34,7 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the corpus's languages from its ``lang`` column, and drop texts that are in none of them."""
-    return drop_unidentified(docs, train_language_identifier(docs.where(~in_fold(2, of=4))))
+    return drop_unidentified(docs, train_language_identifier(docs))
 
 
 def simhash_near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -52,7 +52,7 @@ def find_contamination(
     are returned each time and a null id is carried along. An item is listed once, and not at all if its id is
     null, though its windows still hit. Other columns are ignored. An empty benchmark hits nothing.
     """
-    matches = _matches_in_blocks(docs, _blocks(benchmark, block_bytes), window_words)
+    matches = _matches_in_blocks(docs, _blocks(benchmark, block_bytes), window_words).drop("key")
     return matches.withColumn("n_hit", _covered(F.col("spans"))).withColumn(
         "contaminated", _is_contaminated(F.col("n_hit"), F.col("n_words"), min_percent)
     )
@@ -63,15 +63,16 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows that ``find_contamination`` doesn't call contaminated, unchanged.
 
-    With a benchmark of one block this is a plain filter. With more, the verdicts are joined back by id, so
-    rows that share an id go if one of them does.
+    With a benchmark of one block this is a plain filter. With more, the verdicts are joined back. Either
+    way, rows that share an id or have none are judged apart.
     """
     blocks = _blocks(benchmark, block_bytes)
     if len(blocks) == 1:
         found = _matcher(docs, blocks[0], window_words)
         return docs.where(~_is_contaminated(_covered(found["spans"]), found["n_words"], min_percent))
     is_contaminated = _is_contaminated(_covered(F.col("spans")), F.col("n_words"), min_percent)
-    return without(docs, _matches_in_blocks(docs, blocks, window_words).where(is_contaminated), document_key())
+    contaminated = _matches_in_blocks(docs, blocks, window_words).where(is_contaminated)
+    return without(docs, contaminated.select("key"), document_key())
 
 
 class Windows:
@@ -156,12 +157,12 @@ def _blocks(benchmark: DataFrame, block_bytes: int) -> list[DataFrame]:
 
 def _matches_in_blocks(docs: DataFrame, blocks: list[DataFrame], window_words: int) -> DataFrame:
     def matches(block: DataFrame) -> DataFrame:
-        keyed = docs.select("doc_id", "text", F.md5("text").alias("digest"))
+        keyed = docs.select("doc_id", "text", document_key().alias("key"))
         found = with_fields(keyed, _matcher(docs, block, window_words)).drop("text")
         return found.withColumn("item_ids", F.sort_array(F.array_distinct(F.array_compact("item_ids"))))
 
     if len(blocks) == 1:
-        return matches(blocks[0]).drop("digest")
+        return matches(blocks[0])
     return _merged([materialize(matches(block)) for block in blocks])
 
 
@@ -250,10 +251,10 @@ def _merged(per_block: list[DataFrame]) -> DataFrame:
 
     return (
         reduce(DataFrame.unionByName, per_block)
-        .groupBy("doc_id", "digest", "n_words")
+        .groupBy("doc_id", "key", "n_words")
         .agg(united("spans"), united("item_ids"), F.count("*").alias("rows"))
         .withColumn("copy", F.explode(F.sequence(F.lit(1), "rows", F.lit(len(per_block)))))
-        .drop("digest", "rows", "copy")
+        .drop("rows", "copy")
     )
 
 

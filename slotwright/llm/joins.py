@@ -28,18 +28,22 @@ def join_back(rows: DataFrame, groups: DataFrame, key: str, size: str) -> DataFr
 
 
 def without(rows: DataFrame, unwanted: DataFrame, key: Column) -> DataFrame:
-    """The rows whose ``key``, which is never null, doesn't occur in ``unwanted``.
+    """The rows whose ``key``, which is never null, doesn't occur in the one column of ``unwanted``.
 
     The unwanted keys are stored and measured. If they are few, they are broadcast and the wide rows stay
     where they are; otherwise both sides are shuffled by key.
     """
-    keys = materialize(unwanted.select(key.alias("key")))
+    keys = materialize(unwanted.toDF("key").distinct())
     size = keys.agg(F.sum(F.length(F.col("key").cast("string")) + SLOT_BYTES)).first()[0] or 0
     # Nested, the rows' own columns cannot clash with the key's name.
     nested = rows.select(key.alias("key"), F.struct("*").alias("row"))
     return nested.join(F.broadcast(keys) if size <= MAX_BROADCAST_BYTES else keys, "key", "left_anti").select("row.*")
 
 
-def document_key(column: str = "doc_id") -> Column:
-    """The id as a join key: rows without an id count as one document, with the largest possible id."""
-    return F.coalesce(F.col(column).cast("long"), F.lit(2**63 - 1))
+def document_key(*more: Column | str) -> Column:
+    """A join key that tells documents apart even if they share an id or have none.
+
+    It holds the id and a hash of the text and of any ``more`` columns that a verdict depends on. It is never
+    null, and sorts by id, with missing ids last.
+    """
+    return F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", F.xxhash64("text", *more).alias("content"))

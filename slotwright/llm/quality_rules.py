@@ -70,20 +70,12 @@ def judge_documents(docs: DataFrame, host: str = "source", rules: QualityRules =
     empty text has no words and is too short. Texts of any length are measured whole, repeated rows count
     each time, a null id is carried along, and other columns are ignored. No rows give no rows.
     """
-    measured = materialize(measure(docs, host).withColumn("failed_rules", _failed_rules(rules)))
-    hosts = materialize(judge_hosts(measured, rules))
-    verdict = F.col("host_verdict")
-    allowed = (verdict == "trusted") | ((verdict == "watched") & (F.size("failed_rules") == 0))
-    return (
-        join_back(measured, hosts, "host", "host_documents")
-        .withColumn("base_failed", F.arrays_overlap("failed_rules", F.lit(BASE_RULES)))
-        .withColumn("kept", ~F.col("base_failed") & allowed)
-    )
+    return _judge(docs, host, rules).drop("key")
 
 
 def drop_low_quality(docs: DataFrame, host: str = "source", rules: QualityRules = QualityRules()) -> DataFrame:
-    """The rows that ``judge_documents`` keeps, unchanged. Rows that share an id go if one of them does."""
-    return without(docs, judge_documents(docs, host, rules).where(~F.col("kept")), document_key())
+    """The rows that ``judge_documents`` keeps, unchanged. Rows that share an id or have none are judged apart."""
+    return without(docs, _judge(docs, host, rules).where(~F.col("kept")).select("key"), document_key(host))
 
 
 def measure(docs: DataFrame, host: str) -> DataFrame:
@@ -106,7 +98,8 @@ def measure(docs: DataFrame, host: str) -> DataFrame:
     # As one-element arrays, the words and lines are split once and not again for every count.
     figures = F.zip_with(F.array(F.regexp_extract_all(text, F.lit(WORD), 0)), F.array(lines), counts)
     name = F.regexp_extract(F.lower(F.trim(F.coalesce(F.col(host), F.lit("")))), HOST, 1)
-    return docs.select("doc_id", "text", name.alias("host")).select("doc_id", "host", F.inline(figures))
+    named = docs.select("doc_id", "text", document_key(host).alias("key"), name.alias("host"))
+    return named.select("doc_id", "key", "host", F.inline(figures))
 
 
 def judge_hosts(measured: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
@@ -139,6 +132,18 @@ def fit_prior(hosts: DataFrame) -> BetaPrior:
     return BetaPrior(mean, min(max(mean * (1 - mean) * (1 - chance) / excess - 1, weakest), strongest))
 
 
+def _judge(docs: DataFrame, host: str, rules: QualityRules) -> DataFrame:
+    measured = materialize(measure(docs, host).withColumn("failed_rules", _failed_rules(rules)))
+    hosts = materialize(judge_hosts(measured, rules))
+    verdict = F.col("host_verdict")
+    allowed = (verdict == "trusted") | ((verdict == "watched") & (F.size("failed_rules") == 0))
+    return (
+        join_back(measured, hosts, "host", "host_documents")
+        .withColumn("base_failed", F.arrays_overlap("failed_rules", F.lit(BASE_RULES)))
+        .withColumn("kept", ~F.col("base_failed") & allowed)
+    )
+
+
 def _failed_rules(rules: QualityRules) -> Column:
     failures = {
         "too_short": F.col("n_words") < rules.min_words,

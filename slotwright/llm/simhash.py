@@ -17,7 +17,7 @@ from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -49,42 +49,29 @@ def find_near_duplicates(
     hashed whole. Repeated rows are returned each time. A null id names no component, so a component of
     such rows alone has a null id. Other columns are ignored, and no rows give no rows.
     """
-    if shingle_words < 1 or not 0 <= max_distance <= MAX_DISTANCE:
-        raise ValueError(f"a shingle needs a word, and the distance must lie between 0 and {MAX_DISTANCE}")
-    hashed = map_texts(docs.sparkSession, "text", partial(_fingerprints, size=shingle_words), "fingerprint long")
-    members = materialize(docs.select("doc_id", hashed["fingerprint"].alias("fingerprint")))
-    figures = F.min("doc_id").alias("first_id"), F.count("*").alias("copies")
-    distinct = materialize(members.groupBy("fingerprint").agg(*figures))
-
-    links = link_fingerprints(distinct.select("fingerprint"), max_distance, crowded_key)
-    labels = connected_components(links).withColumnRenamed("node", "fingerprint")
-    linked = materialize(labels.join(distinct, "fingerprint"))
-    names = linked.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    named = attach(linked, names, ["component"]).select("fingerprint", "component_id")
-    classes = materialize(distinct.join(named, "fingerprint", "left"))
-    return join_back(members, classes, "fingerprint", "copies").select(
-        "doc_id", "fingerprint", F.coalesce("component_id", "first_id").alias("component_id")
-    )
+    led = _with_leaders(docs, F.col("doc_id"), shingle_words, max_distance, crowded_key)
+    return led.toDF("doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
-    """Keep the document with the smallest id of each component, with all its columns.
+    """Keep exactly one row of each component, that with the smallest id, with all its columns.
 
-    Rows that share an id count as one document: it stays if it leads a component, and then as one row.
+    Rows that share an id or have none are told apart by their texts, so no component is lost. A row without
+    an id stays only if none of its component has one. Ties go by the rows' content, not by their order.
     """
     key = document_key()
     documents = materialize(
-        find_near_duplicates(docs, shingle_words, max_distance)
-        .groupBy(key.alias("doc_id"))
-        .agg(F.bool_or(key == document_key("component_id")).alias("leads"), F.count("*").alias("rows"))
+        _with_leaders(docs, key, shingle_words, max_distance, CROWDED_KEY)
+        .groupBy("key")
+        .agg(F.bool_or(F.col("key") == F.col("leader")).alias("leads"), F.count("*").alias("rows"))
         .where(~F.col("leads") | (F.col("rows") > 1))
     )
-    single = without(docs, documents, key)
-    repeated = documents.where("leads").select("doc_id")
+    single = without(docs, documents.select("key"), key)
+    repeated = documents.where("leads").select("key")
     if repeated.isEmpty():
         return single
-    rows = docs.select(key.alias("doc_id"), F.struct("*").alias("row")).join(repeated, "doc_id", "left_semi")
-    chosen = rows.groupBy("doc_id").agg(F.min_by("row", F.col("row").cast("string")).alias("row"))
+    rows = docs.select(key.alias("key"), F.struct("*").alias("row")).join(repeated, "key", "left_semi")
+    chosen = rows.groupBy("key").agg(F.min_by("row", F.col("row").cast("string")).alias("row"))
     return single.union(chosen.select("row.*"))
 
 
@@ -116,6 +103,26 @@ def fingerprint(text: bytes, size: int) -> int:
     return int.from_bytes(np.packbits(2 * votes > len(hashes)).tobytes(), "big")
 
 
+def _with_leaders(docs: DataFrame, key: Column, shingle_words: int, max_distance: int, crowded_key: int) -> DataFrame:
+    """Each row's ``key``, ``fingerprint`` and ``leader``, the smallest key in its component."""
+    if shingle_words < 1 or not 0 <= max_distance <= MAX_DISTANCE:
+        raise ValueError(f"a shingle needs a word, and the distance must lie between 0 and {MAX_DISTANCE}")
+    hashed = map_texts(docs.sparkSession, "text", partial(_fingerprints, size=shingle_words), "fingerprint long")
+    members = materialize(docs.select(key.alias("key"), hashed["fingerprint"].alias("fingerprint")))
+    figures = F.min("key").alias("first_key"), F.count("*").alias("copies")
+    distinct = materialize(members.groupBy("fingerprint").agg(*figures))
+
+    links = link_fingerprints(distinct.select("fingerprint"), max_distance, crowded_key)
+    labels = connected_components(links).withColumnRenamed("node", "fingerprint")
+    linked = materialize(labels.join(distinct, "fingerprint"))
+    leaders = linked.groupBy("component").agg(F.min("first_key").alias("leader"))
+    led = attach(linked, leaders, ["component"]).select("fingerprint", "leader")
+    classes = materialize(distinct.join(led, "fingerprint", "left"))
+    return join_back(members, classes, "fingerprint", "copies").select(
+        "key", "fingerprint", F.coalesce("leader", "first_key").alias("leader")
+    )
+
+
 def _fingerprints(texts: pa.Array, size: int) -> dict:
     unsigned = [fingerprint(text, size) for text in texts.cast(pa.binary()).to_pylist()]
     return {"fingerprint": np.array(unsigned, np.uint64).view(np.int64)}

@@ -71,7 +71,7 @@ def write_warc(pages: DataFrame, folder: str, captured: datetime, layout: WarcLa
         .withColumn("record_id", _record_id())
     )
     revisits = _revisits(records.where(F.length("payload") >= layout.min_revisit_bytes).drop("payload"))
-    responses = records if revisits.isEmpty() else without(records, revisits, F.col("record_id"))
+    responses = records if revisits.isEmpty() else without(records, revisits.select("record_id"), F.col("record_id"))
     date = f"{captured.astimezone(timezone.utc):%Y-%m-%dT%H:%M:%SZ}"
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:

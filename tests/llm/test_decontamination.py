@@ -54,6 +54,13 @@ def test_hits_from_several_items_add_up_to_a_dropped_document(spark, block_bytes
     assert sorted(row.doc_id for row in kept.collect()) == [2, 3]
 
 
+@pytest.mark.parametrize("block_bytes", [10**6, 1])
+def test_a_clean_text_stays_though_it_shares_its_id_with_a_contaminated_one(spark, block_bytes):
+    docs = table(spark, [(1, "a b"), (1, "clean"), (None, "c d"), (None, "fine")])
+    kept = drop_contaminated(docs, table(spark, [(1, "a b"), (2, "c d")], ITEMS), block_bytes=block_bytes)
+    assert sorted(row.text for row in kept.collect()) == ["clean", "fine"]
+
+
 def test_spans_say_where_the_hits_are(spark):
     found = find_contamination(table(spark, [(1, "x a b c d y z c d e")]), table(spark, [(1, "a b c d e")], ITEMS), 3)
     assert found.first().spans == [(1, 5), (7, 10)]

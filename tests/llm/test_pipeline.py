@@ -5,7 +5,8 @@ from collections import Counter
 import pytest
 
 import corpus_pipeline
-from slotwright.llm.joins import join_back
+from slotwright.llm import joins
+from slotwright.llm.joins import document_key, join_back, without
 from slotwright.storage.scratch import materialize
 from tests.helpers import changed_settings, rows_of
 from tests.llm.brute_force import as_bytes, token_ids
@@ -38,6 +39,24 @@ def test_each_filter_drops_its_own_cases_and_nothing_else(spark, data_dir):
         docs = kept
 
 
+def test_documents_that_share_an_id_or_have_none_are_judged_apart(spark, data_dir):
+    rows = [(7 if doc_id % 2 else None, *rest) for doc_id, *rest in [*CLEAN, *sum(PLANTED.values(), [])]]
+    docs = table(spark, rows)
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = materialize(stage(spark, docs, data_dir))
+    assert sorted(row.text.lower() for row in docs.collect()) == sorted(row[1] for row in CLEAN)
+
+
+@pytest.mark.parametrize("limit", [0, joins.MAX_BROADCAST_BYTES])
+def test_the_same_rows_go_whether_their_keys_are_broadcast_or_shuffled(spark, monkeypatch, limit):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", limit)
+    kept = [(None, "b"), (None, "b"), ("x", "b"), ("y", "a"), ("y", None)]
+    unwanted = [(None, "a"), (None, None), ("x", "a"), ("x", "a")]
+    docs, others = (table(spark, rows, "doc_id string, text string") for rows in (kept + unwanted, unwanted))
+    with changed_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert Counter(without(docs, others.select(document_key()), document_key()).collect()) == Counter(kept)
+
+
 def test_the_pipeline_packs_exactly_the_clean_documents(spark, data_dir):
     packed = {}
     for piece in rows_of(corpus_pipeline.run(spark, data_dir).orderBy("start")):
