@@ -1,7 +1,7 @@
 """A tokenized corpus as Simple-8b files, in ascending order of ``doc_id``.
 
-A folder holds one shard per task and, once all are whole, ``manifest.json``, which lists them in order with
-their numbers of ids. All numbers in a shard are little-endian:
+A folder holds shards of a bounded size and, once all are whole, ``manifest.json``, which lists them in order
+with their numbers of ids. All numbers in a shard are little-endian:
 
     words        uint64  the coded ids of all its documents, end to end
     blocks       int64   where each block begins among the words, and where the last one ends
@@ -36,14 +36,21 @@ TRAILER = struct.Struct("<3Q2I8s")
 INDEX_TYPE = np.dtype("<i8")
 MANIFEST = "manifest.json"
 READ_IDS = 1 << 19
+# A task begins a new shard after this many ids or documents, which bounds the index that it keeps in memory.
+SHARD_IDS = 1 << 28
+SHARD_DOCUMENTS = 1 << 22
+# The rows of a very frequent id, or of none, are dealt over the tasks by this many first characters.
+RANGE_CHARACTERS = 64
 
 
-def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int, code: Simple8b = Simple8b()) -> None:
+def write_token_files(
+    docs: DataFrame, folder: str, tokenizer: str, end_id: int, code: Simple8b = Simple8b(), shard_ids: int = SHARD_IDS
+) -> None:
     """Encode every whole text by the ``tokenizer`` definition, append ``end_id``, and write to a new folder.
 
     A null or empty text is just the end id. Every row is written, repeats too; null ids come first, and
     rows with the same id follow in the order of their texts. Other columns are ignored. No rows give a
-    manifest without shards. There is one shard per shuffle partition.
+    manifest without shards. A shard ends between two documents, soon after it has ``shard_ids`` ids.
     """
     spark = docs.sparkSession
     target = task_files.new_folder(spark, folder)
@@ -51,13 +58,14 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int,
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         encoded = encode_documents(batches, definition.value, end_id)
-        if first := next(encoded, None):
-            name = task_files.part_name(".s8b")
+        for number, first in enumerate(encoded):
+            name = task_files.part_name(f"-{number:06d}.s8b")
             with task_files.creating(target, name) as stream:
-                n_tokens = write_shard(stream, chain([first], encoded), code)
+                n_tokens = write_shard(stream, _until_full(chain([first], encoded), shard_ids), code)
             yield {"name": [name], "n_tokens": [n_tokens]}
 
-    ordered = docs.select(F.col("doc_id").cast("long"), text_or_empty()).repartitionByRange("doc_id")
+    texts = docs.select(F.col("doc_id").cast("long"), text_or_empty())
+    ordered = texts.repartitionByRange("doc_id", F.substring("text", 1, RANGE_CHARACTERS))
     shards = map_batches(ordered.sortWithinPartitions("doc_id", "text"), write, "name string, n_tokens long").collect()
     manifest = {"end_id": end_id, "shards": [shard.asDict() for shard in sorted(shards)]}
     files.write_text(spark, f"{folder}/.{MANIFEST}", json.dumps(manifest))
@@ -119,6 +127,15 @@ def write_shard(stream: pa.NativeFile, encoded: Iterable[EncodedRun], code: Simp
     return int(documents[-1])
 
 
+def _until_full(encoded: Iterable[EncodedRun], shard_ids: int) -> Iterator[EncodedRun]:
+    n_ids = n_documents = 0
+    for run in encoded:
+        yield run
+        n_ids, n_documents = n_ids + len(run.ids), n_documents + len(run.doc_ids)
+        if n_ids >= shard_ids or n_documents >= SHARD_DOCUMENTS:
+            return
+
+
 class Shard:
     """Random access to the ids of one file. ``bounds`` tells where each of ``doc_ids`` lies among them."""
 

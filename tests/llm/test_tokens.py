@@ -90,6 +90,22 @@ def test_odd_rows_come_back_from_token_files_in_order(spark, tmp_path):
         Shard(pa.BufferReader(shards[0].read_bytes()[:-1]))
 
 
+def test_full_shards_are_closed_and_rows_without_an_id_spread_over_tasks(spark, tmp_path):
+    texts = sorted(prose(number, 20) for number in range(200))
+    settings = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "5",
+    }
+    with changed_settings(spark, settings):
+        docs = table(spark, [(None, text) for text in texts])
+        write_token_files(docs, str(tmp_path), read_tokenizer(BYTES), 0, shard_ids=500)
+    shards_by_task = Counter(shard.name.split("-")[1] for shard in tmp_path.glob("part-*"))
+    assert len(shards_by_task) > 1 and max(shards_by_task.values()) > 1
+    found = sorted(rows_of(read_token_files(spark, str(tmp_path))), key=lambda row: row["start"])
+    assert [row["token_ids"] for row in found] == [as_bytes([*token_ids(text, BYTES), 0]) for text in texts]
+    assert [row["start"] for row in found] == list(accumulate((row["n_tokens"] for row in found[:-1]), initial=0))
+
+
 def test_token_folders_are_read_only_when_finished_and_never_overwritten(spark, tmp_path):
     with pytest.raises(InputError):
         read_token_files(spark, str(tmp_path))
