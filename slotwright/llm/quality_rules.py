@@ -156,7 +156,10 @@ def _failed_rules(rules: QualityRules) -> Column:
 
 
 def _repeated_words(words: Column) -> Column:
-    """How many words lie in a window that occurs more than once. Texts without one are not sorted."""
+    """How many words lie in a window that occurs more than once.
+
+    Most texts have none, which the windows' hashes prove. Only the others have theirs spelled out and sorted.
+    """
 
     def repeated_starts(ordered: Column) -> Column:
         def has_twin(entry: Column, place: Column) -> Column:
@@ -168,14 +171,30 @@ def _repeated_words(words: Column) -> Column:
         added = F.transform(starts, lambda start, at: F.least(start - F.get(starts, at - 1), F.lit(REPEAT_WINDOW)))
         return F.aggregate(added, F.lit(0), lambda total, count: total + count)
 
-    def count(windows: Column) -> Column:
-        entries = F.transform(windows, lambda window, start: F.struct(window.alias("words"), start.alias("start")))
-        has_repeats = F.size(F.array_distinct(windows)) < F.size(windows)
-        return F.when(has_repeats, _let(_let(F.sort_array(entries), repeated_starts), covered)).otherwise(0)
+    def window(start: Column) -> Column:
+        return F.struct(F.concat_ws(" ", F.slice(words, start, REPEAT_WINDOW)).alias("words"), start.alias("start"))
+
+    n_windows = F.size(words) - (REPEAT_WINDOW - 1)
+    ordered = F.sort_array(F.transform(F.sequence(F.lit(1), n_windows), window))
+    return (
+        F.when(n_windows < 2, 0)
+        .when(F.size(F.array_distinct(_window_hashes(words))) == n_windows, 0)
+        .otherwise(_let(_let(ordered, repeated_starts), covered))
+    )
+
+
+def _window_hashes(words: Column, width: int = REPEAT_WINDOW) -> Column:
+    """A hash of each window of ``width`` words, a power of two, made from those of its two halves."""
+    half = width // 2
+
+    def mixed(first: Column, second: Column) -> Column:
+        return F.xxhash64(first, second) if half == 1 else F.shiftleft(first, half).bitwiseXOR(second)
+
+    def doubled(halves: Column) -> Column:
+        count = F.size(halves) - half
+        return F.zip_with(F.slice(halves, 1, count), F.slice(halves, half + 1, count), mixed)
 
-    starts = F.sequence(F.lit(1), F.size(words) - (REPEAT_WINDOW - 1))
-    windows = F.transform(starts, lambda start: F.concat_ws(" ", F.slice(words, start, REPEAT_WINDOW)))
-    return F.when(F.size(words) > REPEAT_WINDOW, _let(windows, count)).otherwise(0)
+    return doubled(words) if half == 1 else _let(_window_hashes(words, half), doubled)
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
