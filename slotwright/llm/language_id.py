@@ -3,14 +3,16 @@
 Spark counts the character n-grams of all labelled documents, and each language gets a Kneser-Ney model. A
 text belongs to the language whose model needs the fewest bits per character for it. It is rejected if even
 that is more than the language's limit, which is calibrated on documents that the model has not seen.
+
+No n-gram is left out. Models that are too large for one broadcast stay stored, and score block by block.
 """
 
 from __future__ import annotations
 
 import math
-from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass, field
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -20,16 +22,16 @@ from pyspark.sql import functions as F
 
 from slotwright.functions.numbers import clamp
 from slotwright.llm.arrays import sums, text_runs
+from slotwright.llm.joins import join_back, without
 from slotwright.llm.kneser_ney import CharacterModel, ngram_hashes
+from slotwright.llm.model_blocks import ModelBlocks, ModelPart
 from slotwright.llm.tasks import map_batches, map_texts, text_or_empty, with_fields
-from slotwright.sources.literals import literal_rows
-from slotwright.storage.scratch import materialize
+from slotwright.storage.scratch import IterationState, materialize
 
 UNDETERMINED = "und"
 PREDICTION = "lang_pred string, score double, rejected boolean, entropy double, runner_up double, n_scored long"
 RUN_BYTES = 2 << 20
 MAX_NGRAMS = 4_000_000
-BINS_PER_DOUBLING = 8
 # One in this many texts is kept out of the first fit, to calibrate on.
 CALIBRATION_FOLDS = 10
 # Foreign text is taken to cost between these multiples of a language's own. Models learn a little of each
@@ -57,34 +59,19 @@ class LanguageIdentifier:
     """A model per language. A language without calibration rejects nothing."""
 
     order: int
-    models: dict[str, CharacterModel]
+    models: dict[str, CharacterModel] | ModelBlocks
     calibrations: dict[str, Calibration] = field(default_factory=dict)
     tolerance: float = 4.0
 
     def predict(self, texts: pa.Array) -> dict:
-        names = list(self.models) or [UNDETERMINED]
-        hashes, bounds = ngram_hashes(texts, self.order)
-        lengths = np.maximum(1, np.diff(bounds))
-        coded = pa.array(hashes).dictionary_encode()
-        distinct, codes = coded.dictionary.to_numpy(), coded.indices.to_numpy().astype(np.intp)
-        entropies = np.zeros((len(names), len(texts)))
-        for row, model in zip(entropies, self.models.values()):
-            row[:] = sums(model.costs(distinct).take(codes), bounds) / lengths
-
-        best, lowest = entropies.argmin(axis=0), entropies.min(axis=0)
-        limits = np.array([self.calibrations.get(name, Calibration()).limit(lengths, self.tolerance) for name in names])
-        limit = limits[best, np.arange(len(texts))]
-        # "None of these" competes at the limit. Characters aren't independent, so evidence grows by the root.
-        odds = np.exp2(np.minimum((lowest - np.vstack([entropies, limit])) * np.sqrt(lengths), 512))
-        has_letter = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
-        return {
-            "lang_pred": pa.array([*names, UNDETERMINED]).take(np.where(has_letter, best, len(names))),
-            "score": np.where(has_letter & bool(self.models), 1 / odds.sum(axis=0), 0.0),
-            "rejected": ~has_letter | (lowest > limit),
-            "entropy": pa.array(lowest, mask=~(has_letter & bool(self.models))),
-            "runner_up": np.sort(entropies, axis=0)[1] if len(names) > 1 else pa.nulls(len(texts)),
-            "n_scored": np.diff(bounds),
-        }
+        """The fields of ``PREDICTION``. Stored models can only be read where the Spark session is."""
+        blocks = self.models if isinstance(self.models, ModelBlocks) else [self.models]
+        languages, costs = [], []
+        for block in blocks:
+            own, sizes = _text_costs(texts, block.values(), self.order)
+            languages += block
+            costs.append(own)
+        return _judged(languages, np.vstack(costs), sizes, _has_letter(texts), self.calibrations, self.tolerance)
 
 
 def train_language_identifier(
@@ -92,33 +79,47 @@ def train_language_identifier(
 ) -> LanguageIdentifier:
     """Learn from the whole ``text`` of every row that has a ``lang``. Repeated rows count each time.
 
-    ``max_ngrams`` bounds the size of the models, which are broadcast: each language keeps its share of that
-    many n-grams, the most frequent ones. ``tolerance`` is explained at ``Calibration.limit``.
+    ``max_ngrams`` bounds what is broadcast at once, and changes no result: models with more n-grams are
+    stored, and read in blocks of that size. ``tolerance`` is explained at ``Calibration.limit``.
     """
     if not 2 <= order <= 6:
         raise ValueError(f"the order must lie between 2 and 6, not {order}")
+    if max_ngrams < 1:
+        raise ValueError(f"a block must hold at least one n-gram, not {max_ngrams}")
     # Folds go by text, so that no copy of a calibration text is in the first fit.
     set_aside = F.pmod(F.xxhash64("text"), F.lit(CALIBRATION_FOLDS)) == 0
     labelled = docs.select("lang", text_or_empty()).dropna().withColumn("set_aside", set_aside)
-    counts = _most_frequent(_count_ngrams(labelled, order), max_ngrams).toArrow()
-    first_fit = LanguageIdentifier(order, _fit(counts, "first_count", order))
+    counts = _count_ngrams(labelled, order)
+    first_fit = LanguageIdentifier(order, _fit(counts, "first_count", order, max_ngrams))
     calibrations = _calibrate(labelled.where("set_aside"), first_fit)
-    return LanguageIdentifier(order, _fit(counts, "count", order), calibrations, tolerance)
+    return LanguageIdentifier(order, _fit(counts, "count", order, max_ngrams), calibrations, tolerance)
 
 
 def identify_language(docs: DataFrame, identifier: LanguageIdentifier) -> DataFrame:
-    """Add ``lang_pred``, its ``score`` from 0 to 1, ``rejected`` and the figures behind them, without a shuffle.
+    """Add ``lang_pred``, its ``score`` from 0 to 1, ``rejected`` and the figures behind them.
 
     A text that is null or has no letter is ``und``, scores 0 and is rejected. Any other gets its closest
     language, the first by name in a tie, even if it is rejected. If no language was learned, it is ``und``
     and not rejected. Texts of any length are scored whole, every row is returned, repeats and null ids too,
     and the new columns replace any of the same names.
+
+    Models that fit one broadcast need no shuffle. Stored ones scan the texts once per block, and their
+    verdicts are joined back.
     """
-    return with_fields(docs, _prediction(docs.sparkSession, identifier))
+    if not isinstance(identifier.models, ModelBlocks):
+        return with_fields(docs, _prediction(docs.sparkSession, identifier))
+    verdicts = _predictions_in_blocks(docs, identifier)
+    # Nested, the rows' own columns cannot clash with those of the verdicts.
+    joined = join_back(docs.select(_text_key(), F.struct("*").alias("row")), verdicts, "key", "copies")
+    columns = {name: F.col("row")[name] for name in docs.columns}
+    columns |= {name: F.col(name) for name in verdicts.drop("key", "copies").columns}
+    return joined.select(*[column.alias(name) for name, column in columns.items()])
 
 
 def drop_unidentified(docs: DataFrame, identifier: LanguageIdentifier) -> DataFrame:
     """The rows that ``identify_language`` doesn't reject, unchanged."""
+    if isinstance(identifier.models, ModelBlocks):
+        return without(docs, _predictions_in_blocks(docs, identifier).where("rejected").select("key"), _text_key())
     return docs.where(~_prediction(docs.sparkSession, identifier)["rejected"])
 
 
@@ -127,6 +128,102 @@ def _prediction(spark: SparkSession, identifier: LanguageIdentifier) -> Column:
     return map_texts(spark, "text", lambda texts: shared.value.predict(texts), PREDICTION, RUN_BYTES)
 
 
+def _predictions_in_blocks(docs: DataFrame, identifier: LanguageIdentifier) -> DataFrame:
+    """A stored row per distinct text: its ``key``, its number of ``copies`` and the fields of ``PREDICTION``."""
+    calibrations, tolerance, languages = identifier.calibrations, identifier.tolerance, []
+
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        for batch in batches:
+            costs = batch["costs"].flatten().to_numpy().reshape(len(batch), len(languages)).T
+            sizes, has_letter = (batch[name].to_numpy(zero_copy_only=False) for name in ("size", "has_letter"))
+            verdicts = _judged(languages, costs, sizes, has_letter, calibrations, tolerance)
+            yield {"key": batch["key"], "copies": batch["copies"], **verdicts}
+
+    def predictions(docs: DataFrame) -> DataFrame:
+        scored = []
+        for number, block in enumerate(identifier.models):
+            scored.append(_block_costs(docs, block, identifier.order).withColumn("block", F.lit(number)))
+            languages.extend(block)
+        per_text = (
+            reduce(DataFrame.union, scored)
+            .groupBy("key", "size", "has_letter", "block")
+            .agg(F.first("costs").alias("costs"), F.count("*").alias("copies"))
+            .groupBy("key", "size", "has_letter", "copies")
+            .agg(F.flatten(F.sort_array(F.collect_list(F.struct("block", "costs")))["costs"]).alias("costs"))
+        )
+        return map_batches(per_text, judge, f"key string, copies long, {PREDICTION}")
+
+    return IterationState().apply(docs, predictions)
+
+
+def _block_costs(docs: DataFrame, block: dict[str, ModelPart], order: int) -> DataFrame:
+    """Store what each text costs under each part of the block, and release the block."""
+    shared = docs.sparkSession.sparkContext.broadcast(list(block.values()))
+
+    def score(texts: pa.Array) -> dict:
+        costs, sizes = _text_costs(texts, shared.value, order)
+        per_text = pa.ListArray.from_arrays(np.arange(len(texts) + 1) * len(costs), costs.T.ravel())
+        return {"size": sizes, "has_letter": _has_letter(texts), "costs": per_text}
+
+    try:
+        schema = "size long, has_letter boolean, costs array<double>"
+        scores = map_texts(docs.sparkSession, "text", score, schema, RUN_BYTES)
+        return materialize(with_fields(docs.select(_text_key(), "text"), scores).drop("text"))
+    finally:
+        shared.destroy()
+
+
+def _text_key() -> Column:
+    return F.sha2(text_or_empty(), 256).alias("key")
+
+
+def _has_letter(texts: pa.Array) -> np.ndarray:
+    return pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
+
+
+def _text_costs(
+    texts: pa.Array, models: Collection[CharacterModel | ModelPart], order: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The bits of each text, in a row per model, and each text's number of scored characters."""
+    hashes, bounds = ngram_hashes(texts, order)
+    coded = pa.array(hashes).dictionary_encode()
+    distinct, codes = coded.dictionary.to_numpy(), coded.indices.to_numpy().astype(np.intp)
+    costs = np.zeros((len(models), len(texts)))
+    for row, model in zip(costs, models):
+        row[:] = sums(model.costs(distinct).take(codes), bounds)
+    return costs, np.diff(bounds)
+
+
+def _judged(
+    languages: list[str],
+    costs: np.ndarray,
+    sizes: np.ndarray,
+    has_letter: np.ndarray,
+    calibrations: dict[str, Calibration],
+    tolerance: float,
+) -> dict:
+    """The fields of ``PREDICTION``. ``languages`` names the rows of ``costs``; those of one language add up."""
+    names, lengths = sorted(set(languages)) or [UNDETERMINED], np.maximum(1, sizes)
+    totals = {name: np.zeros(len(sizes)) for name in names}
+    for name, row in zip(languages, costs):
+        totals[name] += row
+    entropies = np.array(list(totals.values())) / lengths
+
+    best, lowest = entropies.argmin(axis=0), entropies.min(axis=0)
+    limits = np.array([calibrations.get(name, Calibration()).limit(lengths, tolerance) for name in names])
+    limit = limits[best, np.arange(len(sizes))]
+    # "None of these" competes at the limit. Characters aren't independent, so evidence grows by the root.
+    odds = np.exp2(np.minimum((lowest - np.vstack([entropies, limit])) * np.sqrt(lengths), 512))
+    return {
+        "lang_pred": pa.array([*names, UNDETERMINED]).take(np.where(has_letter, best, len(names))),
+        "score": np.where(has_letter & bool(languages), 1 / odds.sum(axis=0), 0.0),
+        "rejected": ~has_letter | (lowest > limit),
+        "entropy": pa.array(lowest, mask=~(has_letter & bool(languages))),
+        "runner_up": np.sort(entropies, axis=0)[1] if len(names) > 1 else pa.nulls(len(sizes)),
+        "n_scored": sizes,
+    }
+
+
 def _count_ngrams(labelled: DataFrame, order: int) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for batch in batches:
@@ -144,26 +241,15 @@ def _count_ngrams(labelled: DataFrame, order: int) -> DataFrame:
     return materialize(partial_counts.groupBy("lang", "ngram").agg(F.sum("count").alias("count"), first_count))
 
 
-def _most_frequent(counts: DataFrame, max_ngrams: int) -> DataFrame:
-    """Cut each language off by a histogram of the counts' logarithms, which has a few hundred bins."""
-    magnitude = F.floor(BINS_PER_DOUBLING * F.log2("count"))
-    histogram = counts.groupBy("lang", magnitude).agg(F.count("*")).collect()
-    languages = sorted({lang for lang, _, _ in histogram})
-    kept, lowest = Counter(), dict.fromkeys(languages, 64 * BINS_PER_DOUBLING)
-    for lang, level, ngrams in sorted(histogram, reverse=True):
-        kept[lang] += ngrams
-        if kept[lang] * len(languages) <= max_ngrams:
-            lowest[lang] = level
-    floors = literal_rows(counts.sparkSession, lowest.items(), "lang string, lowest long")
-    return counts.join(F.broadcast(floors), "lang").where(magnitude >= F.col("lowest")).drop("lowest")
-
-
-def _fit(counts: pa.Table, column: str, order: int) -> dict[str, CharacterModel]:
-    seen = counts.filter(pc.field(column) > 0)
+def _fit(counts: DataFrame, column: str, order: int, max_ngrams: int) -> dict[str, CharacterModel] | ModelBlocks:
+    counts = counts.select("lang", "ngram", F.col(column).alias("count")).where("count > 0")
+    if counts.count() > max_ngrams:
+        return ModelBlocks.estimate(counts, order, max_ngrams)
+    seen = counts.toArrow()
     models = {}
     for name in sorted(seen["lang"].unique().to_pylist()):
         own = seen.filter(pc.field("lang") == name)
-        models[name] = CharacterModel(own["ngram"].to_numpy().view(np.uint64), own[column].to_numpy(), order)
+        models[name] = CharacterModel(own["ngram"].to_numpy().view(np.uint64), own["count"].to_numpy(), order)
     return models
 
 

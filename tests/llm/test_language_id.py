@@ -12,7 +12,7 @@ import pytest
 
 from slotwright.llm import queries
 from slotwright.llm.kneser_ney import CharacterModel, ngram_hashes
-from slotwright.llm.language_id import identify_language, train_language_identifier
+from slotwright.llm.language_id import drop_unidentified, identify_language, train_language_identifier
 from tests.helpers import keyed, rows_of
 from tests.llm.brute_force import fold_of
 from tests.llm.corpora import odd_rows, prose, sample_rows, table, with_clashes
@@ -76,10 +76,25 @@ def test_a_quotation_in_another_language_does_not_get_a_text_rejected(spark):
     assert all(row["lang_pred"] == row["lang"] and not row["rejected"] for row in found)
 
 
-def test_pruned_models_keep_their_bound(spark):
-    pruned = train_language_identifier(table(spark, TRAINING), max_ngrams=900)
-    assert [0 < len(model.levels[-1].ngrams) <= 300 for model in pruned.models.values()] == [True] * 3
-    assert pruned.predict(pa.array([prose(999, 20, name) for name in KNOWN]))["lang_pred"].to_pylist() == KNOWN
+@pytest.mark.parametrize(("order", "max_ngrams"), [(4, 900), (3, 700)])
+def test_results_are_the_same_for_any_bound(spark, order, max_ngrams):
+    unseen = [(500 + n, prose(999 + n, 20, name)) for n, name in enumerate([*KNOWN, "el"])]
+    docs = with_clashes(table(spark, [*odd_rows(2000), *unseen, *[unseen[0]] * 150]), "score copies size")
+    whole = train_language_identifier(table(spark, TRAINING), order)
+    bounded = train_language_identifier(table(spark, TRAINING), order, max_ngrams)
+    expected, found = (
+        rows_of(identify_language(docs, learned).orderBy("doc_id", "text")) for learned in (whole, bounded)
+    )
+    assert found == [pytest.approx(row, abs=1e-9) for row in expected] and list(found[0]) == list(expected[0])
+    assert Counter(drop_unidentified(docs, bounded).collect()) == Counter(drop_unidentified(docs, whole).collect())
+
+
+def test_blocks_keep_their_bound_and_hold_every_ngram(spark, identifier):
+    bounded = train_language_identifier(table(spark, TRAINING), max_ngrams=900)
+    sizes = [sum(len(own) for part in block.values() for own, _ in part.terms.values()) for block in bounded.models]
+    levels = [level for model in identifier.models.values() for level in model.levels]
+    assert max(sizes) <= 900 and sum(sizes) == sum(len(level.ngrams) + len(level.contexts) for level in levels)
+    assert bounded.predict(pa.array([prose(999, 20, name) for name in KNOWN]))["lang_pred"].to_pylist() == KNOWN
 
 
 def test_odd_rows(spark):
