@@ -5,8 +5,9 @@ A document contains a window only if it has all of them, so the necessary prefix
 rarest. The documents' shingles are joined with these prefixes. A candidate must then be long enough, have
 the shingle at a position that leaves room for the window around it, and match it word for word.
 
-The benchmark is the build side of the join and is broadcast in blocks of a measured size. The corpus is
-scanned twice per block, once to count and once to join, and its texts are never shuffled.
+The benchmark is measured first. If it fits one block, it is broadcast: the corpus is scanned twice, once to
+count and once to join, and its texts are never shuffled. Of a larger one, the windows, frequencies and
+prefixes are tables, which Spark joins with the documents' shingles.
 """
 
 from __future__ import annotations
@@ -22,10 +23,12 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from slotwright.functions.numbers import or_zero, sum_or_zero
 from slotwright.llm.arrays import bounds_of, expand, find, flat_bytes, owners, runs, split_words, text_runs
-from slotwright.llm.joins import document_key, without
+from slotwright.llm.joins import document_key, join_back, without
 from slotwright.llm.tasks import map_batches, map_texts, text_or_empty, with_fields
-from slotwright.storage.scratch import materialize
+from slotwright.scale.joins import attach
+from slotwright.storage.scratch import IterationState, materialize
 
 SHINGLE_WORDS = 3
 BLOCK_BYTES = 8 << 20
@@ -52,7 +55,13 @@ def find_contamination(
     are returned each time and a null id is carried along. An item is listed once, and not at all if its id is
     null, though its windows still hit. Other columns are ignored. An empty benchmark hits nothing.
     """
-    matches = _matches_in_blocks(docs, _blocks(benchmark, block_bytes), window_words).drop("key")
+    items, size = _measured_items(benchmark, window_words)
+    if size <= block_bytes:
+        matches = with_fields(docs.select("doc_id", "text"), _matcher(docs, items, window_words)).drop("text")
+        matches = matches.withColumn("item_ids", F.sort_array(F.array_distinct(F.array_compact("item_ids"))))
+    else:
+        keyed = docs.select("doc_id", document_key().alias("key"))
+        matches = join_back(keyed, _joined_matches(docs, items, window_words), "key", "copies").drop("key", "copies")
     return matches.withColumn("n_hit", _covered(F.col("spans"))).withColumn(
         "contaminated", _is_contaminated(F.col("n_hit"), F.col("n_words"), min_percent)
     )
@@ -66,12 +75,12 @@ def drop_contaminated(
     With a benchmark of one block this is a plain filter. With more, the verdicts are joined back. Either
     way, rows that share an id or have none are judged apart.
     """
-    blocks = _blocks(benchmark, block_bytes)
-    if len(blocks) == 1:
-        found = _matcher(docs, blocks[0], window_words)
+    items, size = _measured_items(benchmark, window_words)
+    if size <= block_bytes:
+        found = _matcher(docs, items, window_words)
         return docs.where(~_is_contaminated(_covered(found["spans"]), found["n_words"], min_percent))
     is_contaminated = _is_contaminated(_covered(F.col("spans")), F.col("n_words"), min_percent)
-    contaminated = _matches_in_blocks(docs, blocks, window_words).where(is_contaminated)
+    contaminated = _joined_matches(docs, items, window_words).where(is_contaminated)
     return without(docs, contaminated.select("key"), document_key())
 
 
@@ -144,32 +153,16 @@ class Prefixes:
     offsets: np.ndarray
 
 
-def _blocks(benchmark: DataFrame, block_bytes: int) -> list[DataFrame]:
-    """Deal the items into a fixed number of buckets, weigh these, and fill blocks with them."""
+def _measured_items(benchmark: DataFrame, window_words: int) -> tuple[DataFrame, int]:
+    """The distinct items, and their size in bytes."""
+    if window_words < 1:
+        raise ValueError(f"a window must hold at least one word, not {window_words}")
     items = benchmark.select(F.col("item_id").cast("string"), text_or_empty()).distinct()
-    bucket = F.pmod(F.xxhash64("item_id", "text"), F.lit(BUCKETS))
-    sizes = np.zeros(BUCKETS, np.int64)
-    for number, size in items.groupBy(bucket).agg(F.sum(F.octet_length(F.concat_ws(" ", *items.columns)))).collect():
-        sizes[number] = size
-    filled = [run for run in runs(bounds_of(sizes), block_bytes) if sizes[run].any()] or [slice(0, BUCKETS)]
-    return [items.where(bucket.between(run.start, run.stop - 1)) for run in filled]
-
-
-def _matches_in_blocks(docs: DataFrame, blocks: list[DataFrame], window_words: int) -> DataFrame:
-    def matches(block: DataFrame) -> DataFrame:
-        keyed = docs.select("doc_id", "text", document_key().alias("key"))
-        found = with_fields(keyed, _matcher(docs, block, window_words)).drop("text")
-        return found.withColumn("item_ids", F.sort_array(F.array_distinct(F.array_compact("item_ids"))))
-
-    if len(blocks) == 1:
-        return matches(blocks[0])
-    return _merged([materialize(matches(block)) for block in blocks])
+    return items, items.agg(sum_or_zero(F.octet_length(F.concat_ws(" ", *items.columns)))).first()[0]
 
 
 def _matcher(docs: DataFrame, items: DataFrame, window_words: int) -> Column:
-    """Count the shingles of one block of items in all documents, and return each text's matches with it."""
-    if window_words < 1:
-        raise ValueError(f"a window must hold at least one word, not {window_words}")
+    """Count the shingles of a small benchmark in all documents, and return each text's matches with it."""
     context = docs.sparkSession.sparkContext
     own_windows = Windows(items.toArrow(), window_words)
     windows = context.broadcast(own_windows)
@@ -243,21 +236,84 @@ def _matches(texts: pa.Array, windows: Windows, prefixes: Prefixes) -> dict:
     }
 
 
-def _merged(per_block: list[DataFrame]) -> DataFrame:
-    """Combine each row's matches with all blocks. Repeats of a row have equal matches, so the sets stay small."""
+def _joined_matches(docs: DataFrame, items: DataFrame, window_words: int) -> DataFrame:
+    """A stored row per distinct document: its ``key``, its number of ``copies`` and the fields of ``MATCHES``."""
+
+    def matches(docs: DataFrame) -> DataFrame:
+        texts = materialize(
+            docs.groupBy(document_key().alias("key"), "text")
+            .agg(F.count("*").alias("copies"))
+            .select("key", "copies", _word_list())
+        )
+        starts = f"sequence(1, greatest(1, size(words) - {window_words - 1}))"
+        spelled = f"transform({starts}, start -> array_join(slice(words, start, {window_words}), ' '))"
+        windows = items.select("item_id", _word_list()).selectExpr("item_id", f"explode({spelled}) AS passage")
+        windows = materialize(windows.where("passage != ''").distinct())
+        passages = windows.select("passage").distinct()
+        hits = materialize(attach(_candidates(texts, passages), passages, ["passage"], "inner"))
+        named = hits.select("key", "passage").distinct().join(windows, "passage")
+        item_ids = named.groupBy("key").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
+        return (
+            texts.selectExpr("key", "copies", "bigint(size(words)) AS n_words")
+            .join(_spans(hits), "key", "left")
+            .join(item_ids, "key", "left")
+            .withColumns({name: F.coalesce(name, F.array()) for name in ("spans", "item_ids")})
+        )
+
+    return IterationState().apply(docs, matches)
+
+
+def _candidates(texts: DataFrame, passages: DataFrame) -> DataFrame:
+    """The ``passage`` from ``start`` to ``end`` wherever a text has a window's prefix with room around it."""
+    windows = passages.withColumn("words", F.split("passage", " ")).withColumn("length", F.size("words"))
+    windows = windows.withColumn("width", F.least("length", F.lit(SHINGLE_WORDS)))
+    widths = [width for (width,) in windows.select("width").distinct().collect()] or [SHINGLE_WORDS]
+    shingles = _shingles(texts.withColumn("width", F.explode(F.lit(widths))), "key")
+    rarest = F.min(F.struct(or_zero("count"), F.col("position").alias("lead"), "shingle")).alias("rarest")
+    prefixes = (
+        attach(_shingles(windows, "passage", "length"), shingles.groupBy("shingle").count(), ["shingle"])
+        .groupBy("passage", "length")
+        .agg(rarest)
+        .select("rarest.shingle", "rarest.lead", "length")
+        .distinct()
+    )
+    places = (
+        shingles.join(prefixes, "shingle")
+        .where("position >= lead")
+        .groupBy("key")
+        .agg(F.expr("collect_set(struct(position - lead AS start, length)) AS places"))
+    )
+    fitting = "filter(places, p -> p.start + p.length <= size(words))"
+    span = "bigint(p.start) AS start, bigint(p.start + p.length) AS end"
+    candidate = f"struct({span}, array_join(slice(words, p.start + 1, p.length), ' ') AS passage)"
+    return texts.join(places, "key").selectExpr("key", f"inline(transform({fitting}, p -> {candidate}))")
+
 
-    def united(name: str) -> Column:
-        return F.sort_array(F.array_distinct(F.flatten(F.collect_set(name)))).alias(name)
+def _shingles(rows: DataFrame, *keep: str) -> DataFrame:
+    """The ``position`` and hash of each run of ``width`` of a row's ``words``."""
+    hashes = "transform(sequence(1, size(words) - width + 1), start -> xxhash64(slice(words, start, width)))"
+    return rows.selectExpr(*keep, f"posexplode(if(size(words) >= width, {hashes}, NULL)) AS (position, shingle)")
 
+
+def _spans(hits: DataFrame) -> DataFrame:
+    """Each document's sorted ``spans``, with overlapping hits merged."""
+    in_order = "PARTITION BY key ORDER BY start, end ROWS BETWEEN UNBOUNDED PRECEDING AND"
     return (
-        reduce(DataFrame.unionByName, per_block)
-        .groupBy("doc_id", "key", "n_words")
-        .agg(united("spans"), united("item_ids"), F.count("*").alias("rows"))
-        .withColumn("copy", F.explode(F.sequence(F.lit(1), "rows", F.lit(len(per_block)))))
-        .drop("rows", "copy")
+        hits.selectExpr("key", "start", "end", f"start >= max(end) OVER ({in_order} 1 PRECEDING) AS opens")
+        .selectExpr("*", f"count_if(opens) OVER ({in_order} CURRENT ROW) AS span")
+        .groupBy("key", "span")
+        .agg(F.min("start").alias("start"), F.max("end").alias("end"))
+        .groupBy("key")
+        .agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
     )
 
 
+def _word_list() -> Column:
+    """The words that ``_words`` finds in ``text``."""
+    lowered = F.translate(text_or_empty(), string.ascii_uppercase, string.ascii_lowercase)
+    return F.array_remove(F.split(lowered, r"[\p{ASCII}&&[^a-z0-9]]+"), "").alias("words")
+
+
 def _is_contaminated(n_hit: Column, n_words: Column, min_percent: int) -> Column:
     return 100 * n_hit >= F.greatest(min_percent * n_words, F.lit(1))
 

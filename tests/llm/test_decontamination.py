@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from slotwright.llm import queries
+from slotwright.llm import decontamination, queries
 from slotwright.llm.decontamination import Windows, drop_contaminated, find_contamination
 from tests.helpers import assert_same_rows, rows_of
 from tests.llm.brute_force import contamination
@@ -61,6 +61,15 @@ def test_a_clean_text_stays_though_it_shares_its_id_with_a_contaminated_one(spar
     assert sorted(row.text for row in kept.collect()) == ["clean", "fine"]
 
 
+def test_a_large_benchmark_is_joined_without_being_fetched(spark, monkeypatch):
+    rng = random.Random(0)
+    texts = [" ".join(rng.choices("abc", [4, 1, 1], k=n % 40)) for n in range(170)]
+    docs, items = table(spark, list(enumerate(texts[:160]))), table(spark, list(enumerate(texts[162:])), ITEMS)
+    expected = find_contamination(docs, items, 5).orderBy("doc_id").collect()
+    monkeypatch.setattr(decontamination, "Windows", lambda *_: pytest.fail("the benchmark was fetched"))
+    assert find_contamination(docs, items, 5, block_bytes=20).orderBy("doc_id").collect() == expected
+
+
 def test_spans_say_where_the_hits_are(spark):
     found = find_contamination(table(spark, [(1, "x a b c d y z c d e")]), table(spark, [(1, "a b c d e")], ITEMS), 3)
     assert found.first().spans == [(1, 5), (7, 10)]
