@@ -42,6 +42,7 @@ OPTIONS = {
     "--min-share": {"type": float, "help": "share of the best plan to reach; 1 is exact (default: 0.95)"},
     "--strict-goals": {"action": "store_true", "help": "plan only campaigns with a daily quota"},
     "--soft-targets": {"action": "store_true", "help": "trade volume against fill, pacing and KPI targets"},
+    "--gzip": {"action": "store_true", "help": "compress the parts of the model"},
     "--families": {"help": "JSON file with a list of constraint families (default: the delivery families)"},
     "--runs-per-commit": {"type": int, "default": runs.RUNS_PER_COMMIT, "help": "runs that a stop may have to redo"},
     "--plan": {"required": True, "help": "tab-separated plan file or folder"},
@@ -100,10 +101,10 @@ def plan_configured(spark, args):
     return run_configured_job(spark, args.input, args.output, _families(spark, args.families), args.run)
 
 
-@command(*CLOCK, "--strict-goals")
+@command(*CLOCK, "--strict-goals", "--gzip")
 def export_model(spark, args):
     """Write the model of hourly slice files with headers as LP text for an outside solver."""
-    run_export_job(spark, args.input, args.output, args.run)
+    run_export_job(spark, args.input, args.output, args.run, args.gzip)
 
 
 @command(*CLOCK, "--default-share")

@@ -13,7 +13,7 @@ import duckdb
 
 from slotwright.queries.statements import statement
 from slotwright.sources.schemas import TABLES
-from slotwright.storage import files
+from slotwright.storage import files, scratch
 
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
@@ -80,6 +80,28 @@ def changed_settings(spark, settings: dict[str, str]):
             spark.conf.unset(name) if value is None else spark.conf.set(name, value)
 
 
+@contextmanager
+def stored_tables():
+    """Collect the scratch tables that are written inside, each as it was given and as it is read back."""
+    tables, store = [], scratch._write_and_read
+
+    def store_and_note(rows, path):
+        tables.append((rows, stored := store(rows, path)))
+        return stored
+
+    with mock.patch.object(scratch, "_write_and_read", store_and_note):
+        yield tables
+
+
+def final_plan(frame) -> str:
+    frame.collect()
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
+def join_count(frame) -> int:
+    return frame._jdf.queryExecution().optimizedPlan().toString().count("Join ")
+
+
 class Stopped(Exception):
     """Stands in for a job being killed."""
 

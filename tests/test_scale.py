@@ -19,17 +19,12 @@ from slotwright.sources.literals import literal_rows
 from slotwright.sources.tables import load_table
 from tests.brute_force import components
 from tests.guarantees import check
-from tests.helpers import changed_settings, rows_of
+from tests.helpers import changed_settings, final_plan, rows_of
 from tests.odd_tables import PLAIN_SLICE, write_tables
 
 MANY_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 
-def final_plan(frame) -> str:
-    frame.collect()
-    return frame._jdf.queryExecution().executedPlan().toString()
-
-
 def with_hot_key(spark, size: int):
     return spark.range(size, numPartitions=8).withColumn("key", F.expr("if(id % 3 = 0, 0, id)"))
 
