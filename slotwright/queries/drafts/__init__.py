@@ -49,7 +49,7 @@ def configured_family_audit(spark: SparkSession, data_dir: str, run: PlanRun = D
     """The proposal against every hard and soft constraint of the delivery configuration."""
     model = ConfiguredModel(regular_slices(prepared_hours(spark, data_dir, run)), DELIVERY_FAMILIES)
     draft = load_table(spark, data_dir, "draft_allocations")
-    return model.audit(materialize(drafts.with_draft(model.variables(), draft)))
+    return model.audit(model.variables(lambda variables: drafts.with_draft(variables, draft)))
 
 
 def unsold_supply_rollup(spark: SparkSession, data_dir: str, run: PlanRun = DEFAULT_RUN) -> DataFrame:
