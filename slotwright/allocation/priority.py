@@ -7,10 +7,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slotwright.allocation.model import CAP_COLUMNS, CapGroups
+from slotwright.allocation.model import CAP_COLUMNS, CapGroups, can_buy
+from slotwright.allocation.saturation import rooms_left
+from slotwright.functions.numbers import or_zero
+from slotwright.scale.groups import Groups
+from slotwright.scale.joins import look_up
 from slotwright.scale.ordering import with_rank
+from slotwright.storage.scratch import materialize
 
-ORDER = ["priority_rank"]
+RANK = "priority_rank"
+ORDER = [RANK]
 
 
 def allocate_by_priority(variables: DataFrame, key: Sequence[str], refills: int = 0) -> DataFrame:
@@ -20,15 +26,25 @@ def allocate_by_priority(variables: DataFrame, key: Sequence[str], refills: int
     supply to the campaigns with room left. Adds ``after_cells``, ``first_amount`` (before any refill)
     and ``buy_at_most``. Ties go by ``key``.
     """
-    ranked = with_rank(variables, [F.col("kpi_score").desc_nulls_last(), *key], "priority_rank")
-    groups = CapGroups.of(ranked, rank="priority_rank")
-    plan = ranked.select(*ORDER, "upper_bound", *CAP_COLUMNS)
-    plan = groups.cells.trim(plan, F.col("upper_bound"), F.col("cell_cap"), ORDER, "after_cells")
-    plan = groups.campaigns.trim(plan, F.col("after_cells"), F.col("campaign_cap"), ORDER, "first_amount")
-    plan = plan.withColumn("buy_at_most", F.col("first_amount"))
-    for _ in range(refills):
-        plan = _refill(plan, groups)
-    return ranked.join(plan.drop("upper_bound", *CAP_COLUMNS), ORDER)
+    ranked = with_rank(variables, [F.col("kpi_score").desc_nulls_last(), *key], RANK)
+    groups = CapGroups.of(ranked, rank=RANK)
+    # Each step only takes the variables that can still get something in it.
+    model = ranked.where(can_buy()).select(RANK, "upper_bound", *CAP_COLUMNS)
+    served = groups.cells.trim(model, F.col("upper_bound"), F.col("cell_cap"), ORDER, "after_cells")
+    served = served.where("after_cells > 0").drop("upper_bound", "cell_node", "cell_cap", "cell_size")
+    served = groups.campaigns.trim(served, F.col("after_cells"), F.col("campaign_cap"), ORDER, "first_amount")
+    amounts = served.selectExpr(RANK, "after_cells", "first_amount", "first_amount AS buy_at_most")
+    names = amounts.drop(RANK).columns
+    if refills:
+        amounts = materialize(amounts)
+        first = look_up(model, amounts.where("buy_at_most > 0").select(RANK, "buy_at_most"), RANK)
+        rooms = rooms_left(materialize(first.fillna(0, "buy_at_most")), F.expr("buy_at_most < upper_bound"))
+        rooms = rooms.withColumn("buy_at_most", F.lit(0).cast("long"))
+        for _ in range(refills):
+            rooms = _refill(rooms, groups)
+        both = amounts.unionByName(rooms.where("buy_at_most > 0").select(RANK, "buy_at_most"), allowMissingColumns=True)
+        amounts = both.groupBy(RANK).agg(*[F.sum(name).alias(name) for name in names])
+    return look_up(ranked, amounts, RANK).withColumns({name: or_zero(name) for name in names})
 
 
 def _refill(plan: DataFrame, groups: CapGroups) -> DataFrame:
@@ -37,8 +53,11 @@ def _refill(plan: DataFrame, groups: CapGroups) -> DataFrame:
     campaign_room = F.col("campaign_cap") - F.col("campaign_bought")
     proposal = F.least(F.col("upper_bound") - amount, cell_room, campaign_room)
 
+    def propose(rows: DataFrame, campaigns: Groups) -> DataFrame:
+        rows = campaigns.with_aggregates(rows, campaign_bought=F.sum(amount))
+        return campaigns.trim(rows, proposal, campaign_room, ORDER, "extra")
+
     plan = groups.cells.with_aggregates(plan, cell_sold=F.sum(amount))
-    plan = groups.campaigns.with_aggregates(plan, campaign_bought=F.sum(amount))
-    plan = groups.campaigns.trim(plan, proposal, campaign_room, ORDER, "extra")
-    plan = groups.cells.trim(plan, F.col("extra"), cell_room, ORDER, "extra")
+    plan = groups.campaigns.apart(plan.where((amount > 0) | (cell_room > 0)), propose)
+    plan = groups.cells.trim(plan.where((amount > 0) | (campaign_room > 0)), F.col("extra"), cell_room, ORDER, "extra")
     return plan.withColumn("buy_at_most", amount + F.col("extra")).drop("cell_sold", "campaign_bought", "extra")
