@@ -9,6 +9,7 @@ from slotwright.allocation.model import HOURLY_MODEL, WINDOW_MODEL, ModelKeys, b
 from slotwright.functions.keys import CAMPAIGN, CAMPAIGN_HOUR, HOURLY_CELL, HOURLY_VARIABLE, ZONE_HOUR
 from slotwright.functions.numbers import at_least_zero, or_zero, sum_or_zero
 from slotwright.operators.hourly import REGULAR
+from slotwright.scale.sizing import task_count
 from slotwright.sources.literals import literal_rows
 
 SCORED_KPI_TYPES = ("CTR", "Interaction")
@@ -113,8 +114,11 @@ def model_size(classified: DataFrame) -> DataFrame:
         .when(F.grouping("hour") == 0, "campaign_hour")
         .otherwise("campaign")
     )
+    regular = regular_slices(classified)
+    # Each variable is counted once per family. Ranges keep a group's members together, so few counts are shuffled.
+    tasks = task_count(classified.sparkSession, regular.count() * len(keyed))
     groups = (
-        regular_slices(classified)
+        regular.repartitionByRange(tasks, *HOURLY_VARIABLE)
         .groupBy(*HOURLY_VARIABLE)
         .agg(F.bool_or(is_scored()).alias("scored"))
         .groupingSets([list(key) for key in keyed.values()], *HOURLY_CELL, "campaign_id")
