@@ -13,12 +13,14 @@ from pyspark.sql import functions as F
 
 from slotwright.functions.keys import ANY_HOUR, key_text
 from slotwright.functions.numbers import at_least_zero, sum_or_zero
-from slotwright.scale.joins import attach
+from slotwright.scale.joins import attach, hashed
 from slotwright.sources.schemas import COUNTERS
 from slotwright.storage.scratch import materialize
 
 DEFAULT, REGULAR = "default", "regular"
 UNSET_KPI_TYPES = ("-1", "0")
+# Up to this many banners, the totals of their campaigns are small enough for Spark to broadcast.
+FEW_BANNERS = 50_000
 _FILLERS = {"bigint": "0", "double": "0", "boolean": "false", "string": "'0'"}
 
 
@@ -65,6 +67,9 @@ def with_campaign_totals(slices: DataFrame, scope: Sequence[str] = ()) -> DataFr
     # Stored, so that Spark knows how few they are before it decides whether to shuffle all the slices.
     counter_sets = materialize(slices.select(*campaign, "banner_id", *COUNTERS).distinct())
     totals = counter_sets.groupBy(*campaign).agg(*[sum_or_zero(name).alias(name) for name in COUNTERS])
+    if counter_sets.count() > FEW_BANNERS:
+        # A merge join would sort all slices of the largest campaign in one task.
+        totals = hashed(totals)
     return attach(slices.drop(*COUNTERS), totals, campaign).withColumn("remaining", remaining_impressions())
 
 
