@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
+from slotwright.allocation.model import SEARCH_COLUMNS
+from slotwright.allocation.tradeoff import Tradeoff
+from slotwright.plans import common
 from slotwright.plans.common import allocate
 from slotwright.queries.inputs import DEFAULT_RUN
 from tests.helpers import join_count, stored_tables
@@ -14,3 +19,12 @@ def test_a_plan_is_stored_without_joining_the_campaigns_again(spark):
         allocation, _ = allocate(variables, DEFAULT_RUN, list)
     assert join_count(tables[-1][0]) == 1
     assert sorted(allocation.select("campaign_id", "buy_at_most").collect()) == [(1, 5), (2, 7)]
+
+
+def test_a_plan_with_targets_is_stored_without_the_columns_of_the_search(spark, monkeypatch):
+    variables = model(spark, [(1, 0, 1, 0, 5, 9, None), (1, 1, 2, 0, 9, 7, 0.5)])
+    traded_off = Tradeoff(variables.selectExpr("*", "2L AS buy_at_most"), 4, 4)
+    monkeypatch.setattr(common, "allocate_with_targets", lambda *_: traded_off)
+    allocation, _ = allocate(variables, replace(DEFAULT_RUN, soft_targets=True), list)
+    assert not set(SEARCH_COLUMNS) & set(allocation.columns)
+    assert sorted(allocation.select("campaign_id", "buy_at_most").collect()) == [(1, 5), (2, 2)]
