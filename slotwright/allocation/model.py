@@ -6,13 +6,13 @@ if no cell's amounts sum above its ``cell_cap`` and no campaign's above its ``ca
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from slotwright.functions.keys import CAMPAIGN, HOURLY_CELL, WINDOW_CELL
-from slotwright.functions.numbers import at_least_zero
+from slotwright.functions.numbers import at_least_zero, sum_or_zero
 from slotwright.scale.groups import Groups, max_group_rows
 from slotwright.scale.joins import attach, hashed
 from slotwright.scale.sizing import TASK_ROWS, task_count
@@ -60,20 +60,26 @@ def merge_slices(slices: DataFrame, keys: ModelKeys, *figures: Column) -> DataFr
 def build_variables(slices: DataFrame, keys: ModelKeys, *figures: Column) -> DataFrame:
     """The model of prepared slices, with the given aggregates of each variable's slices.
 
-    Unless a cell is crowded, one shuffle merges the slices, numbers the variables in order of their keys and
-    gives them their cells' figures. These are stored with them, so no later step has to join them again.
+    One shuffle merges the slices, numbers the variables in order of their keys and gives them their cells'
+    figures. These are stored with them, so later steps only have to join those of the few crowded cells.
     """
     spark, cell = slices.sparkSession, [*keys.scope, *keys.cell]
-    buckets = slices.groupBy(F.pmod(F.xxhash64(*cell), F.lit(CELL_BUCKETS))).count()
-    size, largest = buckets.agg(F.sum("count"), F.max("count")).fillna(0).first()
-    if largest > max_group_rows(spark):
-        return with_caps(merge_slices(slices, keys, *figures), keys)
-
-    merged = merge_slices(slices.repartitionByRange(task_count(spark, size), *cell), keys, *figures)
+    bucket = F.pmod(F.xxhash64(*cell), F.lit(CELL_BUCKETS))
+    overfull = F.collect_list(F.when(F.col("count") > max_group_rows(spark), F.col("bucket")))
+    size, crowded = slices.groupBy(bucket.alias("bucket")).count().agg(sum_or_zero("count"), overfull).first()
+    # A crowded cell can be cut between any two variables.
+    is_cut = bucket.isin(crowded)
+    apart = {f"_apart_{name}": F.when(is_cut, F.col(name)) for name in (*CAMPAIGN, *keys.member) if crowded}
+
+    ranged = slices.withColumns(apart).repartitionByRange(task_count(spark, size), *cell, *apart)
+    merged = merge_slices(ranged, replace(keys, member=(*keys.member, *apart)), *figures)
     has_cell = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in cell))
-    own_cell = Window.partitionBy(*cell)
+    own_cell = Window.partitionBy(*cell, *apart)
     of_cell = {name: F.when(has_cell, figure.over(own_cell)) for name, figure in _cap_figures("cell").items()}
-    variables = materialize(_numbered(merged.sortWithinPartitions(*keys.variable)).withColumns(of_cell))
+    in_order = merged.sortWithinPartitions(*cell, *apart, *CAMPAIGN, *keys.member)
+    variables = materialize(_numbered(in_order).withColumns(of_cell).drop(*apart))
+    if crowded:
+        variables = _with_whole_cells(variables, cell, is_cut)
     return _with_figures(variables, keys, ["campaign"], is_large=size > TASK_ROWS)
 
 
@@ -95,6 +101,17 @@ def _cap_figures(family: str) -> dict[str, Column]:
     return {f"{family}_cap": F.max(cap), f"{family}_size": F.count("*"), f"{family}_node": F.min("variable_no")}
 
 
+def _with_whole_cells(variables: DataFrame, cell: list[str], is_cut: Column) -> DataFrame:
+    """Give the cells that were cut their true figures. These are stored, so that Spark sees how few they are."""
+    figures = _cap_figures("cell")
+    whole = variables.where(is_cut).groupBy(*cell).agg(*[figure.alias(f"_{name}") for name, figure in figures.items()])
+    return (
+        attach(variables, materialize(whole), cell)
+        .withColumns({name: F.coalesce(f"_{name}", name) for name in figures})
+        .drop(*[f"_{name}" for name in figures])
+    )
+
+
 def _with_figures(variables: DataFrame, keys: ModelKeys, families: list[str], is_large: bool = False) -> DataFrame:
     capped = variables
     for family in families:

@@ -30,3 +30,9 @@ def test_crowded_cells_get_the_same_caps(spark):
     whole = built()
     with changed_settings(spark, {MAX_GROUP_ROWS_SETTING: "4"}):
         assert_same_rows(built(), whole)
+
+
+def test_a_crowded_cell_leaves_the_variables_in_order(spark, monkeypatch, tiny_groups):
+    monkeypatch.setattr(sizing, "TASK_ROWS", 50)
+    variables = build_variables(bookings(spark), KEYS)
+    assert variables.orderBy("variable_no").collect() == variables.orderBy(*KEYS.variable).collect()
