@@ -3,19 +3,21 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slotwright.allocation.model import CAP_COLUMNS, CapGroups, can_buy
 from slotwright.allocation.saturation import rooms_left
 from slotwright.functions.numbers import or_zero
 from slotwright.scale.groups import Groups
-from slotwright.scale.joins import look_up
+from slotwright.scale.joins import RUN_BITS, look_up
 from slotwright.scale.ordering import with_rank
+from slotwright.scale.sizing import task_count
 from slotwright.storage.scratch import materialize
 
-RANK = "priority_rank"
+NUMBER, RANK = "variable_no", "priority_rank"
 ORDER = [RANK]
 
 
@@ -26,25 +28,43 @@ def allocate_by_priority(variables: DataFrame, key: Sequence[str], refills: int
     supply to the campaigns with room left. Adds ``after_cells``, ``first_amount`` (before any refill)
     and ``buy_at_most``. Ties go by ``key``.
     """
-    ranked = with_rank(variables, [F.col("kpi_score").desc_nulls_last(), *key], RANK)
-    groups = CapGroups.of(ranked, rank=RANK)
+    order = [F.col("kpi_score").desc_nulls_last(), *key]
+    groups = CapGroups.of(variables, rank=RANK)
     # Each step only takes the variables that can still get something in it.
-    model = ranked.where(can_buy()).select(RANK, "upper_bound", *CAP_COLUMNS)
-    served = groups.cells.trim(model, F.col("upper_bound"), F.col("cell_cap"), ORDER, "after_cells")
-    served = served.where("after_cells > 0").drop("upper_bound", "cell_node", "cell_cap", "cell_size")
-    served = groups.campaigns.trim(served, F.col("after_cells"), F.col("campaign_cap"), ORDER, "first_amount")
-    amounts = served.selectExpr(RANK, "after_cells", "first_amount", "first_amount AS buy_at_most")
-    names = amounts.drop(RANK).columns
+    model = variables.where(can_buy()).select(NUMBER, "kpi_score", *key, "upper_bound", *CAP_COLUMNS)
+    model = materialize(model) if refills else model
+    # Neighbouring cells are much alike, and compress well if the shuffle keeps them together.
+    by_run = model.withColumn("_run", F.shiftright("cell_node", RUN_BITS))
+    if not groups.cells.is_split:
+        by_run = by_run.repartition(task_count(variables.sparkSession, variables.count()), "_run")
+    served = _trim(by_run, replace(groups.cells, keys=["_run", "cell_node"]), order, "upper_bound", "cell_cap")
+    served = served.where("kept > 0").withColumnRenamed("kept", "after_cells")
+    served = served.drop("_run", "upper_bound", "cell_node", "cell_cap", "cell_size")
+    served = _trim(served, groups.campaigns, order, "after_cells", "campaign_cap")
+    amounts = served.selectExpr(NUMBER, "after_cells", "kept AS first_amount", "kept AS buy_at_most")
+    names = amounts.drop(NUMBER).columns
     if refills:
         amounts = materialize(amounts)
-        first = look_up(model, amounts.where("buy_at_most > 0").select(RANK, "buy_at_most"), RANK)
+        first = look_up(model, amounts.where("buy_at_most > 0").select(NUMBER, "buy_at_most"), NUMBER)
         rooms = rooms_left(materialize(first.fillna(0, "buy_at_most")), F.expr("buy_at_most < upper_bound"))
-        rooms = rooms.withColumn("buy_at_most", F.lit(0).cast("long"))
+        rooms = with_rank(rooms, order, RANK).drop("kpi_score", *key).withColumn("buy_at_most", F.lit(0).cast("long"))
         for _ in range(refills):
             rooms = _refill(rooms, groups)
-        both = amounts.unionByName(rooms.where("buy_at_most > 0").select(RANK, "buy_at_most"), allowMissingColumns=True)
-        amounts = both.groupBy(RANK).agg(*[F.sum(name).alias(name) for name in names])
-    return look_up(ranked, amounts, RANK).withColumns({name: or_zero(name) for name in names})
+        added = rooms.where("buy_at_most > 0").select(NUMBER, "buy_at_most")
+        both = amounts.unionByName(added, allowMissingColumns=True)
+        amounts = both.groupBy(NUMBER).agg(*[F.sum(name).alias(name) for name in names])
+    return look_up(variables, amounts, NUMBER).withColumns({name: or_zero(name) for name in names})
+
+
+def _trim(rows: DataFrame, groups: Groups, order: Sequence[Column | str], amount: str, cap: str) -> DataFrame:
+    """Add what is ``kept`` of each amount. Only crowded groups need ranks, by which they are cut into parts."""
+
+    def trim(rows: DataFrame, groups: Groups) -> DataFrame:
+        if not groups.is_split:
+            return groups.trim(rows, F.col(amount), F.col(cap), order, "kept")
+        return groups.trim(with_rank(rows, order, RANK), F.col(amount), F.col(cap), ORDER, "kept").drop(RANK)
+
+    return groups.apart(rows, trim)
 
 
 def _refill(plan: DataFrame, groups: CapGroups) -> DataFrame:
