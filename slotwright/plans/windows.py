@@ -7,6 +7,8 @@ from functools import cache
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from slotwright.allocation.layout import lay_out
+from slotwright.allocation.model import WINDOW_MODEL
 from slotwright.functions.keys import RULES, WINDOW_VARIABLE, key_text
 from slotwright.functions.targeting import predicates
 from slotwright.operators import windows
@@ -50,7 +52,7 @@ def plan_windows(slices: DataFrame, run: PlanRun) -> Plan:
     families = cache(lambda: window_families(variables))
     malformed = windows.malformed_windows(slices)
     (allocation, proof), malformed_rows, _ = run_together(
-        spark, lambda: allocate(variables, run, families), malformed.count, families
+        spark, lambda: allocate(lay_out(variables, WINDOW_MODEL), run, families), malformed.count, families
     )
     bought = allocation.where(is_bought()).select(
         *WINDOW_VARIABLE,

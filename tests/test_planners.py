@@ -4,7 +4,10 @@ from __future__ import annotations
 
 from dataclasses import replace
 
+from pyspark.sql import functions as F
+
 from slotwright.allocation.model import SEARCH_COLUMNS
+from slotwright.allocation.targets import TargetFamily, _with_rates, shortfalls
 from slotwright.allocation.tradeoff import Tradeoff
 from slotwright.plans import common
 from slotwright.plans.common import allocate
@@ -28,3 +31,14 @@ def test_a_plan_with_targets_is_stored_without_the_columns_of_the_search(spark,
     allocation, _ = allocate(variables, replace(DEFAULT_RUN, soft_targets=True), list)
     assert not set(SEARCH_COLUMNS) & set(allocation.columns)
     assert sorted(allocation.select("campaign_id", "buy_at_most").collect()) == [(1, 5), (2, 2)]
+
+
+def test_only_scored_variables_that_buy_are_joined_to_their_target_rates(spark):
+    plan = spark.sql(
+        """VALUES (1, 0.25D, 0.5D, 8), (1, 0.5D, 0.75D, 0), (1, NULL, NULL, 3), (2, 0.25D, 0.5D, NULL)
+        AS plan(campaign_id, kpi_score, kpi_goal, buy_at_most)"""
+    )
+    family = TargetFamily("kpi", ("campaign_id",), F.max("kpi_goal"), 2, is_rate=True)
+    assert _with_rates(plan, family.key, [family]).where("kpi_rate IS NOT NULL").count() == 1
+    scores = shortfalls(plan, [family]).select("target", "achieved", "shortfall", "cost")
+    assert sorted(scores.collect()) == [(0.5, 0, 0, 0), (0.75, 8, 4, 8)]
